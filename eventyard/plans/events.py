@@ -105,7 +105,10 @@ def flatten_events(raw: DataFrame, value: str = "value", keep: Sequence[str] = (
     and ``hour`` are its partition keys. ``event_json`` keeps the event as JSON.
     An empty list gives no rows; invalid envelopes give none either.
     """
-    staged = _staged_envelopes(raw, value, strip).where(F.col("reject_reason").isNull())
+    # No filter on the reason: a filter would be pushed below the staged
+    # projections and re-run the parse chain. Invalid envelopes explode an
+    # empty list instead.
+    staged = _staged_envelopes(raw, value, strip)
     local = F.col("_created") + F.expr(f"INTERVAL {int(hours)} HOURS")
     exploded = staged.select(
         *keep,
@@ -115,7 +118,7 @@ def flatten_events(raw: DataFrame, value: str = "value", keep: Sequence[str] = (
         *[F.try_variant_get("_msg", f"$.{f}", "string").alias(f) for f in SERVER_FIELDS],
         F.date_format(local, "yyyyMMdd").alias("day"),
         F.date_format(local, "HH").alias("hour"),
-        F.posexplode("_items").alias("pos", "_event"),
+        F.posexplode(F.when(F.col("reject_reason").isNull(), F.col("_items"))).alias("pos", "_event"),
     )
     return exploded.select(
         *keep,
