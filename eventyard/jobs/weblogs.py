@@ -173,17 +173,17 @@ SQL_VIEW_QUERY_SQL = _over_parsed(
     "SELECT response_code, count(*)::BIGINT AS cnt FROM parsed GROUP BY 1 ORDER BY cnt DESC, response_code LIMIT 5"
 )
 BATCH_IP_TRAFFIC_SQL = _over_parsed(
-    "SELECT arrived_at AS batch_time, ip, sum(content_size)::BIGINT AS bytes, count(*)::BIGINT AS cnt"
+    "SELECT timezone('UTC', arrived_at) AS batch_time, ip, sum(content_size)::BIGINT AS bytes, count(*)::BIGINT AS cnt"
     " FROM parsed GROUP BY 1, 2"
 )
 _WINDOWS = (
-    "w AS (SELECT p.*, to_timestamp(((epoch_us(arrived_at) // 5000000) - i) * 5) AS window_start"
+    "w AS (SELECT p.*, timezone('UTC', to_timestamp(((epoch_us(arrived_at) // 5000000) - i) * 5)) AS window_start"
     " FROM parsed p, range(6) r(i))"
 )
 WINDOWED_REQUEST_COUNT_SQL = _over_parsed(
     f", {_WINDOWS} SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end,"
     " count(*)::BIGINT AS cnt FROM w GROUP BY 1"
-).replace("\n, w AS", ", w AS")
+)
 WINDOWED_IP_COUNTS_SQL = _over_parsed(
     f", {_WINDOWS} SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, ip,"
     " count(*)::BIGINT AS cnt FROM w GROUP BY 1, 3"
