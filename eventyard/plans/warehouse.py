@@ -19,6 +19,7 @@ from eventyard.sources.files import LZOP_CODEC, codec_class
 
 HOUR_MS = 3_600_000
 MAX_FILES_PER_HOUR = 20
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def hour_start(batch_ms: str | Column = "batch_ms") -> Column:
@@ -27,10 +28,35 @@ def hour_start(batch_ms: str | Column = "batch_ms") -> Column:
     return b - F.pmod(b, F.lit(HOUR_MS))
 
 
+def input_bytes(df: DataFrame) -> int:
+    """Total size of the files behind ``df`` (from the listing, not the data)."""
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        total += p.getFileSystem(conf).getFileStatus(p).getLen()
+    return total
+
+
+def files_per_hour(lines: DataFrame, cap: int = MAX_FILES_PER_HOUR,
+                   target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """How many files each hour needs: input bytes per landing hour over the
+    target file size, at least 1 and at most ``cap``. Only the listing and the
+    8-byte ``batch_ms`` column are read."""
+    size = input_bytes(lines)
+    hours = lines.select(hour_start("batch_ms").alias("h")).distinct().count()
+    if hours == 0:
+        return 1
+    return max(1, min(cap, -(-size // (hours * target_bytes))))
+
+
 def _spread_per_partition(df: DataFrame, keys: Sequence[str], files: int, line: str) -> DataFrame:
     # Rows of one partition value go to at most ``files`` tasks, chosen by a hash
     # of the line, so each partition folder gets at most ``files`` files, and a
     # partition holding a large share of the rows still spreads over ``files``.
+    # Without an explicit count, adaptive execution packs small partitions.
     salt = F.pmod(F.xxhash64(F.col(line)), F.lit(files))
     return df.repartition(*[F.col(k) for k in keys], salt)
 
@@ -54,14 +80,16 @@ def read_raw_lines(spark: SparkSession, path: str, codecs: Sequence[str] = (LZOP
                      *[c for c in df.columns if c != "value"])
 
 
-def compact_files(lines: DataFrame, dst: str, files: int = MAX_FILES_PER_HOUR,
+def compact_files(lines: DataFrame, dst: str, files: int | None = None,
                   codec: str | None = "lzop") -> None:
     """Merge landed lines (``batch_ms``, ``line``) into at most ``files``
     compressed text files per UTC hour below ``dst/hour_start=<ms>``.
 
     Inputs are only read, never removed. Rerunning replaces the hours present
-    in ``lines`` and leaves the others.
+    in ``lines`` and leaves the others. ``files`` defaults to what the input
+    size needs (:func:`files_per_hour`).
     """
+    files = files or files_per_hour(lines)
     staged = lines.select(hour_start("batch_ms").alias("hour_start"), "line")
     write_raw_lines(_spread_per_partition(staged, ["hour_start"], files, "line"), dst,
                     partition_by=["hour_start"], codec=codec)
@@ -80,7 +108,7 @@ def event_hour(line: Column) -> dict[str, Column]:
 
 
 def publish_hours(lines: DataFrame, table_path: str, rejects_path: str | None = None,
-                  files: int = MAX_FILES_PER_HOUR) -> None:
+                  files: int | None = None) -> None:
     """Publish landed lines into ``table_path/day=.../hour=...`` by local event
     hour, at most ``files`` Parquet files per hour.
 
@@ -89,6 +117,7 @@ def publish_hours(lines: DataFrame, table_path: str, rejects_path: str | None =
     ``lines`` are replaced (dynamic partition overwrite), so rerunning an hour
     leaves every other hour untouched.
     """
+    files = files or (files_per_hour(lines) if "batch_ms" in lines.columns else MAX_FILES_PER_HOUR)
     keys = event_hour(F.col("line"))
     staged = lines.select("line", keys["day"].alias("day"), keys["hour"].alias("hour"))
     good = staged.where(F.col("day").isNotNull())

@@ -31,7 +31,8 @@ def ingest_events(records: DataFrame, events_path: str, rejects_path: str, check
     """Run the ingest until the input is drained (``available_now``) or the
     stop marker appears. Returns the two finished queries."""
     once = deduplicated(records, delay)
-    events = ev.flatten_events(once, keep=RECORD_KEY)
+    # One writer task per local hour in each micro-batch: one file per hour.
+    events = ev.flatten_events(once, keep=RECORD_KEY).repartition("day", "hour")
     rejects = ev.validate_envelopes(once).where(F.col("reject_reason").isNotNull()).select(
         *RECORD_KEY, "arrived_at", "reject_reason", "value")
     writers = [
