@@ -18,6 +18,7 @@ from eventyard.sources import hadoop
 from eventyard.streaming import core
 from eventyard.streaming import ingest
 from eventyard.streaming import logs as sl
+from eventyard.streaming import report
 
 PREVIEW_ROWS = 10
 
@@ -180,3 +181,9 @@ INGEST_COLUMNS = [
     "na", "cyid", "ifda", "s_ip", "s_ver", "s_ua", "s_action", "s_method", "s_control", "s_host",
     "event_json", "day", "hour",
 ]
+
+
+def access_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log analyzer over a stream of access-log files: after each batch a
+    report of all-time and last-window statistics; returns the last report."""
+    return report.access_log_report(spark, _log_stream(spark, data_dir), fresh_dir(spark, "log-report"))

@@ -53,31 +53,32 @@ def read_hadoop(spark: SparkSession, path: str, input_format: str = NEW_TEXT_INP
 
 
 def list_files(spark: SparkSession, path: str) -> list[str]:
-    """Data files below ``path`` (names starting with ``_`` or ``.`` skipped).
-    Only the listing comes to the driver, never the contents."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = []
-    it = fs.listFiles(hpath, True)
-    while it.hasNext():
-        p = it.next().getPath()
-        if not p.getName().startswith(("_", ".")):
-            found.append(p.toString())
-    return sorted(found)
-
-
-def read_lines_with_offsets(spark: SparkSession, path: str) -> DataFrame:
+    """Data files below ``path`` (hidden and ``_`` files skipped), from Spark's
+    file index in one call. Only the listing comes to the driver."""
+    return sorted(spark.read.format("text").load(path).inputFiles())
+
+
+def _escape_path(p: str) -> str:
+    # Input paths are joined with commas, so commas inside a path are escaped.
+    return p.replace("\\", "\\\\").replace(",", "\\,")
+
+
+def read_lines_with_offsets(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """(path, offset, line) for every line of the text files below ``path``;
     offset is the byte position of the line start in its file.
 
-    Each file is scanned by the Hadoop line input format, whose key is that
-    offset; the per-file scans are unioned so every row knows its file."""
+    All files are scanned by one Hadoop line input format job whose key is
+    that offset. The minimum split size is set above any file size, so input
+    split ``i`` is exactly file ``i`` of the listing and each partition knows
+    its file without a per-file job."""
     sc = spark.sparkContext
-    scans = []
-    for f in list_files(spark, path):
-        rdd = sc.newAPIHadoopFile(f, NEW_TEXT_INPUT, LONG, TEXT)
-        scans.append(rdd.map(lambda kv, f=f: (f, kv[0], kv[1])))
-    if not scans:
+    paths = list_files(spark, path) if isinstance(path, str) else list(path)
+    if not paths:
         return spark.createDataFrame([], "path string, offset bigint, line string")
-    return spark.createDataFrame(sc.union(scans), "path string, offset bigint, line string")
+    conf = {"mapreduce.input.fileinputformat.split.minsize": str(1 << 62)}
+    rdd = sc.newAPIHadoopFile(",".join(_escape_path(p) for p in paths), NEW_TEXT_INPUT, LONG, TEXT,
+                              conf=conf)
+    names = sc.broadcast(paths)
+    tagged = rdd.mapPartitionsWithIndex(lambda i, it: ((names.value[i], k, v) for k, v in it))
+    target = max(1, min(len(paths), sc.defaultParallelism * 2))
+    return spark.createDataFrame(tagged.coalesce(target), "path string, offset bigint, line string")
