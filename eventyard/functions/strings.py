@@ -31,7 +31,8 @@ def split_java(s, sep: str) -> Column:
     only of separators gives no fields."""
     s = _col(s)
     pat = _literal_pattern(sep)
-    trimmed = F.regexp_replace(s, "(?:" + pat + ")+$", "")
+    # \z is the very end of the text; $ would also match before a final \r.
+    trimmed = F.regexp_replace(s, "(?:" + pat + ")+\\z", "")
     return (
         F.when(s.isNull(), F.lit(None))
         .when((s != "") & (trimmed == ""), F.array().cast("array<string>"))

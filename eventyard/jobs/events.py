@@ -1,9 +1,10 @@
 """App-event jobs over the raw tables: ``fn(spark, data_dir) -> DataFrame``.
 
 Queued records repeat when the queue redelivers them; a record is identified by
-``(kafka_partition, msg_offset)``. Deduplication happens on the narrow derived
-rows (offsets plus the few fields a count needs), never on the raw envelopes,
-so the shuffle carries a few dozen bytes per event.
+``(kafka_partition, msg_offset)`` and its copies are identical rows. So
+deduplication is a hash ``distinct`` of the narrow derived rows (offsets plus
+the few fields a count needs), never of the raw envelopes: the shuffle carries
+a few dozen bytes per event and no sort is needed.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ def validate_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def envelope_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct queued records per validation outcome ('valid' when accepted)."""
-    checked = validate_envelopes(spark, data_dir).dropDuplicates(RECORD_KEY)
+    checked = validate_envelopes(spark, data_dir).distinct()
     return checked.groupBy(
         F.coalesce("reject_reason", F.lit("valid")).alias("reject_reason")
     ).agg(F.count(F.lit(1)).alias("cnt"))
@@ -56,21 +57,19 @@ def app_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_tab_clicks_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tab-click events per device, type and local day, from raw envelopes."""
     events = flatten_events(spark, data_dir).where(F.col("type").endswith("tab_click"))
-    once = events.select(*EVENT_KEY, "dvid", "type", "day").dropDuplicates(EVENT_KEY)
+    once = events.select(*EVENT_KEY, "dvid", "type", "day").distinct()
     return once.groupBy("dvid", "type", "day").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per local day, hour and type, for volume monitoring."""
-    once = flatten_events(spark, data_dir).select(*EVENT_KEY, "day", "hour", "type")
-    once = once.dropDuplicates(EVENT_KEY)
+    once = flatten_events(spark, data_dir).select(*EVENT_KEY, "day", "hour", "type").distinct()
     return once.groupBy("day", "hour", "type").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def device_model_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and distinct devices per manufacturer and model."""
-    once = flatten_events(spark, data_dir).select(*EVENT_KEY, "fac", "mdl", "dvid")
-    once = once.dropDuplicates(EVENT_KEY)
+    once = flatten_events(spark, data_dir).select(*EVENT_KEY, "fac", "mdl", "dvid").distinct()
     return once.groupBy("fac", "mdl").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("dvid").alias("devices")
     )

@@ -194,3 +194,54 @@ def backfill_profiles(spark: SparkSession, data_dir: str, start: int = BACKFILL_
 def daily_profile_refresh(spark: SparkSession, data_dir: str, day: int = NIGHTLY_DAY) -> DataFrame:
     """The nightly refresh: one day's updates merged into the store."""
     return _committed(spark, profile_updates(spark, data_dir, day, day))
+
+
+# DuckDB check SQL.
+RESOLVE_ADDRESSES_SQL = """
+WITH s AS (
+  SELECT day, line_no, split_part(line, chr(1), 1) AS dvid, substr(line, strpos(line, chr(1)) + 1) AS addr
+  FROM address_lines WHERE strpos(line, chr(1)) > 0),
+k AS (SELECT day, line_no, dvid, substr(addr, 3) AS r FROM s WHERE starts_with(addr, '中国') AND length(addr) > 5),
+p AS (
+  SELECT day, line_no, dvid, r,
+    (starts_with(r, '北京市') OR starts_with(r, '天津市') OR starts_with(r, '上海市') OR starts_with(r, '重庆市')
+     OR starts_with(r, '香港特别行政区') OR starts_with(r, '澳门特别行政区')) AS city_level,
+    CASE WHEN starts_with(r, '内蒙古自治区') THEN '内蒙古' WHEN starts_with(r, '广西壮族自治区') THEN '广西'
+         WHEN starts_with(r, '西藏自治区') THEN '西藏' WHEN starts_with(r, '宁夏回族自治区') THEN '宁夏'
+         WHEN starts_with(r, '新疆维吾尔自治区') THEN '新疆' WHEN starts_with(r, '黑龙江省') THEN '黑龙江' END AS named,
+    CASE WHEN starts_with(r, '内蒙古自治区') THEN substr(r, 7) WHEN starts_with(r, '广西壮族自治区') THEN substr(r, 8)
+         WHEN starts_with(r, '西藏自治区') THEN substr(r, 6) WHEN starts_with(r, '宁夏回族自治区') THEN substr(r, 8)
+         WHEN starts_with(r, '新疆维吾尔自治区') THEN substr(r, 9) WHEN starts_with(r, '黑龙江省') THEN substr(r, 5)
+         WHEN substr(r, 3, 1) = '省' THEN substr(r, 4) ELSE substr(r, 3) END AS city_text
+  FROM k)
+SELECT day, line_no, dvid,
+  CASE WHEN city_level THEN substr(r, 1, 2) WHEN named IS NOT NULL THEN named ELSE substr(r, 1, 2) END AS province,
+  CASE WHEN city_level THEN substr(r, 1, 2)
+       ELSE regexp_replace(city_text, '(?s)(市|地区|盟|自治州).*$', '') END AS cityname
+FROM p
+"""
+
+FIRST_LAST_SEEN_SQL = """
+WITH f AS (SELECT day, line_no, string_split(line, chr(1)) AS f FROM activity_lines),
+g AS (SELECT day, line_no, f[1] AS dvid, f[2] AS uid, f[3] AS cha, f[5] AS os, f[6] AS av FROM f WHERE len(f) >= 6)
+SELECT dvid,
+  strftime(strptime(min(day)::VARCHAR, '%Y%m%d'), '%Y-%m-%d') AS add_dt,
+  strftime(strptime(max(day)::VARCHAR, '%Y%m%d'), '%Y-%m-%d') AS last_dt,
+  arg_max(uid, (day, line_no)) AS uid, arg_max(cha, (day, line_no)) AS cha,
+  arg_max(os, (day, line_no)) AS os, arg_max(av, (day, line_no)) AS av
+FROM g GROUP BY dvid
+"""
+
+NEW_DEVICES_PER_DAY_SQL = f"""
+WITH s AS ({FIRST_LAST_SEEN_SQL})
+SELECT add_dt, cha, count(*)::BIGINT AS cnt FROM s GROUP BY add_dt, cha
+"""
+
+CAPPED_VALUE_SETS_SQL = r"""
+WITH l AS (SELECT regexp_replace(line, '	+\z', '') AS t FROM attr_lines WHERE strpos(line, chr(9)) > 0),
+f AS (SELECT string_split(t, chr(9)) AS f FROM l WHERE t <> ''),
+v AS (SELECT DISTINCT f[1] AS dvid, (i - 1)::INTEGER AS position, f[i] AS value
+      FROM f, range(2, len(f) + 1) AS r(i)),
+k AS (SELECT *, row_number() OVER (PARTITION BY dvid, position ORDER BY value) AS rn FROM v)
+SELECT dvid, position, string_agg(value, ',' ORDER BY value) AS value_list FROM k WHERE rn <= 10 GROUP BY 1, 2
+"""

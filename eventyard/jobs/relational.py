@@ -258,7 +258,8 @@ VALUES_ABOVE_SQL = """SELECT event_id, value FROM events WHERE value > 5"""
 COMBINE_BY_KEY_SQL = """SELECT l_orderkey, sum(l_linenumber)::BIGINT AS total, count(*)::BIGINT AS cnt,
   sum(l_linenumber)::DOUBLE / count(*) AS avg FROM lineitem GROUP BY l_orderkey"""
 PRODUCT_BY_KEY_SQL = """SELECT l_orderkey, product(l_quantity::DOUBLE) AS product FROM lineitem GROUP BY l_orderkey"""
-ONE_VALUE_PER_KEY_SQL = """SELECT o_custkey, arg_max(o_totalprice, (o_orderdate, o_orderkey)) AS o_totalprice
+ONE_VALUE_PER_KEY_SQL = """SELECT o_custkey,
+  first(o_totalprice ORDER BY o_orderdate DESC NULLS LAST, o_orderkey DESC) AS o_totalprice
   FROM orders GROUP BY o_custkey"""
 TOP_K_SQL = """SELECT l_orderkey, l_linenumber, l_extendedprice FROM lineitem WHERE l_extendedprice IS NOT NULL
   ORDER BY l_extendedprice DESC, l_orderkey, l_linenumber LIMIT 10"""
@@ -272,3 +273,26 @@ INTERSECT_ROWS_SQL = f"""SELECT {_DVID} AS dvid FROM address_lines WHERE strpos(
   INTERSECT SELECT {_DVID} FROM activity_lines WHERE strpos(line, chr(1)) > 0"""
 SUBTRACT_ROWS_SQL = f"""SELECT {_DVID} AS dvid FROM activity_lines WHERE strpos(line, chr(1)) > 0
   AND {_DVID} NOT IN (SELECT {_DVID} FROM address_lines WHERE strpos(line, chr(1)) > 0)"""
+
+_DOC_LINES = "SELECT doc_id, unnest(string_split(text, chr(10))) AS line FROM documents WHERE text IS NOT NULL"
+_TOKENS = rf"""WITH d AS ({_DOC_LINES}),
+t AS (SELECT doc_id, CASE WHEN line = '' THEN ['']
+                          WHEN regexp_replace(line, ' +\z', '') = '' THEN []::VARCHAR[]
+                          ELSE string_split(regexp_replace(line, ' +\z', ''), ' ') END AS w FROM d)"""
+LINES_CONTAINING_SQL = f"SELECT doc_id, line FROM ({_DOC_LINES}) WHERE contains(line, 'data')"
+TOKENIZE_LINES_SQL = f"{_TOKENS} SELECT doc_id, unnest(w) AS word FROM t"
+WORD_COUNT_SQL = f"{_TOKENS} SELECT word, count(*)::BIGINT AS cnt FROM (SELECT unnest(w) AS word FROM t) GROUP BY word"
+BLANK_LINE_METRICS_SQL = f"""{_TOKENS}, d2 AS ({_DOC_LINES})
+SELECT (SELECT coalesce(sum(len(w)), 0) FROM t)::BIGINT AS words,
+       (SELECT count(*) FROM d2 WHERE line = '')::BIGINT AS blank_lines"""
+REPEAT_VALUES_SQL = """SELECT l_orderkey, l_linenumber FROM lineitem, range(l_linenumber) WHERE l_linenumber > 0"""
+GROUP_VALUES_SQL = """SELECT o_custkey, list_sort(list(o_orderkey)) AS orderkeys FROM orders GROUP BY o_custkey"""
+COGROUP_KEYS_SQL = """
+WITH a AS (SELECT c_custkey AS k, list_sort(list(c_name) FILTER (WHERE c_name IS NOT NULL)) AS names
+           FROM customer WHERE c_custkey IS NOT NULL GROUP BY 1),
+b AS (SELECT o_custkey AS k, list_sort(list(o_orderkey) FILTER (WHERE o_orderkey IS NOT NULL)) AS orders
+      FROM orders WHERE o_custkey IS NOT NULL GROUP BY 1)
+SELECT coalesce(a.k, b.k) AS custkey, coalesce(names, []::VARCHAR[]) AS names, coalesce(orders, []::BIGINT[]) AS orders
+FROM a FULL JOIN b ON a.k = b.k
+"""
+TAKE_FIRST_SQL = """SELECT arrived_at, file_name, line FROM access_lines ORDER BY arrived_at, file_name, line LIMIT 20"""

@@ -7,6 +7,7 @@ import pytest
 
 from eventyard.jobs import events as ev
 from eventyard.jobs import io
+from eventyard.jobs import profiles as pf
 from eventyard.jobs import relational as rel
 from eventyard.jobs import streams as st
 from eventyard.jobs import weblogs as wl
@@ -64,6 +65,17 @@ CASES = [
     (io.daily_click_job, io.DAILY_CLICK_JOB_SQL),
     (io.bucket_table_by_key, io.BUCKET_TABLE_BY_KEY_SQL),
     (io.string_length_udf, io.STRING_LENGTH_UDF_SQL),
+    (pf.resolve_addresses, pf.RESOLVE_ADDRESSES_SQL),
+    (pf.first_last_seen, pf.FIRST_LAST_SEEN_SQL),
+    (pf.new_devices_per_day, pf.NEW_DEVICES_PER_DAY_SQL),
+    (pf.capped_value_sets, pf.CAPPED_VALUE_SETS_SQL),
+    (rel.lines_containing, rel.LINES_CONTAINING_SQL),
+    (rel.tokenize_lines, rel.TOKENIZE_LINES_SQL),
+    (rel.word_count, rel.WORD_COUNT_SQL),
+    (rel.blank_line_metrics, rel.BLANK_LINE_METRICS_SQL),
+    (rel.repeat_values, rel.REPEAT_VALUES_SQL),
+    (rel.group_values, rel.GROUP_VALUES_SQL),
+    (rel.cogroup_keys, rel.COGROUP_KEYS_SQL),
 ]
 
 

@@ -22,6 +22,7 @@ def test_split_java_drops_trailing_empties(spark):
     assert one(spark, split_java(F.col("v"), " "), "") == [""]
     assert one(spark, split_java(F.col("v"), " "), "   ") == []
     assert one(spark, split_java(F.col("v"), "\t"), "k\tx\t\ty\t\t") == ["k", "x", "", "y"]
+    assert one(spark, split_java(F.col("v"), " "), "a  \r") == ["a", "", "\r"]
 
 
 def test_dates(spark):
