@@ -124,3 +124,57 @@ SELECT TRY_CAST(f[1] AS INTEGER) AS dt, f[2] AS c_key,
 FROM f
 WHERE len(f) >= 4 AND TRY_CAST(f[1] AS INTEGER) IS NOT NULL
 """
+
+# DuckDB check SQL for envelope validation and the counts over flat events.
+_ENVELOPES = r"""
+WITH t AS (
+  SELECT kafka_partition, msg_offset, regexp_replace(coalesce(value, ''), '[ \t\n\v\f\r]+', '', 'g') AS t
+  FROM app_messages),
+j AS (SELECT *, CASE WHEN t <> '' AND json_valid(t) THEN t END AS doc FROM t),
+m AS (SELECT *, CASE json_type(doc, '$.Message') WHEN 'OBJECT' THEN json_extract(doc, '$.Message')::VARCHAR
+                     WHEN 'VARCHAR' THEN json_extract_string(doc, '$.Message') END AS mt FROM j),
+m2 AS (SELECT *, CASE WHEN starts_with(mt, '{') AND json_valid(mt) THEN mt END AS msg FROM m),
+d AS (SELECT *, CASE json_type(msg, '$.data') WHEN 'OBJECT' THEN json_extract(msg, '$.data')::VARCHAR
+                     WHEN 'VARCHAR' THEN json_extract_string(msg, '$.data') END AS dt FROM m2),
+d2 AS (SELECT *, CASE WHEN starts_with(dt, '{') AND json_valid(dt) THEN dt END AS data,
+              json_extract_string(doc, '$.CreateDate') AS cd FROM d),
+r AS (
+  SELECT *, CASE
+    WHEN contains(t, 'NSJSONSerialization') THEN 'client_serialization_error'
+    WHEN doc IS NULL THEN 'bad_json'
+    WHEN msg IS NULL THEN 'bad_message'
+    WHEN data IS NULL THEN 'bad_data'
+    WHEN coalesce(json_type(data, '$.list'), '') <> 'ARRAY' THEN 'missing_list'
+    WHEN NOT coalesce(regexp_matches(cd, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$')
+                      AND try_strptime(cd, '%Y-%m-%dT%H:%M:%S.%gZ') IS NOT NULL, false) THEN 'bad_date'
+  END AS reject_reason FROM d2)
+"""
+VALIDATE_ENVELOPES_SQL = _ENVELOPES + "SELECT kafka_partition, msg_offset, reject_reason FROM r"
+ENVELOPE_REJECT_COUNTS_SQL = _ENVELOPES + """
+SELECT coalesce(reject_reason, 'valid') AS reject_reason, count(*)::BIGINT AS cnt
+FROM (SELECT DISTINCT kafka_partition, msg_offset, reject_reason FROM r) GROUP BY 1
+"""
+_EVENTS = _ENVELOPES + """,
+v AS (SELECT kafka_partition, msg_offset, data, try_strptime(cd, '%Y-%m-%dT%H:%M:%S.%gZ') + INTERVAL 8 HOUR AS local,
+             json_extract(data, '$.list[*]') AS items
+      FROM r WHERE reject_reason IS NULL),
+e AS (SELECT kafka_partition, msg_offset, i - 1 AS pos, data, local, json_extract_string(items[i], '$.type') AS type
+      FROM v, range(1, len(items) + 1) AS g(i))
+"""
+DAILY_TAB_CLICKS_FROM_MESSAGES_SQL = _EVENTS + """
+SELECT dvid, type, day, count(*)::BIGINT AS cnt FROM (
+  SELECT DISTINCT kafka_partition, msg_offset, pos, json_extract_string(data, '$.dvid') AS dvid, type,
+         strftime(local, '%Y%m%d') AS day
+  FROM e WHERE ends_with(type, 'tab_click')) GROUP BY 1, 2, 3
+"""
+HOURLY_EVENT_COUNTS_SQL = _EVENTS + """
+SELECT day, hour, type, count(*)::BIGINT AS cnt FROM (
+  SELECT DISTINCT kafka_partition, msg_offset, pos, strftime(local, '%Y%m%d') AS day, strftime(local, '%H') AS hour, type
+  FROM e) GROUP BY 1, 2, 3
+"""
+DEVICE_MODEL_EVENTS_SQL = _EVENTS + """
+SELECT fac, mdl, count(*)::BIGINT AS events, count(DISTINCT dvid)::BIGINT AS devices FROM (
+  SELECT DISTINCT kafka_partition, msg_offset, pos, json_extract_string(data, '$.fac') AS fac,
+         json_extract_string(data, '$.mdl') AS mdl, json_extract_string(data, '$.dvid') AS dvid
+  FROM e) GROUP BY 1, 2
+"""

@@ -15,6 +15,11 @@ from eventyard.jobs import weblogs as wl
 from conftest import bag
 
 CASES = [
+    (ev.validate_envelopes, ev.VALIDATE_ENVELOPES_SQL),
+    (ev.envelope_reject_counts, ev.ENVELOPE_REJECT_COUNTS_SQL),
+    (ev.daily_tab_clicks_from_messages, ev.DAILY_TAB_CLICKS_FROM_MESSAGES_SQL),
+    (ev.hourly_event_counts, ev.HOURLY_EVENT_COUNTS_SQL),
+    (ev.device_model_events, ev.DEVICE_MODEL_EVENTS_SQL),
     (ev.tab_click_counts, ev.TAB_CLICK_COUNTS_SQL),
     (ev.tab_click_counts_listed, ev.TAB_CLICK_COUNTS_LISTED_SQL),
     (ev.dashboard_metrics, ev.DASHBOARD_METRICS_SQL),
