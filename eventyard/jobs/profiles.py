@@ -245,3 +245,96 @@ v AS (SELECT DISTINCT f[1] AS dvid, (i - 1)::INTEGER AS position, f[i] AS value
 k AS (SELECT *, row_number() OVER (PARTITION BY dvid, position ORDER BY value) AS rn FROM v)
 SELECT dvid, position, string_agg(value, ',' ORDER BY value) AS value_list FROM k WHERE rn <= 10 GROUP BY 1, 2
 """
+
+_ANSWERS = r"""
+WITH a AS (
+  SELECT row_number() OVER () AS rid, body, CASE WHEN json_valid(body) THEN body END AS doc FROM tag_responses),
+b AS (
+  SELECT rid, doc, json_extract_string(doc, '$.error_code') AS ec, json_extract_string(doc, '$.userId') AS user_id,
+         json_type(doc, '$.tags') AS tt FROM a),
+ok AS (
+  SELECT rid, CAST(ec AS INTEGER) AS error_code, user_id, json_extract(doc, '$.tags[*]') AS tags
+  FROM b WHERE regexp_matches(ec, '^-?\d+$') AND tt = 'ARRAY'),
+t AS (
+  SELECT rid, error_code, user_id, i AS pos, json_extract_string(tags[i], '$.code') AS code,
+         CASE WHEN json_type(tags[i], '$.weight') IS NULL THEN '-1'
+              WHEN json_type(tags[i], '$.weight') = 'NULL' THEN NULL
+              WHEN json_type(tags[i], '$.weight') = 'VARCHAR' THEN json_extract_string(tags[i], '$.weight')
+              ELSE json_extract(tags[i], '$.weight')::VARCHAR END AS weight
+  FROM ok, range(1, len(tags) + 1) AS g(i))
+"""
+EXPLODE_TAGS_SQL = _ANSWERS + "SELECT user_id, code, weight FROM t WHERE error_code = 0"
+BROADCAST_LOOKUP_SQL = _ANSWERS + """
+SELECT user_id, t.code, weight, l.label FROM t LEFT JOIN tag_labels l ON t.code = l.code WHERE error_code = 0
+"""
+TAG_USER_PROFILES_SQL = _ANSWERS + """
+SELECT user_id, count(*)::BIGINT AS tags, count(DISTINCT CASE WHEN l.label IS NOT NULL THEN t.code END)::BIGINT AS labelled
+FROM t LEFT JOIN tag_labels l ON t.code = l.code WHERE error_code = 0 GROUP BY user_id
+"""
+_CATEGORY = """CASE
+  WHEN t.code IN ('010qqq00', '010qqw00', '010qqe00', '010qqt00', '010qqy00') THEN 'age'
+  WHEN t.code IN ('010qwq00', '010qww00') THEN 'sex'
+  WHEN t.code IN ('010qeq00', '010qew00', '010qee00', '010qer00', '010qet00', '010qey00') THEN 'parent'
+  WHEN t.code IN ('010qtq00', '010qte00') THEN 'marriage'
+  WHEN t.code IN ('010qtu00', '010qty00', '010qtt00') THEN 'emotion' END"""
+
+
+def _demographic_sql(raw: bool) -> str:
+    def col(name: str) -> str:
+        if raw:
+            return (f"coalesce(max(CASE WHEN cat = '{name}' THEN raw END), '') AS {name}")
+        return f"coalesce(max(CASE WHEN cat = '{name}' THEN joined END), '-') AS {name}"
+    return _ANSWERS + f""",
+c AS (SELECT rid, {_CATEGORY} AS cat, pos, coalesce(l.label, 'null') AS label
+      FROM t LEFT JOIN tag_labels l ON t.code = l.code),
+j AS (SELECT rid, cat, string_agg(label, ',' ORDER BY pos) AS joined,
+             string_agg(label || ',', '' ORDER BY pos) AS raw FROM c WHERE cat IS NOT NULL GROUP BY rid, cat)
+SELECT ok.error_code, ok.user_id, {', '.join(col(n) for n in ['age', 'sex', 'parent', 'marriage', 'emotion'])}
+FROM ok LEFT JOIN j ON ok.rid = j.rid GROUP BY ok.rid, ok.error_code, ok.user_id
+"""
+
+
+DEMOGRAPHIC_TAGS_SQL = _demographic_sql(False)
+DEMOGRAPHIC_TAGS_RAW_SQL = _demographic_sql(True)
+
+SCAN_CELLS_SQL = """
+SELECT row_key, arg_max(version, (version, seq)) AS version, arg_max(seq, (version, seq)) AS seq, arg_max(value, (version, seq)) AS value
+FROM profile_cells
+WHERE family = 'car' AND qualifier = 'info' AND value IS NOT NULL
+  AND version >= 1772323200000 AND version < 1772928000000
+GROUP BY row_key
+"""
+EARLIEST_PER_KEY_SQL = """
+SELECT row_key, arg_min(version, (version, seq)) AS version, arg_min(seq, (version, seq)) AS seq,
+       arg_min_null(value, (version, seq)) AS value
+FROM profile_cells WHERE family = 'car' AND qualifier = 'info' GROUP BY row_key
+"""
+LOOKUP_KEY_SQL = """
+SELECT row_key, family, qualifier, version, seq, value FROM profile_cells
+WHERE row_key = '00000000-0000-0000-0000-000000000000'
+"""
+_SURVEYS = """
+WITH n AS (
+  SELECT row_key, arg_max(version, (version, seq)) AS version, arg_max(value, (version, seq)) AS value
+  FROM profile_cells WHERE family = 'car' AND qualifier = 'info' AND value IS NOT NULL GROUP BY row_key),
+p AS (
+  SELECT row_key, version,
+    list_filter(try(from_json(value, '[{"title":"VARCHAR","content":"VARCHAR"}]')),
+                lambda x: x.title IS NOT NULL AND x.content IS NOT NULL) AS items FROM n),
+s AS (
+  SELECT row_key AS dvid,
+    strftime(make_timestamp(version * 1000) + INTERVAL 8 HOUR, '%Y-%m-%d %H:%M:%S') AS dt,
+    list_filter(items, lambda x: contains(x.title, '您目前的情况'))[-1].content AS haveCar,
+    list_filter(items, lambda x: contains(x.title, '购车计划'))[-1].content AS buyCarPlan,
+    list_filter(items, lambda x: contains(x.title, '价位'))[-1].content AS carPrice,
+    list_filter(items, lambda x: contains(x.title, '购车方式是') AND NOT contains(x.title, '价位'))[-1].content AS buyCarMethod,
+    list_filter(items, lambda x: contains(x.title, '车型'))[-1].content AS favoriteCarModel,
+    list_filter(items, lambda x: contains(x.title, '置换'))[-1].content AS ifReplace
+  FROM p)
+"""
+PIVOT_SURVEY_SQL = _SURVEYS + "SELECT * FROM s"
+SURVEY_ANSWER_COUNTS_SQL = _SURVEYS + """
+SELECT question, answer, count(*)::BIGINT AS devices FROM (
+  UNPIVOT s ON haveCar, buyCarPlan, carPrice, buyCarMethod, favoriteCarModel, ifReplace
+  INTO NAME question VALUE answer) WHERE answer IS NOT NULL GROUP BY 1, 2
+"""

@@ -70,6 +70,16 @@ CASES = [
     (io.daily_click_job, io.DAILY_CLICK_JOB_SQL),
     (io.bucket_table_by_key, io.BUCKET_TABLE_BY_KEY_SQL),
     (io.string_length_udf, io.STRING_LENGTH_UDF_SQL),
+    (pf.explode_tags, pf.EXPLODE_TAGS_SQL),
+    (pf.broadcast_lookup, pf.BROADCAST_LOOKUP_SQL),
+    (pf.tag_user_profiles, pf.TAG_USER_PROFILES_SQL),
+    (pf.demographic_tags, pf.DEMOGRAPHIC_TAGS_SQL),
+    (pf.demographic_tags_raw, pf.DEMOGRAPHIC_TAGS_RAW_SQL),
+    (pf.scan_cells, pf.SCAN_CELLS_SQL),
+    (pf.earliest_per_key, pf.EARLIEST_PER_KEY_SQL),
+    (pf.lookup_key, pf.LOOKUP_KEY_SQL),
+    (pf.pivot_survey, pf.PIVOT_SURVEY_SQL),
+    (pf.survey_answer_counts, pf.SURVEY_ANSWER_COUNTS_SQL),
     (pf.resolve_addresses, pf.RESOLVE_ADDRESSES_SQL),
     (pf.first_last_seen, pf.FIRST_LAST_SEEN_SQL),
     (pf.new_devices_per_day, pf.NEW_DEVICES_PER_DAY_SQL),
