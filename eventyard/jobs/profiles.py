@@ -338,3 +338,94 @@ SELECT question, answer, count(*)::BIGINT AS devices FROM (
   UNPIVOT s ON haveCar, buyCarPlan, carPrice, buyCarMethod, favoriteCarModel, ifReplace
   INTO NAME question VALUE answer) WHERE answer IS NOT NULL GROUP BY 1, 2
 """
+
+_PROFILE_COLUMNS = ["province", "cityname", "add_dt", "last_dt", "uid", "cha", "os", "av", "dt",
+                    "haveCar", "buyCarPlan", "carPrice", "buyCarMethod", "favoriteCarModel", "ifReplace"]
+
+
+def _profile_sql(start: int | None = None, end: int | None = None) -> str:
+    in_range = "TRUE" if start is None else f"day BETWEEN {start} AND {end}"
+    survey_day = "CAST(strftime(make_timestamp(version * 1000) + INTERVAL 8 HOUR, '%Y%m%d') AS INTEGER)"
+    survey_range = "TRUE" if start is None else f"{survey_day} BETWEEN {start} AND {end}"
+    addresses = RESOLVE_ADDRESSES_SQL.strip()
+    answers = ", ".join(
+        f"list_filter(items, lambda x: {cond})[-1].content AS {name}" for name, cond in [
+            ("haveCar", "contains(x.title, '您目前的情况')"), ("buyCarPlan", "contains(x.title, '购车计划')"),
+            ("carPrice", "contains(x.title, '价位')"),
+            ("buyCarMethod", "contains(x.title, '购车方式是') AND NOT contains(x.title, '价位')"),
+            ("favoriteCarModel", "contains(x.title, '车型')"), ("ifReplace", "contains(x.title, '置换')")])
+    picks = ", ".join(f"max(CASE WHEN qualifier = '{q}' THEN value END) AS {q}" for q in _PROFILE_COLUMNS)
+    return f"""
+WITH addr AS ({addresses}),
+act AS (
+  SELECT day, line_no, f[1] AS dvid, f[2] AS uid, f[3] AS cha, f[5] AS os, f[6] AS av,
+         epoch_ms(strptime(day::VARCHAR, '%Y%m%d')) AS ms,
+         strftime(strptime(day::VARCHAR, '%Y%m%d'), '%Y-%m-%d') AS day_text
+  FROM (SELECT day, line_no, string_split(line, chr(1)) AS f FROM activity_lines) WHERE len(f) >= 6),
+sv AS (
+  SELECT row_key, arg_max(version, (version, seq)) AS version, arg_max(seq, (version, seq)) AS seq,
+         arg_max(value, (version, seq)) AS value
+  FROM profile_cells
+  WHERE family = 'car' AND qualifier = 'info' AND value IS NOT NULL AND {survey_range}
+  GROUP BY row_key, {survey_day}),
+sp AS (
+  SELECT row_key, version, seq,
+         strftime(make_timestamp(version * 1000) + INTERVAL 8 HOUR, '%Y-%m-%d %H:%M:%S') AS dt,
+         list_filter(try(from_json(value, '[{{"title":"VARCHAR","content":"VARCHAR"}}]')),
+                     lambda x: x.title IS NOT NULL AND x.content IS NOT NULL) AS items
+  FROM sv),
+sa AS (SELECT row_key, version, seq, dt, {answers} FROM sp),
+puts AS (
+  SELECT row_key, qualifier, version, seq, value FROM profile_cells WHERE family = 'user'
+  UNION ALL SELECT dvid, 'province', epoch_ms(strptime(day::VARCHAR, '%Y%m%d')), line_no, province FROM addr WHERE {in_range}
+  UNION ALL SELECT dvid, 'cityname', epoch_ms(strptime(day::VARCHAR, '%Y%m%d')), line_no, cityname FROM addr WHERE {in_range}
+  UNION ALL SELECT dvid, 'uid', ms, line_no, uid FROM act WHERE {in_range}
+  UNION ALL SELECT dvid, 'cha', ms, line_no, cha FROM act WHERE {in_range}
+  UNION ALL SELECT dvid, 'os', ms, line_no, os FROM act WHERE {in_range}
+  UNION ALL SELECT dvid, 'av', ms, line_no, av FROM act WHERE {in_range}
+  UNION ALL SELECT dvid, 'last_dt', ms, line_no, day_text FROM act WHERE {in_range}
+  UNION ALL SELECT dvid, 'add_dt', epoch_ms(TIMESTAMP '2070-01-01') - ms, line_no, day_text FROM act WHERE {in_range}
+  UNION ALL SELECT row_key, 'dt', version, seq, dt FROM sa
+  UNION ALL SELECT row_key, 'haveCar', version, seq, haveCar FROM sa
+  UNION ALL SELECT row_key, 'buyCarPlan', version, seq, buyCarPlan FROM sa
+  UNION ALL SELECT row_key, 'carPrice', version, seq, carPrice FROM sa
+  UNION ALL SELECT row_key, 'buyCarMethod', version, seq, buyCarMethod FROM sa
+  UNION ALL SELECT row_key, 'favoriteCarModel', version, seq, favoriteCarModel FROM sa
+  UNION ALL SELECT row_key, 'ifReplace', version, seq, ifReplace FROM sa),
+newest AS (
+  SELECT row_key, qualifier, arg_max(value, (version, seq, value)) AS value FROM puts
+  WHERE value IS NOT NULL AND qualifier IN ({", ".join(f"'{q}'" for q in _PROFILE_COLUMNS)})
+  GROUP BY row_key, qualifier)
+SELECT row_key AS dvid, {picks} FROM newest GROUP BY row_key
+"""
+
+
+MERGE_PROFILES_SQL = _profile_sql()
+BACKFILL_PROFILES_SQL = _profile_sql(BACKFILL_START, BACKFILL_END)
+DAILY_PROFILE_REFRESH_SQL = _profile_sql(NIGHTLY_DAY, NIGHTLY_DAY)
+
+UPSERT_CELLS_SQL = """
+WITH act AS (
+  SELECT line_no, f[1] AS dvid, f[2] AS uid, f[3] AS cha, f[5] AS os, f[6] AS av,
+         epoch_ms(strptime(day::VARCHAR, '%Y%m%d')) AS ms,
+         strftime(strptime(day::VARCHAR, '%Y%m%d'), '%Y-%m-%d') AS day_text
+  FROM (SELECT day, line_no, string_split(line, chr(1)) AS f FROM activity_lines) WHERE len(f) >= 6),
+cells AS (
+  SELECT row_key, family, qualifier, version, seq, value FROM profile_cells
+  UNION ALL SELECT dvid, 'user', 'uid', ms, line_no, uid FROM act
+  UNION ALL SELECT dvid, 'user', 'cha', ms, line_no, cha FROM act
+  UNION ALL SELECT dvid, 'user', 'os', ms, line_no, os FROM act
+  UNION ALL SELECT dvid, 'user', 'av', ms, line_no, av FROM act
+  UNION ALL SELECT dvid, 'user', 'last_dt', ms, line_no, day_text FROM act)
+SELECT row_key, family, qualifier, arg_max(version, (version, seq, value)) AS version,
+       arg_max(seq, (version, seq, value)) AS seq, arg_max(value, (version, seq, value)) AS value
+FROM cells WHERE value IS NOT NULL GROUP BY row_key, family, qualifier
+"""
+
+TAB_CLICKS_BY_PROVINCE_SQL = f"""
+WITH clicks AS ({event_jobs.TAB_CLICK_COUNTS_SQL}),
+addr AS ({RESOLVE_ADDRESSES_SQL}),
+prov AS (SELECT dvid, arg_max(province, (day, line_no)) AS province FROM addr GROUP BY dvid)
+SELECT p.province, c.type, sum(c.cnt)::BIGINT AS cnt, count(DISTINCT c.dvid)::BIGINT AS devices
+FROM clicks c LEFT JOIN prov p ON c.dvid = p.dvid GROUP BY 1, 2
+"""

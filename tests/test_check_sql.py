@@ -80,6 +80,11 @@ CASES = [
     (pf.lookup_key, pf.LOOKUP_KEY_SQL),
     (pf.pivot_survey, pf.PIVOT_SURVEY_SQL),
     (pf.survey_answer_counts, pf.SURVEY_ANSWER_COUNTS_SQL),
+    (pf.merge_profiles, pf.MERGE_PROFILES_SQL),
+    (pf.backfill_profiles, pf.BACKFILL_PROFILES_SQL),
+    (pf.daily_profile_refresh, pf.DAILY_PROFILE_REFRESH_SQL),
+    (pf.upsert_cells, pf.UPSERT_CELLS_SQL),
+    (pf.tab_clicks_by_province, pf.TAB_CLICKS_BY_PROVINCE_SQL),
     (pf.resolve_addresses, pf.RESOLVE_ADDRESSES_SQL),
     (pf.first_last_seen, pf.FIRST_LAST_SEEN_SQL),
     (pf.new_devices_per_day, pf.NEW_DEVICES_PER_DAY_SQL),
