@@ -16,6 +16,17 @@ from pyspark.sql import functions as F
 from eventyard.functions.strings import split_java
 
 
+def keep_where(df: DataFrame, cond: Column) -> DataFrame:
+    """Rows where ``cond`` holds, as a generator rather than a filter.
+
+    When ``cond`` tests a column computed from an expensive expression (a JSON
+    parse, a regex rewrite), a filter is pushed below the projection and the
+    expression runs twice, once in the filter and once in the projection. A
+    one-element list exploded only for wanted rows keeps one evaluation."""
+    keep = F.when(cond, F.array(F.lit(True)))
+    return df.select("*", F.explode(keep).alias("_keep")).drop("_keep")
+
+
 def key_condition(a: DataFrame, b: DataFrame, left: Sequence[str], right: Sequence[str],
                   null_safe: bool = False) -> Column:
     """Equality of key columns; ``null_safe`` makes null match null, as keys of

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from eventyard.functions.dates import ISO_MILLIS_UTC, LOCAL_TEXT
 from eventyard.functions.json import json_object_from_text
 from eventyard.functions.strings import join_fields, split_fields, strip_whitespace
+from eventyard.operators.relational import keep_where
 
 # Device fields of ``Message.data``, in landed-file order.
 DATA_FIELDS = [
@@ -96,6 +97,15 @@ def validate_envelopes(raw: DataFrame, value: str = "value", strip: bool = True)
     return _staged_envelopes(raw, value, strip).drop(*_STAGE_COLUMNS)
 
 
+def rejected_envelopes(raw: DataFrame, value: str = "value", strip: bool = True) -> DataFrame:
+    """The input rows that fail validation, with ``reject_reason``.
+
+    Rows are kept with ``keep_where``: a filter on the reason would be pushed
+    below the staged projections and re-run the parse chain in every branch."""
+    staged = _staged_envelopes(raw, value, strip)
+    return keep_where(staged, F.col("reject_reason").isNotNull()).drop(*_STAGE_COLUMNS)
+
+
 def flatten_events(raw: DataFrame, value: str = "value", keep: Sequence[str] = (),
                    hours: int = 8, strip: bool = True) -> DataFrame:
     """One flat row per element of ``data.list`` of every valid envelope.

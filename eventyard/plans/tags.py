@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventyard.operators.relational import keep_where
+
 # Demographic tag codes of each profile category, in category order.
 DEMOGRAPHIC_CATEGORIES = {
     "age": ["010qqq00", "010qqw00", "010qqe00", "010qqt00", "010qqy00"],
@@ -38,7 +40,7 @@ def parse_answers(raw: DataFrame, body: str = "body") -> tuple[DataFrame, DataFr
         F.try_variant_get("_doc", "$.tags", "array<variant>").alias("tags"),
     )
     ok = F.col("error_code").isNotNull() & F.col("tags").isNotNull()
-    return staged.where(ok), staged.where(~ok).select(*raw.columns)
+    return keep_where(staged, ok), keep_where(staged, ~ok).select(*raw.columns)
 
 
 def _number_text(text: Column) -> Column:

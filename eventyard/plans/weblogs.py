@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventyard.operators.relational import keep_where
+
 # Common Log Format, as the log analyzer reads it; text after the size is ignored.
 ACCESS_LOG_PATTERN = (
     r'^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+) (\S+) (\S+)" (\d{3}) (\d+)'
@@ -72,8 +74,8 @@ def parse_access_logs(lines: DataFrame, column: str = "line",
         *keep,
         "_line",
     )
-    good = typed.where(F.col("ts").isNotNull()).drop("_line")
-    bad_time = typed.where(F.col("ts").isNull()).select(*keep, F.col("_line").alias(column))
+    good = keep_where(typed, F.col("ts").isNotNull()).drop("_line")
+    bad_time = keep_where(typed, F.col("ts").isNull()).select(*keep, F.col("_line").alias(column))
     no_match = staged.where(~F.col("_ok")).select(*keep, F.col("_line").alias(column))
     return good, no_match.unionByName(bad_time)
 

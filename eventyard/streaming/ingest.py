@@ -12,7 +12,6 @@ repeats rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from eventyard.plans import events as ev
 from eventyard.streaming.core import run_together
@@ -33,8 +32,7 @@ def ingest_events(records: DataFrame, events_path: str, rejects_path: str, check
     once = deduplicated(records, delay)
     # One writer task per local hour in each micro-batch: one file per hour.
     events = ev.flatten_events(once, keep=RECORD_KEY).repartition("day", "hour")
-    rejects = ev.validate_envelopes(once).where(F.col("reject_reason").isNotNull()).select(
-        *RECORD_KEY, "arrived_at", "reject_reason", "value")
+    rejects = ev.rejected_envelopes(once).select(*RECORD_KEY, "arrived_at", "reject_reason", "value")
     writers = [
         (events.writeStream.format("parquet").partitionBy("day", "hour").option("path", events_path),
          f"{checkpoint_root}/events"),
