@@ -66,3 +66,51 @@ def test_error_lines_stream(spark, tmp_path):
     core.run(lines.writeStream.format("parquet").option("path", f"{root}/out"), f"{root}/checkpoint")
     assert [r["line"] for r in spark.read.parquet(f"{root}/out").collect()] == ["a broken line with error"]
     assert spark.read.parquet(f"{root}/out").where(F.col("line").contains("ERROR")).count() == 0
+
+
+def test_ingest_resumes_without_loss_or_duplicates(spark, tmp_path):
+    import json
+    import os
+    import threading
+
+    from eventyard.plans import events as ev
+    from eventyard.streaming import ingest
+
+    prepare(spark)
+    schema = "msg_offset bigint, kafka_partition int, msg_key string, arrived_at timestamp, value string"
+    base = datetime(2026, 3, 1)
+
+    def env(i):
+        # Made-up client envelope for the test.
+        return json.dumps({"CreateDate": f"2026-03-01T0{i % 9}:00:00.000Z", "Level": "INFO",
+                           "Message": {"s_ip": "192.0.2.9", "data": {"dvid": f"d{i % 3}",
+                                                                     "list": [{"type": "car_tab_click"}, {"type": "x"}]}}})
+
+    def land(rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "src"))
+
+    first = [(i, 0, None, base + timedelta(seconds=i), env(i)) for i in range(6)]
+    first.append((100, 1, None, base, "not json"))
+    land(first)
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    rec = lambda: core.file_stream(spark, src, schema, max_files_per_trigger=1)
+    ingest.ingest_events(rec(), f"{out}/events", f"{out}/rejects", f"{out}/ck")
+    # A redelivery of record 5 and new records arrive; the job restarts from its checkpoint.
+    second = [first[5]] + [(i, 0, None, base + timedelta(seconds=i), env(i)) for i in range(6, 9)]
+    land(second)
+    ingest.ingest_events(rec(), f"{out}/events", f"{out}/rejects", f"{out}/ck")
+    events = spark.read.parquet(f"{out}/events")
+    keys = [(r["kafka_partition"], r["msg_offset"], r["pos"]) for r in events.collect()]
+    assert len(keys) == len(set(keys)) == 9 * 2
+    assert spark.read.parquet(f"{out}/rejects").count() == 1
+    # The stop marker ends a continuously running ingest cleanly.
+    marker = str(tmp_path / "stop")
+    timer = threading.Timer(3.0, lambda: open(marker, "w").close())
+    timer.start()
+    queries = ingest.ingest_events(rec(), f"{out}/events", f"{out}/rejects", f"{out}/ck",
+                                   stop_marker=marker, available_now=False)
+    timer.cancel()
+    assert os.path.exists(marker) and not any(q.isActive for q in queries)
+    assert spark.read.parquet(f"{out}/events").count() == 18
+    batch = ev.flatten_events(spark.read.schema(schema).parquet(src), keep=["kafka_partition", "msg_offset"])
+    assert batch.select("kafka_partition", "msg_offset", "pos").distinct().count() == 18
