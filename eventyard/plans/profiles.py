@@ -308,12 +308,13 @@ def survey_cells(surveys_per_day: DataFrame) -> DataFrame:
 def wide_profile(cells: DataFrame) -> DataFrame:
     """One row per device: the newest non-null value of every profile column.
 
-    Both steps are aggregates with map-side combining: the newest value per
-    cell, then a conditional pick per column (a pivot over a fixed list)."""
+    A single aggregate by device: per column, the greatest (version, seq,
+    value) among that column's cells. It combines map-side, so one shuffle
+    by device carries at most one partial row per device and task."""
     wanted = cells.where(F.col("value").isNotNull() & F.col("qualifier").isin(PROFILE_COLUMNS))
-    newest = newest_cells(wanted, ("row_key", "qualifier"))
-    return newest.groupBy(F.col("row_key").alias("dvid")).agg(
-        *[F.max(F.when(F.col("qualifier") == q, F.col("value"))).alias(q) for q in PROFILE_COLUMNS]
+    newest = F.struct("version", "seq", "value")
+    return wanted.groupBy(F.col("row_key").alias("dvid")).agg(
+        *[F.max(F.when(F.col("qualifier") == q, newest))["value"].alias(q) for q in PROFILE_COLUMNS]
     )
 
 
