@@ -6,8 +6,11 @@ names the live one: a job writes its result to a new snapshot folder and only
 then moves the pointer. Readers see either the old or the new snapshot, and a
 failed job leaves the old one live.
 
-Snapshots are bucketed by a hash of the row key (``bucket`` column, written as
-partition folders), so later jobs can restrict work to touched buckets.
+Snapshots are bucketed by a hash of the row key: all rows of one ``bucket``
+are in one file, sorted by bucket and key, so a filter on ``bucket`` skips
+most files through Parquet statistics and later jobs can restrict work to the
+buckets an update touches. The folder stays flat, so reading a snapshot needs
+one listing, not one per bucket.
 """
 
 from __future__ import annotations
@@ -53,8 +56,8 @@ class SnapshotStore:
         """Write ``df`` as a new snapshot, then switch the pointer to it."""
         path = f"{self.root}/snapshot-{uuid.uuid4().hex[:12]}"
         staged = df.withColumn("bucket", bucket_of(self.key, self.buckets))
-        (staged.repartition("bucket").write.mode("errorifexists")
-            .partitionBy("bucket").parquet(path))
+        (staged.repartition(self.buckets, "bucket").sortWithinPartitions("bucket", self.key)
+            .write.mode("errorifexists").parquet(path))
         pointer = self.spark.createDataFrame([(path,)], "value string")
         pointer.coalesce(1).write.mode("overwrite").text(f"{self.root}/{POINTER}")
         return path
