@@ -51,6 +51,19 @@ def kafka_stream(spark: SparkSession, servers: str, topics: str,
     )
 
 
+def stream_to_text(stream: DataFrame, path: str, column: str = "value",
+                   partition_by: Sequence[str] = ()):
+    """A writer for text files of one column (exactly-once file sink)."""
+    out = stream.select(F.col(column).alias("value"), *partition_by)
+    writer = out.writeStream.format("text").option("path", path)
+    return writer.partitionBy(*partition_by) if partition_by else writer
+
+
+def stream_preview(stream: DataFrame, n: int = 10):
+    """A writer that prints the first ``n`` rows of each micro-batch."""
+    return stream.writeStream.format("console").option("numRows", n).option("truncate", False)
+
+
 def batch_folder_sink(root: str, transform: Callable[[DataFrame], DataFrame] | None = None,
                       fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each micro-batch to ``root/batch=<id>``."""

@@ -105,3 +105,25 @@ def test_host_clustering(spark):
     df = spark.createDataFrame(urls, "url string").repartition(4)
     parts = layout.cluster_by_host(df, "url", 20).groupBy("host").agg(F.countDistinct("part").alias("n"))
     assert all(r["n"] == 1 for r in parts.collect())
+
+
+def test_read_encoded_gbk_lines(spark, tmp_path):
+    prepare(spark)
+    # Made-up landed lines: GBK text, an empty line and a line of UTF-8 bytes.
+    raw = "行一\tA\n\n中文\tB\n".encode("gbk") + "乙\n".encode("utf-8")
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "batch.txt").write_bytes(raw)
+    rows = files.read_encoded(spark, str(tmp_path / "in"), "GBK").collect()
+    assert [r["value"] for r in rows][:3] == ["行一\tA", "", "中文\tB"]
+    assert [bytes(r["line"]) for r in rows][3] == "乙".encode("utf-8")
+    assert len(rows) == 4
+
+
+def test_stream_to_text(spark, tmp_path):
+    from eventyard.streaming import core
+
+    prepare(spark)
+    spark.createDataFrame([("a",), ("b",)], "value string").write.parquet(str(tmp_path / "src"))
+    stream = core.file_stream(spark, str(tmp_path / "src"), "value string")
+    core.run(core.stream_to_text(stream, str(tmp_path / "out")), str(tmp_path / "ck"))
+    assert sorted(r[0] for r in spark.read.text(str(tmp_path / "out")).collect()) == ["a", "b"]
