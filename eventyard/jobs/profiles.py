@@ -9,7 +9,7 @@ from eventyard.jobs import events as event_jobs
 from eventyard.plans import profiles as pf
 from eventyard.plans import tags as tg
 from eventyard.session import fresh_dir, load_table, prepare
-from eventyard.sources.store import SnapshotStore
+from eventyard.sources.store import BucketedStore, SnapshotStore
 
 # The day before the data's last day stands for "yesterday" in the nightly job.
 NIGHTLY_DAY = 20260314
@@ -147,30 +147,41 @@ def activity_puts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.activity_cells(_activity(spark, data_dir), with_first_day=False)
 
 
+def _cell_store(spark: SparkSession, data_dir: str) -> BucketedStore:
+    """A cell store loaded with the existing profile cells."""
+    store = BucketedStore(spark, fresh_dir(spark, "cell-store"))
+    store.commit(pf.upsert_cells(_cells(spark, data_dir).limit(0), _cells(spark, data_dir)))
+    return store
+
+
 def upsert_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply activity puts to the cell store and commit a new snapshot."""
-    merged = pf.upsert_cells(_cells(spark, data_dir), activity_puts(spark, data_dir))
-    store = SnapshotStore(spark, fresh_dir(spark, "profile-cells"))
-    store.commit(merged)
+    """Apply activity puts to the cell store, rewriting only touched buckets
+    into a new snapshot, and read the new snapshot back."""
+    store = _cell_store(spark, data_dir)
+    pf.merge_into_store(store, activity_puts(spark, data_dir))
     return store.read().select(*pf.CELL_COLUMNS)
 
 
-def profile_updates(spark: SparkSession, data_dir: str, start: int | None = None,
-                    end: int | None = None) -> DataFrame:
-    """The wide profile from existing user cells plus the address, activity
-    and survey updates of days ``start..end`` (all days when None)."""
+def _puts(spark: SparkSession, data_dir: str, start: int | None, end: int | None) -> DataFrame:
     cells = _cells(spark, data_dir)
     addresses = _addresses(spark, data_dir)
     activity = _activity(spark, data_dir)
-    surveys = pf.pivot_survey(cells, per_day=True)
     if start is not None or end is not None:
         lo, hi = start or 0, end or 99991231
         addresses = addresses.where(F.col("day").between(lo, hi))
         activity = activity.where(F.col("day").between(lo, hi))
-        surveys = pf.pivot_survey(
-            cells.where(pf.survey_day(F.col("version")).between(lo, hi)), per_day=True
-        )
-    return pf.merge_profiles(cells, addresses, activity, surveys)
+        cells = cells.where(pf.survey_day(F.col("version")).between(lo, hi))
+    return pf.profile_puts(addresses, activity, pf.pivot_survey(cells, per_day=True))
+
+
+def profile_updates(spark: SparkSession, data_dir: str, start: int | None = None,
+                    end: int | None = None) -> DataFrame:
+    """The wide profile from the existing cells merged, in the cell store,
+    with the address, activity and survey puts of days ``start..end`` (all
+    days when None). The merge rewrites only the touched buckets."""
+    store = _cell_store(spark, data_dir)
+    pf.merge_into_store(store, _puts(spark, data_dir, start, end))
+    return pf.wide_profile(store.read()).select("dvid", *pf.PROFILE_COLUMNS)
 
 
 def _committed(spark: SparkSession, profile: DataFrame) -> DataFrame:

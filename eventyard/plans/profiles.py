@@ -65,6 +65,7 @@ PROFILE_COLUMNS = [
 ]
 USER_QUALIFIERS = ["province", "cityname", "add_dt", "last_dt", "uid", "cha", "os", "av"]
 CELL_COLUMNS = ["row_key", "family", "qualifier", "version", "seq", "value"]
+CELL_SCHEMA = "row_key string, family string, qualifier string, version bigint, seq bigint, value string"
 
 
 # ---------------------------------------------------------------- attributes
@@ -318,6 +319,23 @@ def wide_profile(cells: DataFrame) -> DataFrame:
     )
 
 
+def merge_into_store(store, updates: DataFrame) -> None:
+    """Upsert cell ``updates`` into a ``BucketedStore``, rewriting only the
+    buckets the updates touch."""
+    touched = store.touched_buckets(updates)
+    if not touched:
+        return
+    current = store.read(touched, schema=CELL_SCHEMA)
+    base = current if current is not None else updates.limit(0)
+    store.commit(upsert_cells(base, updates), touched)
+
+
+def profile_puts(addresses: DataFrame, activity: DataFrame, surveys_per_day: DataFrame) -> DataFrame:
+    """All cell puts of one merge: addresses, activity and per-day surveys."""
+    return (address_cells(addresses).unionByName(activity_cells(activity))
+            .unionByName(survey_cells(surveys_per_day)))
+
+
 def merge_profiles(existing_cells: DataFrame, addresses: DataFrame, activity: DataFrame,
                    surveys_per_day: DataFrame) -> DataFrame:
     """Merge existing user cells with address, activity and survey puts into

@@ -61,3 +61,81 @@ class SnapshotStore:
         pointer = self.spark.createDataFrame([(path,)], "value string")
         pointer.coalesce(1).write.mode("overwrite").text(f"{self.root}/{POINTER}")
         return path
+
+
+MANIFEST_SCHEMA = "bucket int, path string"
+
+
+class BucketedStore:
+    """A cell table kept as immutable bucket folders listed by a manifest.
+
+    Every snapshot writes only the buckets it changes, into a new folder, and
+    a new manifest names, for every bucket, the folder holding its current
+    rows: untouched buckets keep pointing at the folders of earlier snapshots.
+    The pointer then switches to the new manifest. Nothing is rewritten in
+    place, a failed merge leaves the previous manifest live, and a day's merge
+    costs the buckets it touches rather than the whole store.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str = "row_key",
+                 buckets: int = 16):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.buckets = buckets
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return jvm, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def manifest(self) -> dict[int, str]:
+        """bucket -> folder of its current rows (empty for a new store)."""
+        try:
+            pointer = self.spark.read.text(f"{self.root}/{POINTER}").take(1)
+        except Exception:  # no pointer yet
+            return {}
+        if not pointer:
+            return {}
+        rows = self.spark.read.schema(MANIFEST_SCHEMA).json(pointer[0][0]).collect()
+        return {r["bucket"]: r["path"] for r in rows}
+
+    def read(self, buckets=None, schema=None) -> DataFrame | None:
+        """Rows of all buckets, or of the listed ones only."""
+        entries = self.manifest()
+        paths = [p for b, p in sorted(entries.items()) if buckets is None or b in buckets]
+        if not paths:
+            return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*paths)
+
+    def commit(self, df: DataFrame, buckets=None) -> str:
+        """Write ``df``'s rows as a new snapshot. With ``buckets`` only those
+        buckets are replaced (``df`` must hold all their rows); without, the
+        whole store is replaced."""
+        jvm, fs = self._fs()
+        folder = f"{self.root}/snapshot-{uuid.uuid4().hex[:12]}"
+        staged = df.withColumn("bucket", bucket_of(self.key, self.buckets))
+        if buckets is not None:
+            staged = staged.where(F.col("bucket").isin(list(buckets)))
+        staged.repartition("bucket").write.partitionBy("bucket").parquet(folder)
+        written = {}
+        for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(folder)):
+            name = st.getPath().getName()
+            if name.startswith("bucket="):
+                written[int(name[len("bucket="):])] = f"{folder}/{name}"
+        entries = {} if buckets is None else {
+            b: p for b, p in self.manifest().items() if b not in set(buckets)}
+        entries.update(written)
+        manifest_path = f"{self.root}/manifest-{uuid.uuid4().hex[:12]}"
+        rows = sorted(entries.items()) or [(-1, "")]
+        (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).where(F.col("bucket") >= 0)
+            .coalesce(1).write.json(manifest_path))
+        pointer = self.spark.createDataFrame([(manifest_path,)], "value string")
+        pointer.coalesce(1).write.mode("overwrite").text(f"{self.root}/{POINTER}")
+        return manifest_path
+
+    def touched_buckets(self, updates: DataFrame) -> list[int]:
+        """Buckets an update frame touches (at most ``buckets`` numbers)."""
+        rows = updates.select(bucket_of(self.key, self.buckets).alias("b")).distinct().collect()
+        return sorted(r["b"] for r in rows)

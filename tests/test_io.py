@@ -127,3 +127,24 @@ def test_stream_to_text(spark, tmp_path):
     stream = core.file_stream(spark, str(tmp_path / "src"), "value string")
     core.run(core.stream_to_text(stream, str(tmp_path / "out")), str(tmp_path / "ck"))
     assert sorted(r[0] for r in spark.read.text(str(tmp_path / "out")).collect()) == ["a", "b"]
+
+
+def test_bucketed_store_rewrites_only_touched_buckets(spark, tmp_path):
+    from eventyard.plans import profiles as pf
+    from eventyard.sources.store import BucketedStore
+
+    prepare(spark)
+    base = spark.createDataFrame([(f"d{i}", "user", "uid", 1, i, f"u{i}") for i in range(40)], pf.CELL_SCHEMA)
+    store = BucketedStore(spark, str(tmp_path / "cells"), buckets=8)
+    store.commit(base)
+    before = store.manifest()
+    updates = spark.createDataFrame([("d3", "user", "uid", 2, 0, "new"), ("d3", "user", "os", 2, 0, "ios"),
+                                     ("d99", "user", "uid", 1, 0, "x")], pf.CELL_SCHEMA)
+    touched = store.touched_buckets(updates)
+    pf.merge_into_store(store, updates)
+    after = store.manifest()
+    assert all(after[b] == before[b] for b in before if b not in touched)
+    assert all(after[b] != before.get(b) for b in touched)
+    got = sorted(map(tuple, store.read().select(*pf.CELL_COLUMNS).collect()))
+    want = sorted(map(tuple, pf.upsert_cells(base, updates).collect()))
+    assert got == want
