@@ -148,9 +148,10 @@ def activity_puts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cell_store(spark: SparkSession, data_dir: str) -> BucketedStore:
-    """A cell store loaded with the existing profile cells."""
+    """A cell store loaded with the newest version of every existing cell."""
     store = BucketedStore(spark, fresh_dir(spark, "cell-store"))
-    store.commit(pf.upsert_cells(_cells(spark, data_dir).limit(0), _cells(spark, data_dir)))
+    cells = _cells(spark, data_dir)
+    store.commit(pf.upsert_cells(cells.limit(0), cells))
     return store
 
 

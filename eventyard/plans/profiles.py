@@ -322,12 +322,16 @@ def wide_profile(cells: DataFrame) -> DataFrame:
 def merge_into_store(store, updates: DataFrame) -> None:
     """Upsert cell ``updates`` into a ``BucketedStore``, rewriting only the
     buckets the updates touch."""
-    touched = store.touched_buckets(updates)
-    if not touched:
-        return
-    current = store.read(touched, schema=CELL_SCHEMA)
-    base = current if current is not None else updates.limit(0)
-    store.commit(upsert_cells(base, updates), touched)
+    updates = updates.persist()
+    try:
+        touched = store.touched_buckets(updates)
+        if not touched:
+            return
+        current = store.read(touched, schema=CELL_SCHEMA)
+        base = current if current is not None else updates.limit(0)
+        store.commit(upsert_cells(base, updates), touched)
+    finally:
+        updates.unpersist()
 
 
 def profile_puts(addresses: DataFrame, activity: DataFrame, surveys_per_day: DataFrame) -> DataFrame:
