@@ -36,6 +36,17 @@ def validate_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select(*RECORD_KEY, "reject_reason")
 
 
+def reject_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival hour (UTC), distinct records and how many were rejected,
+    for watching client releases that break the envelope."""
+    checked = ev.validate_envelopes(_messages(spark, data_dir)).select(
+        *RECORD_KEY, F.date_trunc("hour", "arrived_at").alias("arrival_hour"), "reject_reason").distinct()
+    return checked.groupBy("arrival_hour").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count("reject_reason").alias("rejected"),
+    )
+
+
 def envelope_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct queued records per validation outcome ('valid' when accepted)."""
     checked = validate_envelopes(spark, data_dir).distinct()
@@ -178,3 +189,11 @@ SELECT fac, mdl, count(*)::BIGINT AS events, count(DISTINCT dvid)::BIGINT AS dev
          json_extract_string(data, '$.mdl') AS mdl, json_extract_string(data, '$.dvid') AS dvid
   FROM e) GROUP BY 1, 2
 """
+
+REJECT_RATE_BY_HOUR_SQL = _ENVELOPES.replace(
+    "SELECT kafka_partition, msg_offset, regexp_replace(", "SELECT kafka_partition, msg_offset, arrived_at, regexp_replace("
+) + """
+SELECT timezone('UTC', date_trunc('hour', arrived_at)) AS arrival_hour, count(*)::BIGINT AS records,
+       count(reject_reason)::BIGINT AS rejected
+FROM (SELECT DISTINCT kafka_partition, msg_offset, arrived_at, reject_reason FROM r) GROUP BY 1
+"""

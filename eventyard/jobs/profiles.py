@@ -142,6 +142,21 @@ def tab_clicks_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def daily_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct active devices per day and OS, from the activity extracts."""
+    activity = _activity(spark, data_dir)
+    return activity.groupBy("day", "os").agg(F.count_distinct("dvid").alias("devices"))
+
+
+def profile_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each profile column, how many merged profiles have a value."""
+    profile = merge_profiles(spark, data_dir)
+    stacked = ", ".join(f"'{c}', {c}" for c in pf.PROFILE_COLUMNS)
+    long = profile.selectExpr(f"stack({len(pf.PROFILE_COLUMNS)}, {stacked}) as (column_name, value)")
+    return long.groupBy("column_name").agg(
+        F.count("value").alias("filled"), F.count(F.lit(1)).alias("profiles"))
+
+
 def activity_puts(spark: SparkSession, data_dir: str) -> DataFrame:
     """User cells put by activity lines: uid, cha, os, av and last_dt."""
     return pf.activity_cells(_activity(spark, data_dir), with_first_day=False)
@@ -441,3 +456,14 @@ prov AS (SELECT dvid, arg_max(province, (day, line_no)) AS province FROM addr GR
 SELECT p.province, c.type, sum(c.cnt)::BIGINT AS cnt, count(DISTINCT c.dvid)::BIGINT AS devices
 FROM clicks c LEFT JOIN prov p ON c.dvid = p.dvid GROUP BY 1, 2
 """
+
+DAILY_ACTIVE_DEVICES_SQL = """
+WITH f AS (SELECT day, string_split(line, chr(1)) AS f FROM activity_lines)
+SELECT day, f[5] AS os, count(DISTINCT f[1])::BIGINT AS devices FROM f WHERE len(f) >= 6 GROUP BY 1, 2
+"""
+_COVERAGE_ROWS = " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value FROM p" for c in _PROFILE_COLUMNS)
+PROFILE_COVERAGE_SQL = f"""
+WITH p AS ({MERGE_PROFILES_SQL}),
+u AS ({_COVERAGE_ROWS})
+SELECT column_name, count(value)::BIGINT AS filled, count(*)::BIGINT AS profiles FROM u GROUP BY 1
+"""

@@ -85,6 +85,9 @@ CASES = [
     (pf.daily_profile_refresh, pf.DAILY_PROFILE_REFRESH_SQL),
     (pf.upsert_cells, pf.UPSERT_CELLS_SQL),
     (pf.tab_clicks_by_province, pf.TAB_CLICKS_BY_PROVINCE_SQL),
+    (pf.daily_active_devices, pf.DAILY_ACTIVE_DEVICES_SQL),
+    (pf.profile_coverage, pf.PROFILE_COVERAGE_SQL),
+    (ev.reject_rate_by_hour, ev.REJECT_RATE_BY_HOUR_SQL),
     (pf.resolve_addresses, pf.RESOLVE_ADDRESSES_SQL),
     (pf.first_last_seen, pf.FIRST_LAST_SEEN_SQL),
     (pf.new_devices_per_day, pf.NEW_DEVICES_PER_DAY_SQL),
