@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventyard.plans import events as ev
-from eventyard.session import load_table, prepare, spread
+from eventyard.session import fresh_dir, load_table, prepare, quarantine, spread
+from eventyard.sources import files
 
 RECORD_KEY = ["kafka_partition", "msg_offset"]
 EVENT_KEY = RECORD_KEY + ["pos"]
@@ -86,11 +87,29 @@ def device_model_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tab_click_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tab clicks per device, type and day from landed GBK event lines."""
     return ev.tab_click_counts(_event_lines(spark, data_dir))
 
 
+def tab_click_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tab clicks exported as ``\\x01``-separated text, one folder per day
+    (a rerun of a day replaces that day's folder), and read back."""
+    export = fresh_dir(spark, "tab-clicks")
+    files.overwrite_partitions(ev.click_count_text(click_counts(spark, data_dir)), export, ["day"], fmt="text")
+    return read_click_export(spark, export)
+
+
+def read_click_export(spark: SparkSession, path: str, day: str | None = None) -> DataFrame:
+    """Click counts back from their ``\\x01``-separated day folders."""
+    back = spark.read.schema("value string, day string").text(path)
+    if day is not None:
+        back = back.where(F.col("day") == day)
+    f = F.split(F.col("value"), "\x01")
+    return back.select(F.get(f, 0).alias("dvid"), F.get(f, 1).alias("type"),
+                       F.get(f, 2).cast("bigint").alias("cnt"), "day")
+
+
 def tab_click_counts_listed(spark: SparkSession, data_dir: str) -> DataFrame:
     """As :func:`tab_click_counts`, for the five app tab types only."""
     return ev.tab_click_counts(_event_lines(spark, data_dir), types=ev.TAB_CLICK_TYPES)
@@ -99,7 +118,8 @@ def tab_click_counts_listed(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard export lines as (dt, c_key, c_value JSON) rows."""
     prepare(spark)
-    rows, _rejects = ev.dashboard_metrics(load_table(spark, data_dir, "board_lines"))
+    rows, rejects = ev.dashboard_metrics(load_table(spark, data_dir, "board_lines"))
+    quarantine(rejects, "dashboard")
     return rows
 
 

@@ -81,7 +81,7 @@ GROUP BY CAST(error_code AS STRING)
 
 def save_query_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tab-click counts stored as a catalog table, replacing an earlier one."""
-    counts = event_jobs.tab_click_counts(spark, data_dir)
+    counts = event_jobs.click_counts(spark, data_dir)
     counts.write.mode("overwrite").option("path", fresh_dir(spark, "table")).saveAsTable(COUNTS_TABLE)
     return spark.table(COUNTS_TABLE)
 
@@ -100,7 +100,7 @@ def sequence_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def rerun_day_partition(spark: SparkSession, data_dir: str, day: str = CLICK_DAY) -> DataFrame:
     """Click counts written by day, then one day written again: only that
     day's folder is replaced."""
-    counts = event_jobs.tab_click_counts(spark, data_dir)
+    counts = event_jobs.click_counts(spark, data_dir)
     path = fresh_dir(spark, "clicks-by-day")
     files.overwrite_partitions(counts, path, ["day"])
     files.overwrite_partitions(counts.where(F.col("day") == day), path, ["day"])
@@ -139,10 +139,7 @@ def daily_click_job(spark: SparkSession, data_dir: str, day: str = CLICK_DAY) ->
     counts = ev.tab_click_counts(lines).where(F.col("day") == day)
     export = f"{root}/clicks"
     files.overwrite_partitions(ev.click_count_text(counts), export, ["day"], fmt="text")
-    f = F.split(F.col("value"), "\x01")
-    back = spark.read.schema("value string, day string").text(export).where(F.col("day") == day)
-    return back.select(F.get(f, 0).alias("dvid"), F.get(f, 1).alias("type"),
-                       F.get(f, 2).cast("bigint").alias("cnt"), "day")
+    return event_jobs.read_click_export(spark, export, day)
 
 
 def bucket_table_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

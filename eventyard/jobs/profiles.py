@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventyard.jobs import events as event_jobs
 from eventyard.plans import profiles as pf
 from eventyard.plans import tags as tg
-from eventyard.session import fresh_dir, load_table, prepare
+from eventyard.session import fresh_dir, load_table, prepare, quarantine
 from eventyard.sources.store import BucketedStore, SnapshotStore
 
 # The day before the data's last day stands for "yesterday" in the nightly job.
@@ -21,15 +21,18 @@ SCAN_HI_MS = 1772928000000
 HOT_DEVICE = "00000000-0000-0000-0000-000000000000"
 
 
-def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def _answers(spark: SparkSession, data_dir: str, keep_rejects: bool = False) -> DataFrame:
     prepare(spark)
-    accepted, _rejected = tg.parse_answers(load_table(spark, data_dir, "tag_responses"))
+    accepted, rejected = tg.parse_answers(load_table(spark, data_dir, "tag_responses"))
+    if keep_rejects:
+        quarantine(rejected, "tag-answers")
     return accepted
 
 
 def explode_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every tag of every successful tag-service answer, with its weight text."""
-    return tg.explode_tags(_answers(spark, data_dir)).select("user_id", "code", "weight")
+    """Every tag of every successful tag-service answer, with its weight text;
+    answers that do not parse are kept apart."""
+    return tg.explode_tags(_answers(spark, data_dir, keep_rejects=True)).select("user_id", "code", "weight")
 
 
 def broadcast_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +137,7 @@ def lookup_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tab_clicks_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tab clicks per province and type, by each device's latest address."""
-    clicks = event_jobs.tab_click_counts(spark, data_dir)
+    clicks = event_jobs.click_counts(spark, data_dir)
     province = pf.latest_province(_addresses(spark, data_dir))
     joined = clicks.join(province, "dvid", "left")
     return joined.groupBy("province", "type").agg(

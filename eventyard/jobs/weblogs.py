@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventyard.plans import weblogs as wl
-from eventyard.session import load_table, prepare, spread
+from eventyard.session import load_table, prepare, quarantine, spread
 
 
 def parsed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,12 @@ def parsed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsed_logs(spark, data_dir).select(*wl.LOG_FIELDS, "ts", "arrived_at", "file_name")
+    """Typed log rows; lines that do not parse are kept apart with their text."""
+    prepare(spark)
+    lines = spread(load_table(spark, data_dir, "access_lines"))
+    rows, rejected = wl.parse_access_logs(lines)
+    quarantine(rejected, "access-lines")
+    return rows.select(*wl.LOG_FIELDS, "ts", "arrived_at", "file_name")
 
 
 def content_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,3 +198,8 @@ WINDOWED_LOG_STATS_SQL = _over_parsed(
     " count(*)::BIGINT AS cnt, sum(content_size)::BIGINT AS total, min(content_size) AS min_size,"
     " max(content_size) AS max_size, (sum(content_size) // count(*))::BIGINT AS avg_size FROM w GROUP BY 1"
 )
+
+PARSE_ACCESS_LOGS_SQL = _over_parsed(
+    "SELECT ip, client_identd, user_id, date_time, method, endpoint, protocol, response_code, content_size,"
+    " timezone('UTC', ts) AS ts, timezone('UTC', arrived_at) AS arrived_at, file_name FROM parsed"
+)

@@ -105,3 +105,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def quarantine(rejects: DataFrame, name: str) -> str:
+    """Keep rejected input apart: write it to a new folder and return the path."""
+    path = fresh_dir(rejects.sparkSession, f"{name}-rejects")
+    rejects.write.parquet(path)
+    return path

@@ -23,6 +23,9 @@ CASES = [
     (ev.tab_click_counts, ev.TAB_CLICK_COUNTS_SQL),
     (ev.tab_click_counts_listed, ev.TAB_CLICK_COUNTS_LISTED_SQL),
     (ev.dashboard_metrics, ev.DASHBOARD_METRICS_SQL),
+    (wl.parse_access_logs, wl.PARSE_ACCESS_LOGS_SQL),
+    (io.json_round_trip, wl.PARSE_ACCESS_LOGS_SQL),
+    (io.record_round_trip, wl.PARSE_ACCESS_LOGS_SQL),
     (wl.content_size_stats, wl.CONTENT_SIZE_STATS_SQL),
     (wl.response_code_counts, wl.RESPONSE_CODE_COUNTS_SQL),
     (wl.ip_counts, wl.IP_COUNTS_SQL),
