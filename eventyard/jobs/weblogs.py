@@ -203,3 +203,50 @@ PARSE_ACCESS_LOGS_SQL = _over_parsed(
     "SELECT ip, client_identd, user_id, date_time, method, endpoint, protocol, response_code, content_size,"
     " timezone('UTC', ts) AS ts, timezone('UTC', arrived_at) AS arrived_at, file_name FROM parsed"
 )
+
+_LAST_WINDOW = ", lw AS (SELECT * FROM parsed WHERE arrived_at > (SELECT max(arrived_at) FROM parsed) - INTERVAL 30 SECOND)"
+COMPARE_SIZES_SQL = _over_parsed(_LAST_WINDOW + """,
+a AS (SELECT count(*)::BIGINT AS cnt, (sum(content_size) // nullif(count(*), 0))::BIGINT AS avg_size,
+             min(content_size)::BIGINT AS min_size, max(content_size)::BIGINT AS max_size FROM parsed),
+w AS (SELECT count(*)::BIGINT AS cnt, (sum(content_size) // nullif(count(*), 0))::BIGINT AS avg_size,
+             min(content_size)::BIGINT AS min_size, max(content_size)::BIGINT AS max_size FROM lw)
+SELECT 'count' AS metric, a.cnt AS all_time, w.cnt AS last_window FROM a, w
+UNION ALL SELECT 'avg', a.avg_size, w.avg_size FROM a, w
+UNION ALL SELECT 'min', a.min_size, w.min_size FROM a, w
+UNION ALL SELECT 'max', a.max_size, w.max_size FROM a, w
+""")
+COMPARE_RESPONSE_CODES_SQL = _over_parsed(_LAST_WINDOW + """,
+a AS (SELECT response_code, count(*)::BIGINT AS all_time FROM parsed GROUP BY 1),
+w AS (SELECT response_code, count(*)::BIGINT AS last_window FROM lw GROUP BY 1)
+SELECT a.response_code, a.all_time, w.last_window FROM a LEFT JOIN w ON a.response_code = w.response_code
+""")
+COMPARE_RANKINGS_SQL = _over_parsed(_LAST_WINDOW + """,
+a AS (SELECT endpoint, row_number() OVER (ORDER BY count(*) DESC, endpoint) AS rank FROM parsed GROUP BY 1),
+w AS (SELECT endpoint, row_number() OVER (ORDER BY count(*) DESC, endpoint) AS rank FROM lw GROUP BY 1)
+SELECT a.rank::INTEGER AS rank, a.endpoint AS all_time, coalesce(w.endpoint, '-') AS last_window
+FROM a LEFT JOIN w ON a.rank = w.rank WHERE a.rank <= 10
+""")
+WINDOWED_TOP_ENDPOINTS_SQL = _over_parsed(
+    f", {_WINDOWS}, c AS (SELECT window_start, endpoint, count(*)::BIGINT AS cnt FROM w GROUP BY 1, 2),"
+    " r AS (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY cnt DESC, endpoint) AS rank FROM c)"
+    " SELECT window_start, rank::INTEGER AS rank, endpoint, cnt FROM r WHERE rank <= 10"
+)
+WINDOWED_FREQUENT_IPS_SQL = _over_parsed(
+    f", {_WINDOWS}, c AS (SELECT window_start, ip, count(*)::BIGINT AS cnt FROM w GROUP BY 1, 2 HAVING count(*) > 10),"
+    " r AS (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY cnt DESC, ip) AS rn FROM c)"
+    " SELECT window_start, ip, cnt FROM r WHERE rn <= 100"
+)
+RUNNING_REQUEST_COUNTS_SQL = _over_parsed(
+    "SELECT 'response_code' AS dimension, CAST(response_code AS VARCHAR) AS value, count(*)::BIGINT AS cnt"
+    " FROM parsed GROUP BY 2"
+    " UNION ALL SELECT 'ip', ip, count(*)::BIGINT FROM parsed GROUP BY 2"
+    " UNION ALL SELECT 'endpoint', endpoint, count(*)::BIGINT FROM parsed GROUP BY 2"
+)
+SEQUENCE_FILE_ROUND_TRIP_SQL = _over_parsed(
+    "SELECT 'old' AS api, ip, count(*)::BIGINT AS cnt FROM parsed GROUP BY 2"
+    " UNION ALL SELECT 'new', ip, count(*)::BIGINT FROM parsed GROUP BY 2"
+)
+STREAM_BATCH_IP_COUNTS_SQL = _over_parsed(
+    "SELECT timezone('UTC', arrived_at) AS batch_time, ip, count(*)::BIGINT AS cnt FROM parsed GROUP BY 1, 2"
+)
+ERROR_LINE_STREAM_SQL = "SELECT timezone('UTC', arrived_at) AS arrived_at, file_name, line FROM access_lines WHERE contains(line, 'error')"

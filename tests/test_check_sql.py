@@ -26,6 +26,16 @@ CASES = [
     (wl.parse_access_logs, wl.PARSE_ACCESS_LOGS_SQL),
     (io.json_round_trip, wl.PARSE_ACCESS_LOGS_SQL),
     (io.record_round_trip, wl.PARSE_ACCESS_LOGS_SQL),
+    (wl.compare_sizes, wl.COMPARE_SIZES_SQL),
+    (wl.compare_response_codes, wl.COMPARE_RESPONSE_CODES_SQL),
+    (wl.compare_rankings, wl.COMPARE_RANKINGS_SQL),
+    (wl.windowed_top_endpoints, wl.WINDOWED_TOP_ENDPOINTS_SQL),
+    (st.windowed_top_endpoints, wl.WINDOWED_TOP_ENDPOINTS_SQL),
+    (st.running_request_counts, wl.RUNNING_REQUEST_COUNTS_SQL),
+    (io.sequence_file_round_trip, wl.SEQUENCE_FILE_ROUND_TRIP_SQL),
+    (st.stream_batch_ip_counts, wl.STREAM_BATCH_IP_COUNTS_SQL),
+    (st.error_line_stream, wl.ERROR_LINE_STREAM_SQL),
+    (rel.take_first, rel.TAKE_FIRST_SQL),
     (wl.content_size_stats, wl.CONTENT_SIZE_STATS_SQL),
     (wl.response_code_counts, wl.RESPONSE_CODE_COUNTS_SQL),
     (wl.ip_counts, wl.IP_COUNTS_SQL),
