@@ -63,7 +63,6 @@ PROFILE_COLUMNS = [
     "province", "cityname", "add_dt", "last_dt", "uid", "cha", "os", "av",
     "dt", *SURVEY_COLUMNS,
 ]
-USER_QUALIFIERS = ["province", "cityname", "add_dt", "last_dt", "uid", "cha", "os", "av"]
 CELL_COLUMNS = ["row_key", "family", "qualifier", "version", "seq", "value"]
 CELL_SCHEMA = "row_key string, family string, qualifier string, version bigint, seq bigint, value string"
 
