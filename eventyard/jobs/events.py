@@ -217,3 +217,24 @@ SELECT timezone('UTC', date_trunc('hour', arrived_at)) AS arrival_hour, count(*)
        count(reject_reason)::BIGINT AS rejected
 FROM (SELECT DISTINCT kafka_partition, msg_offset, arrived_at, reject_reason FROM r) GROUP BY 1
 """
+
+# Events as JSON with their keys in sorted order (how a VARIANT object is kept).
+_FLAT = _ENVELOPES + """,
+v AS (SELECT kafka_partition, msg_offset, doc, msg, data,
+             try_strptime(cd, '%Y-%m-%dT%H:%M:%S.%gZ') + INTERVAL 8 HOUR AS local,
+             json_extract(data, '$.list[*]') AS items
+      FROM r WHERE reject_reason IS NULL),
+e AS (SELECT v.*, i - 1 AS pos, items[i] AS item FROM v, range(1, len(items) + 1) AS g(i)),
+f AS (
+  SELECT kafka_partition, msg_offset, pos::INTEGER AS pos,
+         strftime(local, '%Y-%m-%d %H:%M:%S') AS create_date, json_extract_string(doc, '$.Level') AS level,
+         json_extract_string(item, '$.type') AS type, json_extract_string(data, '$.lau') AS lau, json_extract_string(data, '$.av') AS av, json_extract_string(data, '$.srh') AS srh, json_extract_string(data, '$.nt') AS nt, json_extract_string(data, '$.dvid') AS dvid, json_extract_string(data, '$.yna') AS yna, json_extract_string(data, '$.osv') AS osv, json_extract_string(data, '$.imei') AS imei, json_extract_string(data, '$.srw') AS srw, json_extract_string(data, '$.os') AS os, json_extract_string(data, '$.cha') AS cha, json_extract_string(data, '$.idfa') AS idfa, json_extract_string(data, '$.uid') AS uid, json_extract_string(data, '$.mdl') AS mdl, json_extract_string(data, '$.no') AS no, json_extract_string(data, '$.fac') AS fac, json_extract_string(data, '$.lou') AS lou, json_extract_string(data, '$.sc') AS sc, json_extract_string(data, '$.na') AS na, json_extract_string(data, '$.cyid') AS cyid, json_extract_string(data, '$.ifda') AS ifda, json_extract_string(msg, '$.s_ip') AS s_ip, json_extract_string(msg, '$.s_ver') AS s_ver, json_extract_string(msg, '$.s_ua') AS s_ua, json_extract_string(msg, '$.s_action') AS s_action, json_extract_string(msg, '$.s_method') AS s_method, json_extract_string(msg, '$.s_control') AS s_control, json_extract_string(msg, '$.s_host') AS s_host,
+         CASE WHEN json_type(item) = 'OBJECT' THEN
+           '{' || coalesce((SELECT string_agg(to_json(k) || ':' || json_extract(item, '$."' || k || '"')::VARCHAR, ','
+                                                ORDER BY k) FROM unnest(json_keys(item)) AS u(k)), '') || '}'
+           ELSE item::VARCHAR END AS event_json,
+         strftime(local, '%Y%m%d') AS day, strftime(local, '%H') AS hour
+  FROM e)
+"""
+FLATTEN_EVENTS_SQL = _FLAT + "SELECT * FROM f"
+INGEST_APP_MESSAGES_SQL = _FLAT + "SELECT DISTINCT * FROM f"
