@@ -248,3 +248,10 @@ SELECT doc_id, length(text)::INTEGER AS n_chars_cp,
        (length(text) + length(regexp_replace(text, '[^\\x{10000}-\\x{10FFFF}]', '', 'g')))::INTEGER AS n_chars_utf16
 FROM documents
 """
+PARTITION_BATCHED_TRANSFORM_SQL = r"""
+SELECT file_name, regexp_extract(line, '^(\S+) ', 1) AS ip,
+       CAST(regexp_extract(line, '" (\d{3}) \d+', 1) AS INTEGER) AS response_code,
+       CAST(regexp_extract(line, '" (\d{3}) \d+', 1) AS INTEGER) // 100 AS status_class
+FROM access_lines
+WHERE regexp_matches(line, '^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+) (\S+) (\S+)" (\d{3}) (\d+)')
+"""

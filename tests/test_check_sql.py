@@ -85,6 +85,8 @@ CASES = [
     (io.daily_click_job, io.DAILY_CLICK_JOB_SQL),
     (io.bucket_table_by_key, io.BUCKET_TABLE_BY_KEY_SQL),
     (io.string_length_udf, io.STRING_LENGTH_UDF_SQL),
+    (io.foreach_partition_sink, ev.DASHBOARD_METRICS_SQL),
+    (io.partition_batched_transform, io.PARTITION_BATCHED_TRANSFORM_SQL),
     (pf.explode_tags, pf.EXPLODE_TAGS_SQL),
     (pf.broadcast_lookup, pf.BROADCAST_LOOKUP_SQL),
     (pf.tag_user_profiles, pf.TAG_USER_PROFILES_SQL),
