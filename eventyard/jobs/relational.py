@@ -98,17 +98,19 @@ def inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def left_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer with each of its orders, or once with no order; a
+    customer with a huge share of the orders still spreads over tasks."""
     customer = _t(spark, data_dir, "customer").select("c_custkey")
     orders = _t(spark, data_dir, "orders").select("o_orderkey", "o_custkey")
-    joined = customer.join(orders, customer.c_custkey == orders.o_custkey, "left")
-    return joined.select("c_custkey", "o_orderkey")
+    return rel.outer_join(customer, orders, "c_custkey", "o_custkey").select("c_custkey", "o_orderkey")
 
 
 def right_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line items right-joined with orders: every order with each of its items,
+    or once with none; a skew-splittable form of the outer join."""
     items = _t(spark, data_dir, "lineitem").select("l_orderkey", "l_linenumber")
     orders = _t(spark, data_dir, "orders").select("o_orderkey")
-    joined = items.join(orders, items.l_orderkey == orders.o_orderkey, "right")
-    return joined.select("o_orderkey", "l_linenumber")
+    return rel.outer_join(orders, items, "o_orderkey", "l_orderkey").select("o_orderkey", "l_linenumber")
 
 
 def anti_join(spark: SparkSession, data_dir: str) -> DataFrame:

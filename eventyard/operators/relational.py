@@ -38,6 +38,22 @@ def key_condition(a: DataFrame, b: DataFrame, left: Sequence[str], right: Sequen
     return cond
 
 
+def outer_join(preserved: DataFrame, other: DataFrame, pkey: str, okey: str) -> DataFrame:
+    """``preserved`` LEFT OUTER JOIN ``other`` on ``pkey = okey`` (null keys
+    match nothing), written so that a hot key on either side can be split.
+
+    Adaptive execution splits a skewed partition only on the preserved side of
+    an outer join, so a key holding a large share of ``other`` would sit in
+    one task. As an inner join (either side splittable) plus the preserved
+    rows without a match (an anti-join against the distinct keys of
+    ``other``), both parts stay splittable and the result is the same bag."""
+    matched = preserved.join(other, preserved[pkey] == other[okey], "inner")
+    keys = other.select(F.col(okey).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    unmatched = preserved.join(keys, preserved[pkey] == keys["_k"], "left_anti")
+    padding = [F.lit(None).cast(f.dataType).alias(f.name) for f in other.schema.fields]
+    return matched.unionByName(unmatched.select(*preserved.columns, *padding))
+
+
 def subtract_keep_duplicates(a: DataFrame, b: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
     """Rows of ``a`` with no equal row in ``b`` (null equals null), keeping
     ``a``'s repeats. ``b`` is reduced to distinct keys before the anti-join."""

@@ -70,3 +70,12 @@ def test_latest_value_nulls_lowest(spark):
                                "k int, d string, o int, price double")
     got = {r["k"]: r["price"] for r in rel.latest_value(df, ["k"], ["d", "o"], "price").collect()}
     assert got == {1: 2.0, 2: 3.0}
+
+
+def test_outer_join_matches_spark_left_join(spark):
+    prepare(spark)
+    a = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "n")], "k int, x string")
+    b = spark.createDataFrame([(1, 10), (1, 11), (3, 30), (None, 99)], "kk int, y int")
+    got = sorted(map(tuple, rel.outer_join(a, b, "k", "kk").select("k", "x", "kk", "y").collect()), key=repr)
+    want = sorted(map(tuple, a.join(b, a.k == b.kk, "left").select("k", "x", "kk", "y").collect()), key=repr)
+    assert got == want
