@@ -5,9 +5,10 @@ Client log envelopes arrive from a message queue as JSON text::
     {CreateDate, Level, Message: {s_ip ... s_host, data: {21 device fields,
                                                           list: [event, ...]}}}
 
-``Message`` and ``data`` may each be an object or a string holding JSON. The
-envelope is parsed once into a VARIANT and every field is read from it, so the
-whole chain stays inside whole-stage code generation (no Python in the plan).
+``Message`` and ``data`` may each be an object or a string holding JSON. Each
+level is parsed once into a VARIANT and every field is read from it with
+built-in expressions, so the whole chain runs in the JVM (no Python in the
+plan).
 """
 
 from __future__ import annotations
