@@ -3,7 +3,7 @@
 Parquet has no in-place update, and a job must never overwrite the folder it
 reads. A store is a folder of immutable snapshots plus a small pointer that
 names the live one: a job writes its result to a new snapshot folder and only
-then moves the pointer. Readers see either the old or the new snapshot, and a
+then adds a newer pointer record. Readers see either the old or the new snapshot, and a
 failed job leaves the old one live.
 
 Snapshots are bucketed by a hash of the row key: all rows of one ``bucket``
@@ -15,15 +15,37 @@ one listing, not one per bucket.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-POINTER = "_current"
+POINTER = "_pointers"
 DEFAULT_BUCKETS = 64
 
 
+def write_pointer(spark: SparkSession, root: str, target: str) -> None:
+    """Record ``target`` as the live snapshot of ``root``. Pointers are only
+    ever added (one small file per commit, stamped with the time), never
+    overwritten, so a failure can never leave a store without a pointer."""
+    stamp = int(time.time() * 1000)
+    row = spark.createDataFrame([(f"{stamp:015d} {target}",)], "value string")
+    row.coalesce(1).write.text(f"{root}/{POINTER}/{stamp:015d}-{uuid.uuid4().hex[:8]}")
+
+
+def read_pointer(spark: SparkSession, root: str) -> str | None:
+    """The newest recorded snapshot of ``root``, or None for a new store."""
+    try:
+        rows = (spark.read.option("recursiveFileLookup", "true").text(f"{root}/{POINTER}")
+                .agg(F.max("value").alias("v")).collect())
+    except Exception:  # no pointer folder yet
+        return None
+    if not rows or rows[0]["v"] is None:
+        return None
+    return rows[0]["v"].split(" ", 1)[1]
+
+
 def bucket_of(key: str, buckets: int = DEFAULT_BUCKETS):
     """Stable bucket number of a key column."""
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
@@ -40,11 +62,7 @@ class SnapshotStore:
         self.buckets = buckets
 
     def current_path(self) -> str | None:
-        try:
-            rows = self.spark.read.text(f"{self.root}/{POINTER}").take(1)
-        except Exception:  # no pointer yet
-            return None
-        return rows[0][0] if rows else None
+        return read_pointer(self.spark, self.root)
 
     def read(self) -> DataFrame | None:
         path = self.current_path()
@@ -58,8 +76,7 @@ class SnapshotStore:
         staged = df.withColumn("bucket", bucket_of(self.key, self.buckets))
         (staged.repartition(self.buckets, "bucket").sortWithinPartitions("bucket", self.key)
             .write.mode("errorifexists").parquet(path))
-        pointer = self.spark.createDataFrame([(path,)], "value string")
-        pointer.coalesce(1).write.mode("overwrite").text(f"{self.root}/{POINTER}")
+        write_pointer(self.spark, self.root, path)
         return path
 
 
@@ -91,13 +108,10 @@ class BucketedStore:
 
     def manifest(self) -> dict[int, str]:
         """bucket -> folder of its current rows (empty for a new store)."""
-        try:
-            pointer = self.spark.read.text(f"{self.root}/{POINTER}").take(1)
-        except Exception:  # no pointer yet
-            return {}
-        if not pointer:
+        manifest_path = read_pointer(self.spark, self.root)
+        if manifest_path is None:
             return {}
-        rows = self.spark.read.schema(MANIFEST_SCHEMA).json(pointer[0][0]).collect()
+        rows = self.spark.read.schema(MANIFEST_SCHEMA).json(manifest_path).collect()
         return {r["bucket"]: r["path"] for r in rows}
 
     def read(self, buckets=None, schema=None) -> DataFrame | None:
@@ -131,8 +145,7 @@ class BucketedStore:
         rows = sorted(entries.items()) or [(-1, "")]
         (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).where(F.col("bucket") >= 0)
             .coalesce(1).write.json(manifest_path))
-        pointer = self.spark.createDataFrame([(manifest_path,)], "value string")
-        pointer.coalesce(1).write.mode("overwrite").text(f"{self.root}/{POINTER}")
+        write_pointer(self.spark, self.root, manifest_path)
         return manifest_path
 
     def touched_buckets(self, updates: DataFrame) -> list[int]:
