@@ -48,6 +48,20 @@ def reject_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+LATE_AFTER_SECONDS = 3600
+
+
+def late_envelope_counts(spark: SparkSession, data_dir: str,
+                         late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per local day of CreateDate: valid records that report at least one
+    event, and how many reached the queue more than an hour after creation."""
+    events = ev.flatten_events(_messages(spark, data_dir), keep=RECORD_KEY + ["arrived_at"])
+    first = events.where(F.col("pos") == 0).select(*RECORD_KEY, "arrived_at", "create_date", "day").distinct()
+    created_utc = F.to_timestamp("create_date") - F.expr("INTERVAL 8 HOURS")
+    late = F.col("arrived_at") > created_utc + F.expr(f"INTERVAL {int(late_after_seconds)} SECONDS")
+    return first.groupBy("day").agg(F.count(F.lit(1)).alias("records"), F.count_if(late).alias("late"))
+
+
 def envelope_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct queued records per validation outcome ('valid' when accepted)."""
     checked = validate_envelopes(spark, data_dir).distinct()
@@ -238,3 +252,13 @@ f AS (
 """
 FLATTEN_EVENTS_SQL = _FLAT + "SELECT * FROM f"
 INGEST_APP_MESSAGES_SQL = _FLAT + "SELECT DISTINCT * FROM f"
+
+LATE_ENVELOPE_COUNTS_SQL = _EVENTS.replace(
+    "SELECT kafka_partition, msg_offset, regexp_replace(", "SELECT kafka_partition, msg_offset, arrived_at, regexp_replace("
+).replace("v AS (SELECT kafka_partition, msg_offset, data,", "v AS (SELECT kafka_partition, msg_offset, arrived_at, data,"
+).replace("e AS (SELECT kafka_partition, msg_offset, i - 1 AS pos,", "e AS (SELECT kafka_partition, msg_offset, arrived_at, i - 1 AS pos,") + """
+SELECT day, count(*)::BIGINT AS records, count(*) FILTER (WHERE late)::BIGINT AS late FROM (
+  SELECT DISTINCT kafka_partition, msg_offset, arrived_at, strftime(local, '%Y%m%d') AS day,
+         timezone('UTC', arrived_at) > date_trunc('second', local) - INTERVAL 8 HOUR + INTERVAL 3600 SECOND AS late
+  FROM e WHERE pos = 0) GROUP BY 1
+"""

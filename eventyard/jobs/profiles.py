@@ -160,6 +160,15 @@ def profile_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("value").alias("filled"), F.count(F.lit(1)).alias("profiles"))
 
 
+def province_device_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices per province and city of their latest resolved address."""
+    addresses = _addresses(spark, data_dir)
+    latest = addresses.groupBy("dvid").agg(
+        F.max(F.struct("day", "line_no", "province", "cityname")).alias("_a"))
+    return latest.groupBy(F.col("_a.province").alias("province"), F.col("_a.cityname").alias("cityname")).agg(
+        F.count(F.lit(1)).alias("devices"))
+
+
 def activity_puts(spark: SparkSession, data_dir: str) -> DataFrame:
     """User cells put by activity lines: uid, cha, os, av and last_dt."""
     return pf.activity_cells(_activity(spark, data_dir), with_first_day=False)
@@ -470,3 +479,10 @@ WITH p AS ({MERGE_PROFILES_SQL}),
 u AS ({_COVERAGE_ROWS})
 SELECT column_name, count(value)::BIGINT AS filled, count(*)::BIGINT AS profiles FROM u GROUP BY 1
 """
+
+PROVINCE_DEVICE_COUNTS_SQL = f"""
+WITH addr AS ({RESOLVE_ADDRESSES_SQL}),
+l AS (SELECT dvid, arg_max(province, (day, line_no, province, cityname)) AS province,
+             arg_max(cityname, (day, line_no, province, cityname)) AS cityname FROM addr GROUP BY dvid)
+SELECT province, cityname, count(*)::BIGINT AS devices FROM l GROUP BY 1, 2
+"""

@@ -79,6 +79,13 @@ def compare_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     return wl.compare_rankings(logs, in_window)
 
 
+def endpoint_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per endpoint and status class (2xx, 3xx, 4xx, 5xx)."""
+    logs = parsed_logs(spark, data_dir)
+    klass = F.concat(F.floor(F.col("response_code") / 100).cast("string"), F.lit("xx"))
+    return logs.groupBy("endpoint", klass.alias("status_class")).agg(F.count(F.lit(1)).alias("cnt"))
+
+
 def sql_view_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed logs registered as the view ``logs`` and queried in SQL."""
     parsed_logs(spark, data_dir).createOrReplaceTempView("logs")
@@ -250,3 +257,8 @@ STREAM_BATCH_IP_COUNTS_SQL = _over_parsed(
     "SELECT timezone('UTC', arrived_at) AS batch_time, ip, count(*)::BIGINT AS cnt FROM parsed GROUP BY 1, 2"
 )
 ERROR_LINE_STREAM_SQL = "SELECT timezone('UTC', arrived_at) AS arrived_at, file_name, line FROM access_lines WHERE contains(line, 'error')"
+
+ENDPOINT_STATUS_MIX_SQL = _over_parsed(
+    "SELECT endpoint, CAST(response_code // 100 AS VARCHAR) || 'xx' AS status_class, count(*)::BIGINT AS cnt"
+    " FROM parsed GROUP BY 1, 2"
+)

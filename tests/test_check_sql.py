@@ -103,6 +103,9 @@ CASES = [
     (pf.upsert_cells, pf.UPSERT_CELLS_SQL),
     (pf.tab_clicks_by_province, pf.TAB_CLICKS_BY_PROVINCE_SQL),
     (pf.daily_active_devices, pf.DAILY_ACTIVE_DEVICES_SQL),
+    (pf.province_device_counts, pf.PROVINCE_DEVICE_COUNTS_SQL),
+    (ev.late_envelope_counts, ev.LATE_ENVELOPE_COUNTS_SQL),
+    (wl.endpoint_status_mix, wl.ENDPOINT_STATUS_MIX_SQL),
     (pf.profile_coverage, pf.PROFILE_COVERAGE_SQL),
     (ev.reject_rate_by_hour, ev.REJECT_RATE_BY_HOUR_SQL),
     (pf.resolve_addresses, pf.RESOLVE_ADDRESSES_SQL),
