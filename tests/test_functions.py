@@ -45,3 +45,17 @@ def test_url_host(spark):
     assert one(spark, url_host("v"), "http://Example.COM:8080/a?b=1") == "Example.COM"
     assert one(spark, url_host("v"), "not a url") is None
     assert one(spark, url_host("v"), None) is None
+
+
+def test_time_buckets_and_placeholder(spark):
+    from datetime import datetime
+
+    from eventyard.functions import or_placeholder, time_buckets
+
+    prepare(spark)
+    df = spark.createDataFrame([(datetime(2026, 3, 5, 7, 30),)], "ts timestamp")
+    b = df.select(*[c.alias(k) for k, c in time_buckets("ts").items()]).first()
+    assert (b["day"], b["hour"]) == ("20260305", "07")
+    assert b["hi_ms"] - b["lo_ms"] == 86_400_000
+    assert one(spark, or_placeholder(F.col("v")), [], "v array<string>") == "-"
+    assert one(spark, or_placeholder(F.col("v")), ["a", "b"], "v array<string>") == "a,b"

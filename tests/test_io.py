@@ -148,3 +148,21 @@ def test_bucketed_store_rewrites_only_touched_buckets(spark, tmp_path):
     got = sorted(map(tuple, store.read().select(*pf.CELL_COLUMNS).collect()))
     want = sorted(map(tuple, pf.upsert_cells(base, updates).collect()))
     assert got == want
+
+
+def test_delimited_round_trip_keeps_nulls_in_place(spark, tmp_path):
+    prepare(spark)
+    df = spark.createDataFrame([("d1", None, "3"), ("d2", "x", None)], "a string, b string, c string")
+    files.write_delimited(df, str(tmp_path / "d"), "\x01")
+    raw = sorted(r[0] for r in spark.read.text(str(tmp_path / "d")).collect())
+    assert raw == ["d1\x01null\x013", "d2\x01x\x01null"]
+    back = files.read_delimited(spark, str(tmp_path / "d"), "\x01", ["a", "b", "c", "d"])
+    assert sorted(map(tuple, back.collect())) == [("d1", "null", "3", None), ("d2", "x", "null", None)]
+
+
+def test_generic_hadoop_scan_gives_offsets(spark, tmp_path):
+    prepare(spark)
+    (tmp_path / "h").mkdir()
+    (tmp_path / "h" / "f.txt").write_text("ab\ncde\n", encoding="utf-8")
+    rows = sorted(tuple(r) for r in hadoop.read_hadoop(spark, str(tmp_path / "h")).collect())
+    assert rows == [(0, "ab"), (3, "cde")]
