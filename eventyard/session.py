@@ -34,11 +34,25 @@ JOB_SETTINGS = {
 }
 
 
+# Defaults applied only when the session has not chosen otherwise. All-time
+# keyed stream state grows with the number of clients and endpoints, so it is
+# kept in RocksDB (on local disk, checkpointed incrementally) rather than in
+# executor memory. A checkpoint keeps the provider it was started with.
+DEFAULT_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply :data:`JOB_SETTINGS` to the session and return it."""
+    """Apply :data:`JOB_SETTINGS` (and unset :data:`DEFAULT_SETTINGS`) to the
+    session and return it."""
     for key, value in JOB_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    for key, value in DEFAULT_SETTINGS.items():
+        if not spark.conf.get(key, None):
+            spark.conf.set(key, value)
     return spark
 
 
