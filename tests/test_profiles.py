@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from eventyard.plans import profiles as pf
 from eventyard.session import prepare
 
+# Made-up device addresses for the tests (real place names, invented streets).
 ADDRESSES = [
     ("中国北京市朝阳区", "北京", "北京"),
     ("中国香港特别行政区九龙", "香港", "香港"),
@@ -65,6 +66,7 @@ def test_capped_value_sets(spark):
                    ("d3", 1): "", ("d3", 2): "z"}
 
 
+# Made-up survey cells for the tests.
 SURVEYS = [
     ("d1", "car", "info", 1000, 1, '[{"title":"购车计划","content":"soon"}]'),
     ("d1", "car", "info", 2000, 2,

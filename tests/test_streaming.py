@@ -11,6 +11,7 @@ SCHEMA = "arrived_at timestamp, file_name string, line string"
 
 
 def land(spark, folder, start, n, ip_mod=3):
+    # Made-up access-log lines for the tests, plus one broken line.
     t0 = datetime(2024, 1, 1) + timedelta(seconds=start)
     rows = [(t0 + timedelta(seconds=i), f"f{start}", f'10.0.0.{i % ip_mod} - - [01/Jan/2024:00:00:07 +0000] '
              f'"GET /e{i % 4} HTTP/1.1" {200 + (i % 2) * 204} {i}') for i in range(n)]

@@ -1,6 +1,7 @@
 from eventyard.plans import tags as tg
 from eventyard.session import prepare
 
+# Made-up tag-service answers and labels for the tests.
 ANSWERS = [
     '{"error_code":0,"userId":"u1","tags":[{"code":"010qqw00","weight":0.50},{"code":"010qqq00"},'
     '{"code":"010qwq00","weight":null},{"code":"zzz","weight":"2"}]}',

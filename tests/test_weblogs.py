@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from eventyard.plans import weblogs as wl
 from eventyard.session import prepare
 
+# Made-up access-log lines for the tests, some deliberately malformed.
 LINES = [
     '192.0.2.1 - - [01/Jan/2024:00:00:07 +0000] "GET /a HTTP/1.1" 200 100',
     '192.0.2.1 - - [01/Jan/2024:00:00:12 +0000] "GET /a HTTP/1.1" 404 51 "-" "curl"',
