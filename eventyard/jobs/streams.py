@@ -31,14 +31,14 @@ def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def _update_log(spark: SparkSession, stream: DataFrame, keys: list[str], name: str) -> DataFrame:
     root = fresh_dir(spark, name)
     writer = stream.writeStream.outputMode("update").foreachBatch(core.batch_folder_sink(f"{root}/out"))
-    core.run(writer, f"{root}/checkpoint")
+    core.run(writer, f"{root}/checkpoint", skip_idle_batch=True)
     return core.final_state(core.read_batches(spark, f"{root}/out"), keys)
 
 
 def _complete(spark: SparkSession, stream: DataFrame, name: str) -> DataFrame:
     root = fresh_dir(spark, name)
     writer = stream.writeStream.outputMode("complete").foreachBatch(core.batch_folder_sink(f"{root}/out"))
-    core.run(writer, f"{root}/checkpoint")
+    core.run(writer, f"{root}/checkpoint", skip_idle_batch=True)
     return core.last_batch(core.read_batches(spark, f"{root}/out"))
 
 

@@ -73,18 +73,37 @@ def batch_folder_sink(root: str, transform: Callable[[DataFrame], DataFrame] | N
     return write
 
 
+NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
 def run(writer, checkpoint: str, stop_marker: str | None = None,
-        available_now: bool = True, poll_seconds: int = STOP_POLL_SECONDS) -> StreamingQuery:
+        available_now: bool = True, poll_seconds: int = STOP_POLL_SECONDS,
+        skip_idle_batch: bool = False) -> StreamingQuery:
     """Start a configured ``DataStreamWriter`` with a checkpoint and wait.
 
     With ``available_now`` it drains what is there and stops. Otherwise it runs
     until ``stop_marker`` (a local file) appears, polled every ``poll_seconds``,
     then stops cleanly; a restart resumes from the checkpoint.
+
+    ``skip_idle_batch`` drops the extra batch that only advances the watermark
+    after a drain. Use it for update and complete output, where that batch only
+    evicts state; append output needs it to emit closed windows.
     """
     w = writer.option("checkpointLocation", checkpoint)
     if available_now:
         w = w.trigger(availableNow=True)
-    query = w.start()
+    spark = SparkSession.getActiveSession()
+    previous = spark.conf.get(NO_DATA_BATCHES, None) if spark else None
+    if skip_idle_batch and available_now and spark:
+        spark.conf.set(NO_DATA_BATCHES, "false")
+    try:
+        query = w.start()
+    finally:
+        if skip_idle_batch and available_now and spark:
+            if previous is None:
+                spark.conf.unset(NO_DATA_BATCHES)
+            else:
+                spark.conf.set(NO_DATA_BATCHES, previous)
     while not query.awaitTermination(poll_seconds):
         if stop_marker and os.path.exists(stop_marker):
             query.stop()
