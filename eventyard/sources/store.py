@@ -15,6 +15,7 @@ one listing, not one per bucket.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -25,25 +26,48 @@ POINTER = "_pointers"
 DEFAULT_BUCKETS = 64
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small metadata file through the Hadoop file system (no job)."""
+    _, hpath, fs = _fs(spark, path)
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    jvm, hpath, fs = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def write_pointer(spark: SparkSession, root: str, target: str) -> None:
     """Record ``target`` as the live snapshot of ``root``. Pointers are only
-    ever added (one small file per commit, stamped with the time), never
-    overwritten, so a failure can never leave a store without a pointer."""
+    ever added (one small file per commit, named by time), never overwritten,
+    so a failure can never leave a store without a pointer."""
     stamp = int(time.time() * 1000)
-    row = spark.createDataFrame([(f"{stamp:015d} {target}",)], "value string")
-    row.coalesce(1).write.text(f"{root}/{POINTER}/{stamp:015d}-{uuid.uuid4().hex[:8]}")
+    write_small_file(spark, f"{root}/{POINTER}/{stamp:015d}-{uuid.uuid4().hex[:8]}", target)
 
 
 def read_pointer(spark: SparkSession, root: str) -> str | None:
     """The newest recorded snapshot of ``root``, or None for a new store."""
-    try:
-        rows = (spark.read.option("recursiveFileLookup", "true").text(f"{root}/{POINTER}")
-                .agg(F.max("value").alias("v")).collect())
-    except Exception:  # no pointer folder yet
+    _, hpath, fs = _fs(spark, f"{root}/{POINTER}")
+    if not fs.exists(hpath):
         return None
-    if not rows or rows[0]["v"] is None:
+    names = sorted(st.getPath().getName() for st in fs.listStatus(hpath))
+    if not names:
         return None
-    return rows[0]["v"].split(" ", 1)[1]
+    return read_small_file(spark, f"{root}/{POINTER}/{names[-1]}")
 
 
 def bucket_of(key: str, buckets: int = DEFAULT_BUCKETS):
@@ -80,7 +104,6 @@ class SnapshotStore:
         return path
 
 
-MANIFEST_SCHEMA = "bucket int, path string"
 
 
 class BucketedStore:
@@ -102,17 +125,16 @@ class BucketedStore:
         self.buckets = buckets
 
     def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return jvm, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        jvm, _, fs = _fs(self.spark, self.root)
+        return jvm, fs
 
     def manifest(self) -> dict[int, str]:
         """bucket -> folder of its current rows (empty for a new store)."""
         manifest_path = read_pointer(self.spark, self.root)
         if manifest_path is None:
             return {}
-        rows = self.spark.read.schema(MANIFEST_SCHEMA).json(manifest_path).collect()
-        return {r["bucket"]: r["path"] for r in rows}
+        entries = json.loads(read_small_file(self.spark, manifest_path))
+        return {int(b): p for b, p in entries.items()}
 
     def read(self, buckets=None, schema=None) -> DataFrame | None:
         """Rows of all buckets, or of the listed ones only."""
@@ -141,10 +163,8 @@ class BucketedStore:
         entries = {} if buckets is None else {
             b: p for b, p in self.manifest().items() if b not in set(buckets)}
         entries.update(written)
-        manifest_path = f"{self.root}/manifest-{uuid.uuid4().hex[:12]}"
-        rows = sorted(entries.items()) or [(-1, "")]
-        (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).where(F.col("bucket") >= 0)
-            .coalesce(1).write.json(manifest_path))
+        manifest_path = f"{self.root}/manifest-{uuid.uuid4().hex[:12]}.json"
+        write_small_file(self.spark, manifest_path, json.dumps({str(b): p for b, p in sorted(entries.items())}))
         write_pointer(self.spark, self.root, manifest_path)
         return manifest_path
 
