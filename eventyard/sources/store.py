@@ -32,10 +32,12 @@ def _fs(spark: SparkSession, path: str):
     return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def write_small_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small metadata file through the Hadoop file system (no job)."""
+def write_small_file(spark: SparkSession, path: str, text: str, replace: bool = False) -> None:
+    """Write a small metadata file through the Hadoop file system (no job).
+    An existing file is an error unless ``replace`` (for files a replayed
+    step owns, such as a batch's own marker)."""
     _, hpath, fs = _fs(spark, path)
-    out = fs.create(hpath, False)
+    out = fs.create(hpath, replace)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:

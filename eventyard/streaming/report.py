@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventyard.plans import weblogs as wl
+from eventyard.sources.store import write_small_file
 from eventyard.streaming import core
 
 SECTIONS = ["sizes", "codes", "endpoints", "ips"]
@@ -105,8 +106,7 @@ def access_log_report(spark: SparkSession, logs: DataFrame, root: str,
                 previous = spark.read.parquet(f"{root}/totals/batch={prev_id}/{section}")
             totals[section] = _merge(previous, current, section)
             totals[section].write.mode("overwrite").parquet(f"{root}/totals/batch={batch_id}/{section}")
-        spark.createDataFrame([("done",)], "v string").write.mode("overwrite").text(
-            f"{root}/totals/batch={batch_id}/_DONE")
+        write_small_file(spark, f"{root}/totals/batch={batch_id}/_DONE", "done", replace=True)
         saved = {s: spark.read.parquet(f"{root}/totals/batch={batch_id}/{s}") for s in SECTIONS}
         window = batch.where(wl.last_window_flag(batch, "arrived_at", window_seconds))
         _report(saved, window).write.mode("overwrite").parquet(f"{root}/report/batch={batch_id}")
