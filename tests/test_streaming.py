@@ -115,3 +115,24 @@ def test_ingest_resumes_without_loss_or_duplicates(spark, tmp_path):
     assert spark.read.parquet(f"{out}/events").count() == 18
     batch = ev.flatten_events(spark.read.schema(schema).parquet(src), keep=["kafka_partition", "msg_offset"])
     assert batch.select("kafka_partition", "msg_offset", "pos").distinct().count() == 18
+
+
+def test_report_totals_accumulate_across_batches(spark, tmp_path):
+    from eventyard.streaming import report
+
+    prepare(spark)
+    src = str(tmp_path / "src")
+    land(spark, src, 0, 40)
+    land(spark, src, 100, 30, ip_mod=5)
+    logs = sl.parsed_stream(core.file_stream(spark, src, SCHEMA, max_files_per_trigger=1))
+    out = report.access_log_report(spark, logs, str(tmp_path / "job"))
+    batch_rows, _ = wl.parse_access_logs(spark.read.schema(SCHEMA).parquet(src))
+    stats = wl.content_size_stats(batch_rows).first()
+    sizes = {r["item"]: r["all_time"] for r in out.where(F.col("section") == "sizes").collect()}
+    assert sizes == {"count": str(stats["cnt"]), "avg": str(stats["avg_size"]),
+                     "min": str(stats["min_size"]), "max": str(stats["max_size"])}
+    codes = {r["item"]: r["all_time"] for r in out.where(F.col("section") == "codes").collect()}
+    expect = {str(r["response_code"]): str(r["cnt"]) for r in wl.response_code_counts(batch_rows).collect()}
+    assert codes == expect
+    totals = spark.read.parquet(str(tmp_path / "job" / "totals"))
+    assert totals.select("batch").distinct().count() == 2
