@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventyard.llm import languages, mixing, packing, quality, shared_lines, simhash, toxicity
+from eventyard.llm import histogram_rules, languages, mixing, packing, quality, shared_lines, simhash, site_trees, toxicity, vector_graph
 from eventyard.llm.stages import held_out, labelled_sample, prepare_text, stored
 from eventyard.session import load_table
 
@@ -75,3 +75,21 @@ def grade_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     sample = labelled_sample(documents, load_table(spark, data_dir, "labels"), "toxic", TRAINING_ROWS)
     return toxicity.severity(documents, toxicity.fit(sample)).select(
         "doc_id", held_out().alias("held_out"), "severity", "grade", "toxic")
+
+
+def judge_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base counts of every document and whether its histograms fit its language."""
+    return histogram_rules.judge(load_table(prepare_text(spark), data_dir, "documents").select("doc_id", "text", "lang"))
+
+
+def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = load_table(prepare_text(spark), data_dir, "pages").select("page_id", "url", "html")
+    return site_trees.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every vector whose id 20 divides."""
+    vectors = load_table(prepare_text(spark), data_dir, "embeddings").where(vector_graph.usable()).select("vec_id", "embedding")
+    index = vector_graph.build_index(vectors, k=20)
+    return vector_graph.search(index, vectors.where("vec_id % 20 = 0").distinct(), k=20)
