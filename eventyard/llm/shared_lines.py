@@ -139,7 +139,9 @@ def shared_blocks(documents: DataFrame, min_words: int) -> DataFrame:
     """
     lines = stored(line_hashes(documents, min_words).distinct(), "lines")
     windows = lines.select(F.struct(*KEY).alias("doc"), F.explode(F.array_distinct("windows")).alias("window"))
-    owners = windows.groupBy("window").agg(F.min("doc").alias("owner"), F.max("doc").alias("last")).where("owner != last").drop("last")
+    # Stored apart, so that the join deals both sides anew and Spark can split a frequent window.
+    owners = stored(windows.groupBy("window").agg(F.min("doc").alias("owner"), F.max("doc").alias("last")).where(
+        "owner != last").drop("last"), "line-owners")
     pairs = windows.join(owners, "window").where("doc != owner").select("doc", "owner").distinct()
     doc = lines.select(F.struct(*KEY).alias("doc"), F.col("lines").alias("a"), F.col("words"))
     owner = lines.select(F.struct(*KEY).alias("owner"), F.col("lines").alias("b"))

@@ -116,15 +116,27 @@ def usable(embedding: str = "embedding"):
     return F.coalesce(finite & F.exists(embedding, lambda x: x != 0), F.lit(False))
 
 
+def _distinct_vectors(vectors: DataFrame, most: int) -> DataFrame:
+    """``embedding, ids``: every distinct vector with its ``most`` smallest ids.
+
+    The ids are ranked by two hashes of the vector (96 bits), first in parts, so that
+    the ids of a very common vector don't all go to one task.
+    """
+    named = vectors.select("vec_id", "embedding", F.xxhash64("embedding").alias("a"), F.hash("embedding").alias("b"))
+    ids = named.groupBy("a", "b", "vec_id").count().withColumn("part", F.pmod("vec_id", F.lit(12)))
+    for key in (["a", "b", "part"], ["a", "b"]):
+        ids = ids.withColumn("n", F.row_number().over(Window.partitionBy(*key).orderBy("vec_id"))).where(F.col("n") <= most)
+    ids = ids.groupBy("a", "b").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")).withColumn("vec_id", F.get("ids", F.lit(0)))
+    return named.join(ids, ["a", "b", "vec_id"]).dropDuplicates(["a", "b"]).select("embedding", "ids")
+
+
 def build_index(vectors: DataFrame, k: int) -> DataFrame:
     """Graphs over all vectors of ``vectors`` (``vec_id``, ``embedding``), for ``k`` neighbours.
 
     One row per distinct vector: ``shard``, ``node``, ``embedding``, its ``k + 1``
     smallest ``ids``, its ``neighbours`` and whether it is the ``start`` of its shard.
     """
-    by_id = Window.partitionBy("embedding").orderBy("vec_id")
-    rows = vectors.groupBy("embedding", "vec_id").count().withColumn("n", F.row_number().over(by_id)).where(F.col("n") <= k + 1)
-    distinct = stored(rows.groupBy("embedding").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")), "vectors")
+    distinct = stored(_distinct_vectors(vectors, k + 1), "vectors")
     size, longest = distinct.agg(
         F.count("*"), F.max(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x.cast("double") * x))).first()
     shards = max(MIN_SHARDS, math.ceil(size / SHARD_ROWS))
