@@ -18,7 +18,7 @@ from eventyard.functions.strings import (
     strip_whitespace,
     utf16_length,
 )
-from eventyard.functions.json import json_object, json_object_from_text, json_text
+from eventyard.functions.json import enclosed, enclosed_object, sole_value
 from eventyard.functions.urls import url_host
 
 __all__ = [
@@ -27,9 +27,9 @@ __all__ = [
     "format_day",
     "format_millis",
     "join_fields",
-    "json_object",
-    "json_object_from_text",
-    "json_text",
+    "enclosed",
+    "enclosed_object",
+    "sole_value",
     "local_time",
     "or_placeholder",
     "reverse_version",

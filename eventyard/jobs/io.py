@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import time
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,6 +31,9 @@ CELLS_TABLE = "profile_cells_by_device"
 CELL_BUCKETS = 16
 HOST_PARTITIONS = 20
 
+# 2026-03-05 08:00 in UTC+8.
+NAMED_HOUR = 1_772_668_800_000
+
 
 def text_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
@@ -130,6 +134,22 @@ def publish_event_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read_published(spark, f"{root}/events").select("day", "hour", "line")
 
 
+def publish_named_hour(spark: SparkSession, data_dir: str, landing_hour: int | None = NAMED_HOUR) -> DataFrame:
+    """Publish the lines that landed in one hour (epoch ms of its start; by default the
+    previous hour when None) into a table that holds those of all other hours, twice,
+    as a rerun would."""
+    prepare(spark)
+    root = fresh_dir(spark, "warehouse")
+    if landing_hour is None:
+        landing_hour = int(time.time() * 1000) // wh.HOUR_MS * wh.HOUR_MS - wh.HOUR_MS
+    lines = load_table(spark, data_dir, "event_lines")
+    own = wh.hour_start("batch_ms") == landing_hour
+    wh.publish_hours(lines.where(~own), f"{root}/events", f"{root}/rejects")
+    for _ in range(2):
+        wh.publish_hours(lines.where(own), f"{root}/events", f"{root}/rejects")
+    return wh.read_published(spark, f"{root}/events").select("day", "hour", "line")
+
+
 def daily_click_job(spark: SparkSession, data_dir: str, day: str = CLICK_DAY) -> DataFrame:
     """Publish, then count one day's tab clicks from the published hours and
     export them as a \\x01-separated file for that day (read back here)."""

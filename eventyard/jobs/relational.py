@@ -115,7 +115,8 @@ def right_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anti_join(spark: SparkSession, data_dir: str) -> DataFrame:
     customer = _t(spark, data_dir, "customer").select("c_custkey")
-    orders = _t(spark, data_dir, "orders").select("o_custkey")
+    # Each key once, so a customer with a large share of the orders is one row.
+    orders = _t(spark, data_dir, "orders").select("o_custkey").distinct()
     return customer.join(orders, customer.c_custkey == orders.o_custkey, "left_anti")
 
 
@@ -231,8 +232,8 @@ def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def intersect_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _device_ids(spark, data_dir, "address_lines").intersect(
-        _device_ids(spark, data_dir, "activity_lines"))
+    return _device_ids(spark, data_dir, "address_lines").distinct().intersect(
+        _device_ids(spark, data_dir, "activity_lines").distinct())
 
 
 def subtract_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -175,6 +175,15 @@ def ingest_app_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/events").select(*INGEST_COLUMNS)
 
 
+def envelope_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the same ingestion quarantines: rejected records, their reason and raw text."""
+    prepare(spark)
+    root = fresh_dir(spark, "ingest")
+    records = core.table_stream(spark, data_dir, "app_messages")
+    ingest.ingest_events(records, f"{root}/events", f"{root}/rejects", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/rejects").select("kafka_partition", "msg_offset", "reject_reason", "value")
+
+
 INGEST_COLUMNS = [
     "kafka_partition", "msg_offset", "pos", "create_date", "level", "type", "lau", "av", "srh", "nt",
     "dvid", "yna", "osv", "imei", "srw", "os", "cha", "idfa", "uid", "mdl", "no", "fac", "lou", "sc",

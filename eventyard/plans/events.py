@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventyard.functions.dates import ISO_MILLIS_UTC, LOCAL_TEXT
-from eventyard.functions.json import json_object_from_text
+from eventyard.functions.json import enclosed, enclosed_object, sole_value
 from eventyard.functions.strings import join_fields, split_fields, strip_whitespace
 from eventyard.operators.relational import keep_where
 
@@ -61,13 +61,16 @@ def _staged_envelopes(raw: DataFrame, value: str, strip: bool) -> DataFrame:
     """
     text = strip_whitespace(value) if strip else F.coalesce(F.col(value), F.lit(""))
     df = raw.withColumn("_text", text)
-    df = df.withColumn("_doc", F.try_parse_json("_text"))
+    df = df.withColumn("_doc_in", enclosed("_text"))
+    df = df.withColumn("_doc", sole_value("_doc_in"))
     df = df.withColumn("_msg_text", F.try_variant_get("_doc", "$.Message", "string")).withColumn(
         "_create_date", F.try_variant_get("_doc", "$.CreateDate", "string")
     )
-    df = df.withColumn("_msg", json_object_from_text(F.col("_msg_text")))
+    df = df.withColumn("_msg_in", enclosed_object(F.col("_msg_text")))
+    df = df.withColumn("_msg", sole_value("_msg_in"))
     df = df.withColumn("_data_text", F.try_variant_get("_msg", "$.data", "string"))
-    df = df.withColumn("_data", json_object_from_text(F.col("_data_text")))
+    df = df.withColumn("_data_in", enclosed_object(F.col("_data_text")))
+    df = df.withColumn("_data", sole_value("_data_in"))
     df = df.withColumn("_items", F.try_variant_get("_data", "$.list", "array<variant>"))
     df = df.withColumn("_created", F.try_to_timestamp("_create_date", F.lit(ISO_MILLIS_UTC)))
     date_ok = F.col("_create_date").rlike(CREATE_DATE_SHAPE) & F.col("_created").isNotNull()
@@ -82,7 +85,7 @@ def _staged_envelopes(raw: DataFrame, value: str, strip: bool) -> DataFrame:
     return df.withColumn("reject_reason", reason)
 
 
-_STAGE_COLUMNS = ["_text", "_doc", "_msg_text", "_create_date", "_msg", "_data_text",
+_STAGE_COLUMNS = ["_text", "_doc_in", "_msg_in", "_data_in", "_doc", "_msg_text", "_create_date", "_msg", "_data_text",
                   "_data", "_items", "_created"]
 
 

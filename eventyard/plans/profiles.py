@@ -214,8 +214,10 @@ def upsert_cells(cells: DataFrame, updates: DataFrame) -> DataFrame:
 def survey_answers(value: Column) -> dict[str, Column]:
     """Route survey items ``[{title, content}]`` to the answer columns; the last
     matching item wins and items lacking a title or content are skipped."""
+    # The end mark is lost if anything but one JSON array stands before it.
+    parsed = F.from_json(F.concat(F.lit('{"items":'), value, F.lit(',"end":1}')), f"items {SURVEY_SCHEMA}, end int")
     items = F.filter(
-        F.from_json(value, SURVEY_SCHEMA),
+        F.when(parsed["end"] == 1, parsed["items"]),
         lambda x: x["title"].isNotNull() & x["content"].isNotNull(),
     )
     out = {}

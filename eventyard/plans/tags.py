@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventyard.functions.json import enclosed, sole_value
 from eventyard.operators.relational import keep_where
 
 # Demographic tag codes of each profile category, in category order.
@@ -31,7 +32,7 @@ def parse_answers(raw: DataFrame, body: str = "body") -> tuple[DataFrame, DataFr
     and ``tags`` (array of variants). Bodies that do not parse, lack
     ``error_code`` or ``tags``, or whose code is not an integer are rejected.
     """
-    doc = raw.withColumn("_doc", F.try_parse_json(F.col(body)))
+    doc = raw.withColumn("_doc_in", enclosed(body)).withColumn("_doc", sole_value("_doc_in"))
     code_text = F.try_variant_get("_doc", "$.error_code", "string")
     staged = doc.select(
         *raw.columns,
@@ -44,7 +45,7 @@ def parse_answers(raw: DataFrame, body: str = "body") -> tuple[DataFrame, DataFr
 
 
 def _number_text(text: Column) -> Column:
-    # Shortest decimal text of an exact number: 0.50 -> 0.5, 2.00 -> 2.
+    # Shortest decimal text of a number: 0.50 -> 0.5, 2.00 -> 2.
     no_zeros = F.regexp_replace(text, r"(\.\d*?)0+$", "$1")
     return F.regexp_replace(no_zeros, r"\.$", "")
 
@@ -60,6 +61,7 @@ def weight_text(tag: Column) -> Column:
         .when(F.is_variant_null(w), F.lit(None))
         .when(kind.startswith("DECIMAL") | (kind == "BIGINT") | (kind == "INT")
               | (kind == "SMALLINT") | (kind == "TINYINT"), _number_text(text))
+        .when(kind.isin("DOUBLE", "FLOAT"), F.coalesce(_number_text(text.try_cast("decimal(38,18)").cast("string")), text))
         .otherwise(text)
     )
 

@@ -65,7 +65,7 @@ def write_raw_lines(df: DataFrame, path: str, line: str = "line", partition_by:
                     codec: str | None = "lzop", mode: str = "overwrite") -> None:
     """Write binary lines as text, byte for byte, optionally compressed."""
     out = df.select(F.col(line).cast("string").alias("value"), *partition_by)
-    writer = out.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    writer = out.write.mode(mode).option("partitionOverwriteMode", "dynamic").option("lineSep", "\n")
     if codec:
         writer = writer.option("compression", codec_class(codec))
     if partition_by:
@@ -75,7 +75,7 @@ def write_raw_lines(df: DataFrame, path: str, line: str = "line", partition_by:
 
 def read_raw_lines(spark: SparkSession, path: str, codecs: Sequence[str] = (LZOP_CODEC,)) -> DataFrame:
     """Read text files back as binary lines (``line``) plus partition columns."""
-    df = spark.read.option("io.compression.codecs", ",".join(codecs)).text(path)
+    df = spark.read.option("io.compression.codecs", ",".join(codecs)).option("lineSep", "\n").text(path)
     return df.select(F.col("value").cast("binary").alias("line"),
                      *[c for c in df.columns if c != "value"])
 
@@ -107,27 +107,46 @@ def event_hour(line: Column) -> dict[str, Column]:
             "hour": F.when(ok, F.date_format(ts, "HH"))}
 
 
+PUBLISHED_SCHEMA = "batch_ms bigint, line binary, day string, hour string"
+
+
 def publish_hours(lines: DataFrame, table_path: str, rejects_path: str | None = None,
                   files: int | None = None) -> None:
-    """Publish landed lines into ``table_path/day=.../hour=...`` by local event
-    hour, at most ``files`` Parquet files per hour.
-
-    Lines that landed in a later batch still reach their event hour. Lines
-    without a readable time go to ``rejects_path``. Only the hours present in
-    ``lines`` are replaced (dynamic partition overwrite), so rerunning an hour
-    leaves every other hour untouched.
+    """Publish landed lines (``batch_ms``, ``line``) into ``table_path/day=.../hour=...``
+    by local event hour, at most ``files`` Parquet files per hour.
+
+    ``lines`` holds whole landing hours. Lines that landed in other hours stay: every
+    event hour that the new lines touch is rewritten from what it held before, without
+    the lines of the landing hours published now, and the new lines. So a rerun
+    replaces its own lines only, and publishing hour by hour, in any order, equals
+    publishing all at once. Lines without a readable time go to ``rejects_path``, kept
+    by landing hour.
     """
-    files = files or (files_per_hour(lines) if "batch_ms" in lines.columns else MAX_FILES_PER_HOUR)
+    files = files or files_per_hour(lines)
     keys = event_hour(F.col("line"))
-    staged = lines.select("line", keys["day"].alias("day"), keys["hour"].alias("hour"))
+    landed = hour_start("batch_ms").alias("landed")
+    staged = lines.select("batch_ms", "line", keys["day"].alias("day"), keys["hour"].alias("hour"))
     good = staged.where(F.col("day").isNotNull())
+    spark = lines.sparkSession
+    if _exists(spark, table_path):
+        before = spark.read.schema(PUBLISHED_SCHEMA).parquet(table_path)
+        kept = (before.join(good.select("day", "hour").distinct(), ["day", "hour"], "left_semi")
+                .withColumn("landed", landed).join(lines.select(landed).distinct(), "landed", "left_anti"))
+        good = good.unionByName(kept.select(good.columns))
+    # Dynamic overwrite writes aside and swaps folders at the end, so the hours can be read meanwhile.
     (_spread_per_partition(good, ["day", "hour"], files, "line").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("day", "hour").parquet(table_path))
     if rejects_path:
-        staged.where(F.col("day").isNull()).select("line").write.mode("append").parquet(rejects_path)
+        (staged.where(F.col("day").isNull()).select("line", landed).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("landed").parquet(rejects_path))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def read_published(spark: SparkSession, table_path: str, day: str | None = None) -> DataFrame:
     """The published table; a ``day`` filter prunes to that day's folders."""
-    df = spark.read.schema("line binary, day string, hour string").parquet(table_path)
+    df = spark.read.schema(PUBLISHED_SCHEMA).parquet(table_path)
     return df if day is None else df.where(F.col("day") == day)

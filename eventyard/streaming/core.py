@@ -8,7 +8,6 @@ log: the final state is the newest row of every key across the folders.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from eventyard.session import table_path
+
 STOP_POLL_SECONDS = 10
 
 
@@ -32,12 +33,30 @@ def file_stream(spark: SparkSession, path: str, schema: StructType | str, fmt: s
 
 def table_stream(spark: SparkSession, data_dir: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A raw ``<table>.parquet`` of a folder, read as a file stream."""
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet").schema
+    """A raw ``<table>.parquet``, a folder of part files or a single file, as a
+    file stream."""
+    path = table_path(data_dir, table)
+    schema = spark.read.parquet(path).schema
+    if _file_system(spark, path).getFileStatus(_hadoop_path(spark, path)).isDirectory():
+        return file_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
     return file_stream(spark, data_dir, schema, glob=f"{table}.parquet",
                        max_files_per_trigger=max_files_per_trigger)
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The file system a path belongs to, local or shared."""
+    return _hadoop_path(spark, path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def stop_requested(spark: SparkSession, stop_marker: str | None) -> bool:
+    """True once the marker file exists, in whichever file system its URL names."""
+    return bool(stop_marker) and _file_system(spark, stop_marker).exists(_hadoop_path(spark, stop_marker))
+
+
 def kafka_stream(spark: SparkSession, servers: str, topics: str,
                  starting_offsets: str = "earliest") -> DataFrame:
     """Queue records as (kafka_partition, msg_offset, msg_key, arrived_at,
@@ -82,8 +101,8 @@ def run(writer, checkpoint: str, stop_marker: str | None = None,
     """Start a configured ``DataStreamWriter`` with a checkpoint and wait.
 
     With ``available_now`` it drains what is there and stops. Otherwise it runs
-    until ``stop_marker`` (a local file) appears, polled every ``poll_seconds``,
-    then stops cleanly; a restart resumes from the checkpoint.
+    until ``stop_marker`` (a file in any file system Spark reaches) appears, polled
+    every ``poll_seconds``, then stops cleanly; a restart resumes from the checkpoint.
 
     ``skip_idle_batch`` drops the extra batch that only advances the watermark
     after a drain. Use it for update and complete output, where that batch only
@@ -105,7 +124,7 @@ def run(writer, checkpoint: str, stop_marker: str | None = None,
             else:
                 spark.conf.set(NO_DATA_BATCHES, previous)
     while not query.awaitTermination(poll_seconds):
-        if stop_marker and os.path.exists(stop_marker):
+        if spark and stop_requested(spark, stop_marker):
             query.stop()
             break
     if query.exception() is not None:
@@ -113,31 +132,6 @@ def run(writer, checkpoint: str, stop_marker: str | None = None,
     return query
 
 
-def run_together(writers: Sequence[tuple[object, str]], stop_marker: str | None = None,
-                 available_now: bool = True, poll_seconds: int = STOP_POLL_SECONDS) -> list[StreamingQuery]:
-    """Start several (writer, checkpoint) queries and wait for all of them;
-    the stop marker stops every one."""
-    queries = []
-    for writer, checkpoint in writers:
-        w = writer.option("checkpointLocation", checkpoint)
-        if available_now:
-            w = w.trigger(availableNow=True)
-        queries.append(w.start())
-    while any(q.isActive for q in queries):
-        if stop_marker and os.path.exists(stop_marker):
-            for q in queries:
-                q.stop()
-            break
-        for q in queries:
-            if q.isActive:
-                q.awaitTermination(poll_seconds)
-                break
-    for q in queries:
-        if q.exception() is not None:
-            raise q.exception()
-    return queries
-
-
 def read_batches(spark: SparkSession, root: str, schema: StructType | str | None = None) -> DataFrame:
     """All batch folders of a sink, with ``batch`` as a column."""
     reader = spark.read

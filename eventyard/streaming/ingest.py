@@ -1,42 +1,50 @@
 """Continuous ingest of queued client envelopes into the flat event table.
 
-Records are deduplicated on ``(kafka_partition, msg_offset)``; a redelivered
-record repeats the whole row, arrival time included, so the arrival time joins
-the key and the watermark on it bounds the deduplication state. Valid records
-are flattened into a Parquet table partitioned by local day and hour; rejected
-ones are quarantined with their reason and raw text. Both sinks are Spark's
-exactly-once file sinks, so a restart from the checkpoints neither loses nor
-repeats rows.
+The queue may deliver a record again, also days later, and a partition may lag far
+behind the others. So no record is ever too late: each micro-batch drops the records
+whose ``(kafka_partition, msg_offset)`` an earlier batch has kept. Kept offsets are a
+narrow table of their own beside the checkpoint.
+
+Valid records are flattened into a Parquet table partitioned by local day and hour;
+rejected ones are quarantined with their reason and raw text. Both outputs name the
+micro-batch in their path, so a batch replayed after a failure rewrites its own files
+only, and a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eventyard.plans import events as ev
-from eventyard.streaming.core import run_together
+from eventyard.streaming.core import run
 
 RECORD_KEY = ["kafka_partition", "msg_offset"]
-DEDUP_DELAY = "3 days"
-
-
-def deduplicated(records: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    return records.withWatermark("arrived_at", delay).dropDuplicates(RECORD_KEY + ["arrived_at"])
+OFFSETS_SCHEMA = "kafka_partition int, msg_offset bigint, batch bigint"
 
 
 def ingest_events(records: DataFrame, events_path: str, rejects_path: str, checkpoint_root: str,
-                  stop_marker: str | None = None, available_now: bool = True,
-                  delay: str = DEDUP_DELAY):
+                  stop_marker: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Run the ingest until the input is drained (``available_now``) or the
-    stop marker appears. Returns the two finished queries."""
-    once = deduplicated(records, delay)
-    # One writer task per local hour in each micro-batch: one file per hour.
-    events = ev.flatten_events(once, keep=RECORD_KEY).repartition("day", "hour")
-    rejects = ev.rejected_envelopes(once).select(*RECORD_KEY, "arrived_at", "reject_reason", "value")
-    writers = [
-        (events.writeStream.format("parquet").partitionBy("day", "hour").option("path", events_path),
-         f"{checkpoint_root}/events"),
-        (rejects.writeStream.format("parquet").option("path", rejects_path),
-         f"{checkpoint_root}/rejects"),
-    ]
-    return run_together(writers, stop_marker, available_now)
+    stop marker appears. Returns the finished query."""
+    offsets_path = f"{checkpoint_root}/offsets-kept"
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # The folder exists before it is read; the first batch leaves it empty.
+        spark.createDataFrame([], "kafka_partition int, msg_offset bigint").write.mode("overwrite").parquet(f"{offsets_path}/batch=-1")
+        earlier = spark.read.schema(OFFSETS_SCHEMA).parquet(offsets_path).where(F.col("batch") != batch_id)
+        new = batch.dropDuplicates(RECORD_KEY).join(earlier, RECORD_KEY, "left_anti").persist()
+        try:
+            # Rebalancing keeps one hour's rows together but splits a large hour over tasks.
+            events = ev.flatten_events(new, keep=RECORD_KEY).withColumn("batch", F.lit(batch_id)).hint("rebalance", "day", "hour")
+            (events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("day", "hour", "batch").parquet(events_path))
+            rejects = ev.rejected_envelopes(new).select(*RECORD_KEY, "arrived_at", "reject_reason", "value")
+            rejects.write.mode("overwrite").parquet(f"{rejects_path}/batch={batch_id}")
+            new.select(*RECORD_KEY).write.mode("overwrite").parquet(f"{offsets_path}/batch={batch_id}")
+        finally:
+            new.unpersist()
+
+    return run(records.writeStream.foreachBatch(keep), f"{checkpoint_root}/stream", stop_marker, available_now)

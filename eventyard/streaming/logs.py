@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from eventyard.plans import weblogs as wl
 
-WATERMARK_DELAY = "10 minutes"
-
 
 def parsed_stream(lines: DataFrame) -> DataFrame:
     """Parse a stream of raw log lines (rejected lines dropped)."""
@@ -47,10 +45,15 @@ def running_top_endpoints(logs: DataFrame, k: int = wl.TOP_ENDPOINTS) -> DataFra
     return wl.endpoint_counts(logs).orderBy(F.desc("cnt"), F.asc("endpoint")).limit(k)
 
 
-def windowed(logs: DataFrame, ts: str = "arrived_at", delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Rows tagged with their sliding 30 s / 5 s windows; the watermark on
-    ``ts`` lets Spark drop the state of windows that can no longer change."""
-    return logs.withWatermark(ts, delay).withColumn("window", wl.sliding_window(ts))
+def windowed(logs: DataFrame, ts: str = "arrived_at", delay: str | None = None) -> DataFrame:
+    """Rows tagged with their sliding 30 s / 5 s windows.
+
+    Files can come in any order, so by default no row is too late and the state of
+    every window stays. With ``delay`` a watermark on ``ts`` lets Spark drop the state
+    of old windows, and with it rows that come later than that."""
+    if delay:
+        logs = logs.withWatermark(ts, delay)
+    return logs.withColumn("window", wl.sliding_window(ts))
 
 
 def windowed_request_count(logs: DataFrame) -> DataFrame:
@@ -69,10 +72,9 @@ def windowed_size_stats(logs: DataFrame) -> DataFrame:
     return windowed(logs).groupBy("window").agg(*wl.size_aggregates())
 
 
-def batch_ip_traffic(logs: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
+def batch_ip_traffic(logs: DataFrame) -> DataFrame:
     """Bytes and requests per client within each arrival batch."""
-    return wl.ip_traffic(logs.withWatermark("arrived_at", delay),
-                         by=[F.col("arrived_at").alias("batch_time")])
+    return wl.ip_traffic(logs, by=[F.col("arrived_at").alias("batch_time")])
 
 
 def event_time_request_counts(logs: DataFrame, delay: str = "1 minute") -> DataFrame:

@@ -18,6 +18,7 @@ CASES = [
     (ev.validate_envelopes, ev.VALIDATE_ENVELOPES_SQL),
     (ev.flatten_events, ev.FLATTEN_EVENTS_SQL),
     (st.ingest_app_messages, ev.INGEST_APP_MESSAGES_SQL),
+    (io.publish_named_hour, io.PUBLISH_EVENT_HOUR_SQL),
     (ev.envelope_reject_counts, ev.ENVELOPE_REJECT_COUNTS_SQL),
     (ev.daily_tab_clicks_from_messages, ev.DAILY_TAB_CLICKS_FROM_MESSAGES_SQL),
     (ev.hourly_event_counts, ev.HOURLY_EVENT_COUNTS_SQL),

@@ -73,10 +73,14 @@ def test_publish_rerun_replaces_only_its_hour(spark, tmp_path):
     df = spark.createDataFrame(rows, "batch_ms bigint, line binary")
     table = str(tmp_path / "events")
     wh.publish_hours(df, table, str(tmp_path / "rejects"))
-    again = spark.createDataFrame([(3, b"2026-03-05 08:00:00\tc")], "batch_ms bigint, line binary")
+    again = spark.createDataFrame([(3_600_003, b"2026-03-05 08:00:00\tc")], "batch_ms bigint, line binary")
     wh.publish_hours(again, table)
     got = sorted((r["day"], r["hour"], bytes(r["line"])) for r in wh.read_published(spark, table).collect())
-    assert got == [("20260305", "08", b"2026-03-05 08:00:00\tc"), ("20260305", "09", b"2026-03-05 09:00:00\tb")]
+    # A late line joins its event hour; a rerun of its landing hour replaces that line only.
+    assert got == [("20260305", "08", b"2026-03-05 08:00:00\ta"), ("20260305", "08", b"2026-03-05 08:00:00\tc"),
+                   ("20260305", "09", b"2026-03-05 09:00:00\tb")]
+    wh.publish_hours(again, table)
+    assert sorted(bytes(r["line"])[-1:] for r in wh.read_published(spark, table).collect()) == [b"a", b"b", b"c"]
     assert spark.read.parquet(str(tmp_path / "rejects")).count() == 1
 
 

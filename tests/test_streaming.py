@@ -97,24 +97,26 @@ def test_ingest_resumes_without_loss_or_duplicates(spark, tmp_path):
     rec = lambda: core.file_stream(spark, src, schema, max_files_per_trigger=1)
     ingest.ingest_events(rec(), f"{out}/events", f"{out}/rejects", f"{out}/ck")
     # A redelivery of record 5 and new records arrive; the job restarts from its checkpoint.
-    second = [first[5]] + [(i, 0, None, base + timedelta(seconds=i), env(i)) for i in range(6, 9)]
+    # One partition lags a week behind; nothing of it is lost.
+    lagging = [(i, 7, None, base - timedelta(days=7, seconds=i), env(i)) for i in range(3)]
+    second = lagging + [first[5]] + [(i, 0, None, base + timedelta(seconds=i), env(i)) for i in range(6, 9)]
     land(second)
     ingest.ingest_events(rec(), f"{out}/events", f"{out}/rejects", f"{out}/ck")
     events = spark.read.parquet(f"{out}/events")
     keys = [(r["kafka_partition"], r["msg_offset"], r["pos"]) for r in events.collect()]
-    assert len(keys) == len(set(keys)) == 9 * 2
+    assert len(keys) == len(set(keys)) == 12 * 2
     assert spark.read.parquet(f"{out}/rejects").count() == 1
     # The stop marker ends a continuously running ingest cleanly.
     marker = str(tmp_path / "stop")
     timer = threading.Timer(3.0, lambda: open(marker, "w").close())
     timer.start()
-    queries = ingest.ingest_events(rec(), f"{out}/events", f"{out}/rejects", f"{out}/ck",
-                                   stop_marker=marker, available_now=False)
+    query = ingest.ingest_events(rec(), f"{out}/events", f"{out}/rejects", f"{out}/ck",
+                                 stop_marker=marker, available_now=False)
     timer.cancel()
-    assert os.path.exists(marker) and not any(q.isActive for q in queries)
-    assert spark.read.parquet(f"{out}/events").count() == 18
+    assert os.path.exists(marker) and not query.isActive
+    assert spark.read.parquet(f"{out}/events").count() == 24
     batch = ev.flatten_events(spark.read.schema(schema).parquet(src), keep=["kafka_partition", "msg_offset"])
-    assert batch.select("kafka_partition", "msg_offset", "pos").distinct().count() == 18
+    assert batch.select("kafka_partition", "msg_offset", "pos").distinct().count() == 24
 
 
 def test_report_totals_accumulate_across_batches(spark, tmp_path):
@@ -136,3 +138,14 @@ def test_report_totals_accumulate_across_batches(spark, tmp_path):
     assert codes == expect
     totals = spark.read.parquet(str(tmp_path / "job" / "totals"))
     assert totals.select("batch").distinct().count() == 2
+
+
+def test_quarantine_agrees_with_validation(spark, sf01):
+    from eventyard.jobs import events, streams
+
+    rejects = streams.envelope_rejects(spark, sf01)
+    assert rejects.count() == rejects.select("kafka_partition", "msg_offset").distinct().count()
+    by_reason = {r["reject_reason"]: r["count"] for r in rejects.groupBy("reject_reason").count().collect()}
+    expect = {r[0]: r[1] for r in events.envelope_reject_counts(spark, sf01).collect()}
+    expect.pop("valid", None)
+    assert by_reason == expect
