@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from eventyard.llm.stages import stored
 
 DEGREE, BEAM, AT_ONCE, ALPHA = 28, 64, 256, 1.2
+QUERY_BEAM = 96  # queries look more widely than the building searches
 #: Vectors of a shard and queries searched in one task, at most (about, as hashes deal them).
 SHARD_ROWS, QUERY_ROWS, MIN_SHARDS = 20_000, 20_000, 8
 
@@ -91,22 +92,21 @@ def build_graph(points: np.ndarray, seed: int = 3) -> tuple[np.ndarray, int]:
     graph = np.full((n, DEGREE), -1)
     if n > 1:
         graph[:, :DEGREE // 2] = (np.arange(n)[:, None] + rng.integers(1, n, (n, DEGREE // 2))) % n
-    for alpha in (1.0, ALPHA):
-        order = rng.permutation(n)
-        for begin in range(0, n, AT_ONCE):
-            nodes = order[begin:begin + AT_ONCE]
-            found, _ = beam_search(points, graph, start, points[nodes])
-            graph[nodes] = robust_prune(points, nodes, np.concatenate([found, graph[nodes]], 1), alpha)
-            # Every new edge is also wanted the other way.
-            to, source = graph[nodes].ravel(), np.repeat(nodes, DEGREE)
-            order_to = np.argsort(to, kind="stable")
-            order_to = order_to[to[order_to] >= 0]
-            ends, first, times = np.unique(to[order_to], return_index=True, return_counts=True)
-            back = np.full((len(ends), int(times.max(initial=0))), -1)
-            back[np.repeat(np.arange(len(ends)), times), np.arange(len(order_to)) - np.repeat(first, times)] = source[order_to]
-            for part in range(0, len(ends), AT_ONCE):
-                cut = slice(part, part + AT_ONCE)
-                graph[ends[cut]] = robust_prune(points, ends[cut], np.concatenate([graph[ends[cut]], back[cut]], 1), alpha)
+    order = rng.permutation(n)
+    for begin in range(0, n, AT_ONCE):
+        nodes = order[begin:begin + AT_ONCE]
+        found, _ = beam_search(points, graph, start, points[nodes])
+        graph[nodes] = robust_prune(points, nodes, np.concatenate([found, graph[nodes]], 1), ALPHA)
+        # Every new edge is also wanted the other way.
+        to, source = graph[nodes].ravel(), np.repeat(nodes, DEGREE)
+        order_to = np.argsort(to, kind="stable")
+        order_to = order_to[to[order_to] >= 0]
+        ends, first, times = np.unique(to[order_to], return_index=True, return_counts=True)
+        back = np.full((len(ends), int(times.max(initial=0))), -1)
+        back[np.repeat(np.arange(len(ends)), times), np.arange(len(order_to)) - np.repeat(first, times)] = source[order_to]
+        for part in range(0, len(ends), AT_ONCE):
+            cut = slice(part, part + AT_ONCE)
+            graph[ends[cut]] = robust_prune(points, ends[cut], np.concatenate([graph[ends[cut]], back[cut]], 1), ALPHA)
     return graph, start
 
 
@@ -178,7 +178,7 @@ def search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         out = []
         for begin in range(0, len(own), AT_ONCE):
             ask = wanted[begin:begin + AT_ONCE]
-            found, _ = beam_search(points, graph, start, np.column_stack([ask, np.zeros(len(ask))]).astype(np.float32))
+            found, _ = beam_search(points, graph, start, np.column_stack([ask, np.zeros(len(ask))]).astype(np.float32), max(QUERY_BEAM, 2 * k))
             for row in range(len(ask)):
                 near = found[row][found[row] >= 0]
                 score = (exact[near] * ask[row]).sum(1)
