@@ -114,6 +114,11 @@ def tab_click_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_click_export(spark, export)
 
 
+def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of every device, with their length, events and tab clicks."""
+    return ev.device_sessions(_event_lines(spark, data_dir))
+
+
 def read_click_export(spark: SparkSession, path: str, day: str | None = None) -> DataFrame:
     """Click counts back from their ``\\x01``-separated day folders."""
     back = spark.read.schema("value string, day string").text(path)
@@ -150,6 +155,17 @@ WHERE len(f) >= 8 AND ends_with(f[3], 'tab_click')
 GROUP BY 1, 2, 4
 """
 
+DEVICE_SESSIONS_SQL = """
+WITH f AS (SELECT string_split(CAST(line AS VARCHAR), '\\x09') AS f FROM event_lines),
+e AS (SELECT f[8] AS dvid, f[3] AS type, try_strptime(f[1], '%Y-%m-%d %H:%M:%S') AS ts FROM f WHERE len(f) >= 8),
+g AS (SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY dvid ORDER BY ts) <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+      FROM e WHERE ts IS NOT NULL),
+s AS (SELECT *, sum(opens) OVER (PARTITION BY dvid ORDER BY ts) AS session FROM g)
+SELECT dvid, strftime(min(ts), '%Y-%m-%d %H:%M:%S') AS session_start, strftime(max(ts), '%Y-%m-%d %H:%M:%S') AS session_end,
+       count(*)::BIGINT AS events, count(*) FILTER (ends_with(type, 'tab_click'))::BIGINT AS tab_clicks
+FROM s GROUP BY dvid, session
+"""
+
 TAB_CLICK_COUNTS_LISTED_SQL = """
 WITH f AS (
   SELECT string_split(CAST(line AS VARCHAR), '\\x09') AS f FROM event_lines

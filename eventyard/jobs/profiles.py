@@ -9,7 +9,7 @@ from eventyard.jobs import events as event_jobs
 from eventyard.plans import profiles as pf
 from eventyard.plans import tags as tg
 from eventyard.session import fresh_dir, load_table, prepare, quarantine
-from eventyard.sources.store import BucketedStore, SnapshotStore
+from eventyard.sources.store import BucketedStore
 
 # The day before the data's last day stands for "yesterday" in the nightly job.
 NIGHTLY_DAY = 20260314
@@ -18,6 +18,8 @@ BACKFILL_END = 20260310
 # Survey cells from 2026-03-01 (inclusive) to 2026-03-08 (exclusive), UTC.
 SCAN_LO_MS = 1772323200000
 SCAN_HI_MS = 1772928000000
+# A new profile store gets one bucket per so many existing cells.
+CELLS_PER_BUCKET = 5_000_000
 HOT_DEVICE = "00000000-0000-0000-0000-000000000000"
 
 
@@ -190,7 +192,8 @@ def upsert_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().select(*pf.CELL_COLUMNS)
 
 
-def _puts(spark: SparkSession, data_dir: str, start: int | None, end: int | None) -> DataFrame:
+def _updates(spark: SparkSession, data_dir: str, start: int | None, end: int | None) -> DataFrame:
+    """Versioned address, activity and survey updates of days ``start..end``."""
     cells = _cells(spark, data_dir)
     addresses = _addresses(spark, data_dir)
     activity = _activity(spark, data_dir)
@@ -199,40 +202,69 @@ def _puts(spark: SparkSession, data_dir: str, start: int | None, end: int | None
         addresses = addresses.where(F.col("day").between(lo, hi))
         activity = activity.where(F.col("day").between(lo, hi))
         cells = cells.where(pf.survey_day(F.col("version")).between(lo, hi))
-    return pf.profile_puts(addresses, activity, pf.pivot_survey(cells, per_day=True))
+    return pf.versioned_updates(addresses, activity, pf.pivot_survey(cells, per_day=True))
 
 
-def profile_updates(spark: SparkSession, data_dir: str, start: int | None = None,
-                    end: int | None = None) -> DataFrame:
-    """The wide profile from the existing cells merged, in the cell store,
-    with the address, activity and survey puts of days ``start..end`` (all
-    days when None). The merge rewrites only the touched buckets."""
-    store = _cell_store(spark, data_dir)
-    pf.merge_into_store(store, _puts(spark, data_dir, start, end))
-    return pf.wide_profile(store.read()).select("dvid", *pf.PROFILE_COLUMNS)
+def _profile_store(spark: SparkSession, data_dir: str, root: str | None, until: int | None = None) -> BucketedStore:
+    """The standing profile store at ``root``. A new one starts from the existing user
+    cells and, with ``until``, the updates of all days up to that one."""
+    cells = _cells(spark, data_dir)
+    store = BucketedStore(spark, root or fresh_dir(spark, "profiles"), key="dvid")
+    if not store.manifest():
+        store.buckets = max(store.buckets, cells.count() // CELLS_PER_BUCKET)
+        parts = [pf.versioned_cells(cells.where(F.col("family") == pf.USER_FAMILY))]
+        if until is not None:
+            parts.append(_updates(spark, data_dir, None, until))
+        store.commit(pf.newest_values(*parts))
+    return store
 
 
-def _committed(spark: SparkSession, profile: DataFrame) -> DataFrame:
-    store = SnapshotStore(spark, fresh_dir(spark, "profiles"), key="dvid")
-    store.commit(profile)
-    return store.read().select("dvid", *pf.PROFILE_COLUMNS)
+def _merged(store: BucketedStore, updates: DataFrame) -> DataFrame:
+    """The store's profiles after ``updates``; only the buckets of updated devices are rewritten."""
+    pf.merge_into_store(store, pf.newest_values(updates), pf.newest_values, pf.PROFILE_SCHEMA)
+    return pf.plain_profile(store.read(schema=pf.PROFILE_SCHEMA))
 
 
-def merge_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All days of updates merged into one profile per device, committed as a
-    new snapshot."""
-    return _committed(spark, profile_updates(spark, data_dir))
+def merge_profiles(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """All days of updates merged into one profile per device. ``root`` names a standing
+    store that is kept between runs; without it a new one is made."""
+    return backfill_profiles(spark, data_dir, None, None, root)
 
 
-def backfill_profiles(spark: SparkSession, data_dir: str, start: int = BACKFILL_START,
-                      end: int = BACKFILL_END) -> DataFrame:
+def backfill_profiles(spark: SparkSession, data_dir: str, start: int | None = BACKFILL_START,
+                      end: int | None = BACKFILL_END, root: str | None = None) -> DataFrame:
     """Updates of an inclusive day range applied in one run."""
-    return _committed(spark, profile_updates(spark, data_dir, start, end))
+    return _merged(_profile_store(spark, data_dir, root), _updates(spark, data_dir, start, end))
 
 
-def daily_profile_refresh(spark: SparkSession, data_dir: str, day: int = NIGHTLY_DAY) -> DataFrame:
+def daily_profile_refresh(spark: SparkSession, data_dir: str, day: int = NIGHTLY_DAY,
+                          root: str | None = None) -> DataFrame:
     """The nightly refresh: one day's updates merged into the store."""
-    return _committed(spark, profile_updates(spark, data_dir, day, day))
+    return backfill_profiles(spark, data_dir, day, day, root)
+
+
+def profile_snapshot_increment(spark: SparkSession, data_dir: str, day: int = NIGHTLY_DAY,
+                               root: str | None = None) -> DataFrame:
+    """One day's updates merged into the snapshot of all days before it.
+
+    The first run at ``root`` makes that snapshot; later runs find it there, read only the
+    lines and cells of their own day, and a repeated run changes nothing."""
+    store = _profile_store(spark, data_dir, root, until=day - 1)
+    return _merged(store, _updates(spark, data_dir, day, day))
+
+
+def device_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per first-active day, how many of its new devices were active so many days later."""
+    return pf.device_retention(_activity(spark, data_dir))
+
+
+def device_portraits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per device for targeting: its merged profile, demographic labels and tab clicks."""
+    profile = merge_profiles(spark, data_dir)
+    tags = tg.explode_tags(_answers(spark, data_dir))
+    clicks = event_jobs.click_counts(spark, data_dir).groupBy("dvid").agg(F.sum("cnt").alias("tab_clicks"))
+    labelled = tg.user_labels(tags, load_table(spark, data_dir, "tag_labels"), profile)
+    return labelled.join(clicks, "dvid", "left").fillna(0, ["tab_clicks"])
 
 
 # DuckDB check SQL.
@@ -443,6 +475,34 @@ MERGE_PROFILES_SQL = _profile_sql()
 BACKFILL_PROFILES_SQL = _profile_sql(BACKFILL_START, BACKFILL_END)
 DAILY_PROFILE_REFRESH_SQL = _profile_sql(NIGHTLY_DAY, NIGHTLY_DAY)
 
+PROFILE_SNAPSHOT_INCREMENT_SQL = _profile_sql(0, NIGHTLY_DAY)
+
+DEVICE_RETENTION_SQL = """
+WITH f AS (SELECT strptime(day::VARCHAR, '%Y%m%d')::DATE AS day, string_split(line, chr(1)) AS f FROM activity_lines),
+a AS (SELECT DISTINCT f[1] AS dvid, day FROM f WHERE len(f) >= 6),
+c AS (SELECT dvid, min(day) AS first FROM a GROUP BY dvid),
+n AS (SELECT first, count(*)::BIGINT AS cohort_size FROM c GROUP BY first)
+SELECT strftime(first, '%Y-%m-%d') AS add_dt, (a.day - first)::INTEGER AS days_after, count(*)::BIGINT AS devices,
+       any_value(cohort_size) AS cohort_size, count(*) / any_value(cohort_size) AS rate
+FROM a JOIN c USING (dvid) JOIN n USING (first) GROUP BY 1, 2
+"""
+
+DEVICE_PORTRAITS_SQL = _ANSWERS + f""",
+p AS ({MERGE_PROFILES_SQL}),
+k AS (SELECT DISTINCT user_id, {_CATEGORY} AS cat, coalesce(l.label, 'null') AS label
+      FROM t LEFT JOIN tag_labels l ON t.code = l.code WHERE error_code = 0 AND user_id NOT IN ('', 'null')),
+m AS (SELECT DISTINCT dvid, cat, label FROM (
+        SELECT p.dvid, cat, label FROM p JOIN k ON p.dvid = k.user_id
+        UNION ALL SELECT p.dvid, cat, label FROM p JOIN k ON p.uid = k.user_id) WHERE cat IS NOT NULL),
+j AS (SELECT dvid, cat, string_agg(label, ',' ORDER BY label) AS joined FROM m GROUP BY dvid, cat),
+c AS (SELECT dvid, sum(cnt)::BIGINT AS cnt FROM ({event_jobs.TAB_CLICK_COUNTS_SQL}) GROUP BY dvid)
+SELECT p.*, """ + ", ".join(
+    f"coalesce((SELECT joined FROM j WHERE j.dvid = p.dvid AND cat = '{name}'), '-') AS {name}"
+    for name in ["age", "sex", "parent", "marriage", "emotion"]) + """,
+  coalesce(c.cnt, 0) AS tab_clicks
+FROM p LEFT JOIN c ON p.dvid = c.dvid
+"""
+
 UPSERT_CELLS_SQL = """
 WITH act AS (
   SELECT line_no, f[1] AS dvid, f[2] AS uid, f[3] AS cha, f[5] AS os, f[6] AS av,

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventyard.functions.dates import ISO_MILLIS_UTC, LOCAL_TEXT
@@ -186,6 +186,35 @@ def tab_click_counts(lines: DataFrame, types: Sequence[str] | None = None,
     )
 
 
+def device_sessions(lines: DataFrame, gap_seconds: int = 1800, suffix: str = "tab_click",
+                    min_fields: int = 8) -> DataFrame:
+    """Visits per device from decoded landed event lines: a session goes on until the
+    next line comes more than ``gap_seconds`` later.
+
+    Lines with fewer than ``min_fields`` fields or without a readable time are skipped.
+    All lines of a device within one slot as long as the gap belong together, so they
+    are first counted per slot. Only slots are then put in order, and a device has no
+    more of them than the calendar, however many lines it sends.
+    """
+    f = F.col("fields")
+    at = F.unix_timestamp(F.try_to_timestamp(F.get(f, 0), F.lit(LOCAL_TEXT)))
+    timed = keep_where(
+        lines.select(F.get(f, 7).alias("dvid"), F.when(F.size(f) >= min_fields, at).alias("at"),
+                     F.get(f, 2).endswith(suffix).alias("clicked")),
+        F.col("at").isNotNull())
+    slots = timed.groupBy("dvid", (F.col("at") - F.pmod("at", F.lit(gap_seconds))).alias("slot")).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"),
+        F.count(F.lit(1)).alias("events"), F.count_if("clicked").alias("tab_clicks"))
+    in_order = Window.partitionBy("dvid").orderBy("slot")
+    opens = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap_seconds, F.lit(True))
+    numbered = slots.withColumn("opens", opens.cast("int")).withColumn("session", F.sum("opens").over(in_order))
+    return numbered.groupBy("dvid", "session").agg(
+        F.date_format(F.timestamp_seconds(F.min("first")), LOCAL_TEXT).alias("session_start"),
+        F.date_format(F.timestamp_seconds(F.max("last")), LOCAL_TEXT).alias("session_end"),
+        F.sum("events").alias("events"), F.sum("tab_clicks").alias("tab_clicks"),
+    ).drop("session")
+
+
 def click_count_text(counts: DataFrame, sep: str = "\x01") -> DataFrame:
     """The export form of click counts: ``dvid, type, cnt, day`` joined by ``sep``."""
     return counts.select(

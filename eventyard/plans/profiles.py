@@ -264,20 +264,6 @@ def survey_day(version: Column) -> Column:
 
 # ---------------------------------------------------------------- profile merge
 
-def address_cells(addresses: DataFrame) -> DataFrame:
-    """province and cityname puts, versioned by the line's day and line_no."""
-    version = day_start_millis("day")
-    return addresses.select(
-        F.col("dvid").alias("row_key"), F.lit(USER_FAMILY).alias("family"),
-        F.explode(F.array(
-            F.struct(F.lit("province").alias("q"), F.col("province").alias("v")),
-            F.struct(F.lit("cityname").alias("q"), F.col("cityname").alias("v")),
-        )).alias("_kv"),
-        version.alias("version"), F.col("line_no").alias("seq"),
-    ).select("row_key", "family", F.col("_kv.q").alias("qualifier"), "version", "seq",
-             F.col("_kv.v").alias("value"))
-
-
 def activity_cells(activity: DataFrame, with_first_day: bool = True) -> DataFrame:
     """uid, cha, os, av and last_dt puts at the line's day; add_dt at the
     reversed day so that the earliest day wins."""
@@ -296,59 +282,103 @@ def activity_cells(activity: DataFrame, with_first_day: bool = True) -> DataFram
              F.col("_kv.ver").alias("version"), "seq", F.col("_kv.v").alias("value"))
 
 
-def survey_cells(surveys_per_day: DataFrame) -> DataFrame:
-    """dt and answer puts from per-day newest surveys, at the survey's version."""
-    cols = ["dt", *SURVEY_COLUMNS]
-    return surveys_per_day.select(
-        F.col("dvid").alias("row_key"), F.lit(CAR_FAMILY).alias("family"),
-        F.explode(F.array(*[F.struct(F.lit(c).alias("q"), F.col(c).alias("v")) for c in cols])).alias("_kv"),
-        "version", "seq",
-    ).select("row_key", "family", F.col("_kv.q").alias("qualifier"), "version", "seq",
-             F.col("_kv.v").alias("value"))
-
-
-def wide_profile(cells: DataFrame) -> DataFrame:
-    """One row per device: the newest non-null value of every profile column.
-
-    A single aggregate by device: per column, the greatest (version, seq,
-    value) among that column's cells. It combines map-side, so one shuffle
-    by device carries at most one partial row per device and task."""
-    wanted = cells.where(F.col("value").isNotNull() & F.col("qualifier").isin(PROFILE_COLUMNS))
-    newest = F.struct("version", "seq", "value")
-    return wanted.groupBy(F.col("row_key").alias("dvid")).agg(
-        *[F.max(F.when(F.col("qualifier") == q, newest))["value"].alias(q) for q in PROFILE_COLUMNS]
-    )
-
-
-def merge_into_store(store, updates: DataFrame) -> None:
-    """Upsert cell ``updates`` into a ``BucketedStore``, rewriting only the
-    buckets the updates touch."""
+def merge_into_store(store, updates: DataFrame, combine=upsert_cells, schema: str = CELL_SCHEMA) -> None:
+    """Merge ``updates`` into a ``BucketedStore``, rewriting only the buckets they
+    touch. ``combine(stored rows, updates)`` gives the new rows of those buckets."""
     updates = updates.persist()
     try:
         touched = store.touched_buckets(updates)
         if not touched:
             return
-        current = store.read(touched, schema=CELL_SCHEMA)
+        current = store.read(touched, schema=schema)
         base = current if current is not None else updates.limit(0)
-        store.commit(upsert_cells(base, updates), touched)
+        store.commit(combine(base, updates), touched)
     finally:
         updates.unpersist()
 
 
-def profile_puts(addresses: DataFrame, activity: DataFrame, surveys_per_day: DataFrame) -> DataFrame:
-    """All cell puts of one merge: addresses, activity and per-day surveys."""
-    return (address_cells(addresses).unionByName(activity_cells(activity))
-            .unionByName(survey_cells(surveys_per_day)))
+# A versioned profile has one row per device. Each column holds the version, sequence
+# and value of its newest value, so later updates merge without the inputs behind it.
+VERSIONED = "struct<version:bigint,seq:bigint,value:string>"
+PROFILE_SCHEMA = "dvid string, " + ", ".join(f"{c} {VERSIONED}" for c in PROFILE_COLUMNS)
+
+
+def _versioned(source: DataFrame, key: str, values: dict[str, tuple[Column, Column, Column]]) -> DataFrame:
+    """Rows of a source as partial versioned profiles; ``values`` gives the version,
+    sequence and value of each column that the source sets."""
+    out = []
+    for name in PROFILE_COLUMNS:
+        cell = F.lit(None)
+        if name in values:
+            version, seq, value = values[name]
+            cell = F.when(value.isNotNull(), F.struct(version.alias("version"), seq.alias("seq"), value.alias("value")))
+        out.append(cell.cast(VERSIONED).alias(name))
+    return source.select(F.col(key).alias("dvid"), *out)
+
+
+def versioned_cells(cells: DataFrame) -> DataFrame:
+    """Stored cells as partial versioned profiles."""
+    present = cells.where(F.col("value").isNotNull() & F.col("qualifier").isin(PROFILE_COLUMNS))
+    return _versioned(present, "row_key", {
+        name: (F.col("version"), F.col("seq"), F.when(F.col("qualifier") == name, F.col("value")))
+        for name in PROFILE_COLUMNS})
+
+
+def versioned_updates(addresses: DataFrame, activity: DataFrame, surveys_per_day: DataFrame) -> DataFrame:
+    """Address lines, activity lines and per-day surveys as partial versioned profiles.
+
+    Lines count from the start of their day; for ``add_dt`` the earliest day is the newest."""
+    day, line = day_start_millis("day"), F.col("line_no")
+    seen = {name: (day, line, F.col(name)) for name in ["uid", "cha", "os", "av"]}
+    seen |= {"last_dt": (day, line, format_day("day")), "add_dt": (reverse_version("day"), line, format_day("day"))}
+    return (
+        _versioned(addresses, "dvid", {name: (day, line, F.col(name)) for name in ["province", "cityname"]})
+        .unionByName(_versioned(activity, "dvid", seen))
+        .unionByName(_versioned(surveys_per_day, "dvid", {
+            name: (F.col("version"), F.col("seq"), F.col(name)) for name in ["dt", *SURVEY_COLUMNS]}))
+    )
+
+
+def newest_values(*partial: DataFrame) -> DataFrame:
+    """One versioned profile per device from any partial ones. Each task first reduces
+    its rows to one per device, so a busy device sends one row per task."""
+    rows = partial[0]
+    for more in partial[1:]:
+        rows = rows.unionByName(more)
+    return rows.groupBy("dvid").agg(*[F.max(name).alias(name) for name in PROFILE_COLUMNS])
+
+
+def plain_profile(versioned: DataFrame) -> DataFrame:
+    """A versioned profile's values alone."""
+    return versioned.select("dvid", *[F.col(name)["value"].alias(name) for name in PROFILE_COLUMNS])
+
+
+def wide_profile(cells: DataFrame) -> DataFrame:
+    """One row per device: the newest non-null value of every profile column."""
+    return plain_profile(newest_values(versioned_cells(cells)))
 
 
 def merge_profiles(existing_cells: DataFrame, addresses: DataFrame, activity: DataFrame,
                    surveys_per_day: DataFrame) -> DataFrame:
-    """Merge existing user cells with address, activity and survey puts into
+    """Merge existing user cells with address, activity and survey updates into
     one wide profile per device."""
-    existing = existing_cells.where(F.col("family") == USER_FAMILY).select(*CELL_COLUMNS)
-    puts = (
-        existing.unionByName(address_cells(addresses))
-        .unionByName(activity_cells(activity))
-        .unionByName(survey_cells(surveys_per_day))
-    )
-    return wide_profile(puts).select("dvid", *PROFILE_COLUMNS)
+    existing = existing_cells.where(F.col("family") == USER_FAMILY)
+    return plain_profile(newest_values(
+        versioned_cells(existing), versioned_updates(addresses, activity, surveys_per_day)))
+
+
+# ---------------------------------------------------------------- retention
+
+def device_retention(activity: DataFrame) -> DataFrame:
+    """How many devices first seen on a day were active again so many days later.
+
+    A device's active days are a set no longer than the calendar, gathered per task
+    before the shuffle. A day without returning devices gives no row."""
+    days = activity.groupBy("dvid").agg(F.min("day").alias("first"), F.collect_set("day").alias("days"))
+    active = days.select(format_day("first").alias("add_dt"), F.explode("days").alias("day"))
+    counts = active.groupBy(
+        "add_dt", F.date_diff(format_day("day").cast("date"), F.col("add_dt").cast("date")).alias("days_after"),
+    ).agg(F.count(F.lit(1)).alias("devices"))
+    on_first_day = F.when(F.col("days_after") == 0, F.col("devices"))
+    sized = counts.withColumn("cohort_size", F.max(on_first_day).over(Window.partitionBy("add_dt")))
+    return sized.withColumn("rate", F.col("devices") / F.col("cohort_size"))

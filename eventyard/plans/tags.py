@@ -135,3 +135,30 @@ def demographic_tags(answers: DataFrame, labels: DataFrame,
             col = F.when(F.size(names) > 0, F.array_join(names, ",")).otherwise(F.lit("-"))
         cols.append(col.alias(name))
     return answers.select("error_code", "user_id", *cols)
+
+
+def user_labels(tags: DataFrame, labels: DataFrame, accounts: DataFrame,
+                categories: dict[str, list[str]] | None = None) -> DataFrame:
+    """``accounts`` with one text of demographic labels per category.
+
+    A tag belongs to an account when its ``user_id`` is the account's ``dvid`` or ``uid``;
+    an empty or ``null`` text is no id. Labels are distinct, in code-point order and
+    joined by ','; '-' stands for none. A user holds at most the listed codes, so the
+    sets that are joined stay small.
+    """
+    categories = categories or DEMOGRAPHIC_CATEGORIES
+    label_of = category_label_map(labels, categories)
+    wanted = [code for members in categories.values() for code in members]
+    codes = tags.where(F.col("code").isin(wanted) & ~F.col("user_id").isin("", "null")).groupBy("user_id").agg(
+        F.collect_set("code").alias("codes"))
+    found = accounts
+    for key in ("dvid", "uid"):
+        found = found.join(codes.select(F.col("user_id").alias(key), F.col("codes").alias(f"_{key}_codes")), key, "left")
+    both = F.concat(*[F.coalesce(f"_{key}_codes", F.array().cast("array<string>")) for key in ("dvid", "uid")])
+    texts = []
+    for name, members in categories.items():
+        names = F.transform(F.filter("_codes", _member_of(members)),
+                            lambda c: F.coalesce(F.element_at(label_of, c), F.lit(MISSING_LABEL)))
+        texts.append(F.when(F.size(names) > 0, F.array_join(F.array_sort(F.array_distinct(names)), ","))
+                     .otherwise(F.lit("-")).alias(name))
+    return found.withColumn("_codes", both).select(*accounts.columns, *texts)

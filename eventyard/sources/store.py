@@ -116,27 +116,33 @@ class BucketedStore:
     rows: untouched buckets keep pointing at the folders of earlier snapshots.
     The pointer then switches to the new manifest. Nothing is rewritten in
     place, a failed merge leaves the previous manifest live, and a day's merge
-    costs the buckets it touches rather than the whole store.
+    costs the buckets it touches rather than the whole store. The manifest also
+    keeps the number of buckets, which a store has for good; ``buckets`` counts for a
+    new store only. Up to ``WRITERS`` tasks write the rows of one bucket.
     """
 
+    WRITERS = 8
+
     def __init__(self, spark: SparkSession, root: str, key: str = "row_key",
                  buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
-        self.buckets = buckets
+        saved = self._saved()
+        self.buckets = saved["buckets"] if saved else buckets
 
     def _fs(self):
         jvm, _, fs = _fs(self.spark, self.root)
         return jvm, fs
 
+    def _saved(self) -> dict | None:
+        path = read_pointer(self.spark, self.root)
+        return None if path is None else json.loads(read_small_file(self.spark, path))
+
     def manifest(self) -> dict[int, str]:
         """bucket -> folder of its current rows (empty for a new store)."""
-        manifest_path = read_pointer(self.spark, self.root)
-        if manifest_path is None:
-            return {}
-        entries = json.loads(read_small_file(self.spark, manifest_path))
-        return {int(b): p for b, p in entries.items()}
+        saved = self._saved()
+        return {int(b): p for b, p in saved["folders"].items()} if saved else {}
 
     def read(self, buckets=None, schema=None) -> DataFrame | None:
         """Rows of all buckets, or of the listed ones only."""
@@ -156,7 +162,8 @@ class BucketedStore:
         staged = df.withColumn("bucket", bucket_of(self.key, self.buckets))
         if buckets is not None:
             staged = staged.where(F.col("bucket").isin(list(buckets)))
-        staged.repartition("bucket").write.partitionBy("bucket").parquet(folder)
+        writer = F.pmod(F.xxhash64(F.lit("writer"), F.col(self.key)), F.lit(self.WRITERS))
+        staged.repartition("bucket", writer).write.partitionBy("bucket").parquet(folder)
         written = {}
         for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(folder)):
             name = st.getPath().getName()
@@ -166,7 +173,8 @@ class BucketedStore:
             b: p for b, p in self.manifest().items() if b not in set(buckets)}
         entries.update(written)
         manifest_path = f"{self.root}/manifest-{uuid.uuid4().hex[:12]}.json"
-        write_small_file(self.spark, manifest_path, json.dumps({str(b): p for b, p in sorted(entries.items())}))
+        write_small_file(self.spark, manifest_path, json.dumps(
+            {"buckets": self.buckets, "folders": {str(b): p for b, p in sorted(entries.items())}}))
         write_pointer(self.spark, self.root, manifest_path)
         return manifest_path
 

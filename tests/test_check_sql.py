@@ -102,6 +102,10 @@ CASES = [
     (pf.backfill_profiles, pf.BACKFILL_PROFILES_SQL),
     (pf.daily_profile_refresh, pf.DAILY_PROFILE_REFRESH_SQL),
     (pf.upsert_cells, pf.UPSERT_CELLS_SQL),
+    (pf.profile_snapshot_increment, pf.PROFILE_SNAPSHOT_INCREMENT_SQL),
+    (pf.device_retention, pf.DEVICE_RETENTION_SQL),
+    (pf.device_portraits, pf.DEVICE_PORTRAITS_SQL),
+    (ev.device_sessions, ev.DEVICE_SESSIONS_SQL),
     (pf.tab_clicks_by_province, pf.TAB_CLICKS_BY_PROVINCE_SQL),
     (pf.daily_active_devices, pf.DAILY_ACTIVE_DEVICES_SQL),
     (pf.province_device_counts, pf.PROVINCE_DEVICE_COUNTS_SQL),

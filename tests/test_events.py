@@ -113,3 +113,14 @@ def test_dashboard_metrics(spark):
     assert sorted(got, key=repr) == sorted([(20180814, "home", {"show": "120", "click": "7"}),
                                             (20180814, "k", {"show": "", "click": "abc"})], key=repr)
     assert rejects.count() == 2
+
+
+def test_sessions_end_after_more_than_the_gap(spark):
+    """Made-up landed lines: exactly 30 minutes go on, one second more does not."""
+    prepare(spark)
+    times = ["2026-03-01 23:50:00", "2026-03-02 00:20:00", "2026-03-02 00:20:00", "2026-03-02 00:50:01", "not a time"]
+    rows = [([at, "info", "tab_click" if i == 1 else "view", "", "", "", "", "d1"],) for i, at in enumerate(times)]
+    rows += [([times[0], "info", "tab_click", "", "", "", ""],)]
+    lines = spark.createDataFrame(rows, "fields array<string>")
+    got = sorted(map(tuple, ev.device_sessions(lines).collect()))
+    assert got == [("d1", times[0], times[1], 3, 1), ("d1", times[3], times[3], 1, 0)]

@@ -4,8 +4,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from eventyard.jobs import profiles as jobs
 from eventyard.plans import profiles as pf
 from eventyard.session import prepare
+from eventyard.sources.store import BucketedStore
 
 # Made-up device addresses for the tests (real place names, invented streets).
 ADDRESSES = [
@@ -146,3 +148,33 @@ def test_upsert_drops_nulls_and_keeps_highest(spark):
                          ("d2", "user", "os", 1, 1, "ios")])
     got = {(r["row_key"], r["qualifier"]): (r["version"], r["value"]) for r in pf.upsert_cells(base, puts).collect()}
     assert got == {("d1", "uid"): (5, "a"), ("d2", "os"): (1, "ios")}
+
+
+def test_daily_increment_in_a_standing_store(spark, tmp_path):
+    """Made-up extracts: the second day updates one device of forty."""
+    data, root = str(tmp_path / "raw"), str(tmp_path / "store")
+    cells(spark, [("d0", "user", "uid", 5, 1, "old"), ("d0", "user", "add_dt", 10**13, 0, "2020-01-01")]).write.parquet(
+        f"{data}/profile_cells.parquet")
+    spark.createDataFrame([(20260301, 1, "d1\x01中国浙江省杭州市")], "day int, line_no bigint, line string").write.parquet(
+        f"{data}/address_lines.parquet")
+    seen = [(20260301, i, f"d{i}\x01u{i}\x01web\x01-\x01ios\x011.0") for i in range(1, 40)]
+    seen += [(20260302, 1, "d7\x01u7\x01store\x01-\x01ios\x012.0"), (20260303, 1, "d8\x01late\x01web\x01-\x01ios\x013.0")]
+    spark.createDataFrame(seen, "day int, line_no bigint, line string").write.parquet(f"{data}/activity_lines.parquet")
+
+    first = {r["dvid"]: r for r in jobs.profile_snapshot_increment(spark, data, 20260302, root).collect()}
+    assert len(first) == 40 and first["d0"]["uid"] == "old" and first["d0"]["add_dt"] == "2020-01-01"
+    assert (first["d7"]["cha"], first["d7"]["add_dt"], first["d7"]["last_dt"]) == ("store", "2026-03-01", "2026-03-02")
+    assert first["d8"]["uid"] == "u8" and first["d1"]["cityname"] == "杭州"
+
+    before = BucketedStore(spark, root, key="dvid").manifest()
+    again = {r["dvid"]: r for r in jobs.profile_snapshot_increment(spark, data, 20260302, root).collect()}
+    after = BucketedStore(spark, root, key="dvid").manifest()
+    assert again == first
+    assert sum(before[b] != after[b] for b in before) == 1
+
+
+def test_retention_counts_devices_once_a_day(spark):
+    rows = [(20260228, 1, "a"), (20260301, 1, "a"), (20260301, 2, "a"), (20260301, 3, "b"), (20260228, 4, "c")]
+    fields, _ = activity(spark, [(day, n, f"{d}\x01u\x01web\x01-\x01ios\x011.0") for day, n, d in rows])
+    got = {tuple(r) for r in pf.device_retention(fields).collect()}
+    assert got == {("2026-02-28", 0, 2, 2, 1.0), ("2026-02-28", 1, 1, 2, 0.5), ("2026-03-01", 0, 1, 1, 1.0)}

@@ -53,3 +53,15 @@ def test_label_lookup_keeps_every_tag(spark):
     labelled = tg.lookup_labels(tags, labels)
     assert labelled.count() == tags.count()
     assert {r["code"]: r["label"] for r in labelled.collect()}["zzz"] is None
+
+
+def test_labels_of_accounts_by_device_or_user(spark):
+    """Made-up tags: both ids count, repeats and the text null do not."""
+    prepare(spark)
+    tags = spark.createDataFrame(
+        [("d1", "010qwq00"), ("u1", "010qww00"), ("u1", "010qww00"), ("null", "010qqq00"), ("", "010qqq00"),
+         (None, "010qqq00"), ("u1", "010qtq00"), ("u1", "other")], "user_id string, code string")
+    labels = spark.createDataFrame([("010qwq00", "男"), ("010qww00", "女"), ("010qqq00", "young")], "code string, label string")
+    accounts = spark.createDataFrame([("d1", "u1"), ("d2", "u1"), ("d3", "null"), ("", None)], "dvid string, uid string")
+    got = {r["dvid"]: (r["age"], r["sex"], r["marriage"]) for r in tg.user_labels(tags, labels, accounts).collect()}
+    assert got == {"d1": ("-", "女,男", "null"), "d2": ("-", "女", "null"), "d3": ("-", "-", "-"), "": ("-", "-", "-")}
