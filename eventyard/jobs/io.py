@@ -8,7 +8,6 @@ Every job writes below a fresh folder of the shared work folder
 from __future__ import annotations
 
 import json
-import os
 import time
 
 import pyarrow as pa
@@ -230,19 +229,15 @@ def foreach_partition_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     partition, then read back from the sink."""
     rows = event_jobs.dashboard_metrics(spark, data_dir)
     folder = fresh_dir(spark, "sink")
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    if "://" in local:
-        raise ValueError("the file sink needs a folder mounted on every executor")
-    os.makedirs(local, exist_ok=True)
 
     def open_sink(part: int):
-        return open(os.path.join(local, f"part-{part:05d}.json"), "w", encoding="utf-8")
+        return files.open_for_writing(f"{folder}/part-{part:05d}.json")
 
     def write(conn, batch):
-        conn.write("".join(json.dumps(r.asDict(), ensure_ascii=False) + "\n" for r in batch))
+        conn.write("".join(json.dumps(r.asDict(), ensure_ascii=False) + "\n" for r in batch).encode())
 
     udf.foreach_partition(rows, open_sink, write, lambda conn: conn.close())
-    return spark.read.schema("dt int, c_key string, c_value string").json(local)
+    return spark.read.schema("dt int, c_key string, c_value string").json(folder)
 
 
 # DuckDB check SQL.

@@ -6,7 +6,11 @@ Hadoop formats there. Rows cross into Python only as (key, value) pairs.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TEXT = "org.apache.hadoop.io.Text"
 INT = "org.apache.hadoop.io.IntWritable"
@@ -41,44 +45,31 @@ def read_sequence_file(spark: SparkSession, path: str, key: str = "key", value:
 
 def read_hadoop(spark: SparkSession, path: str, input_format: str = NEW_TEXT_INPUT,
                 key_class: str = LONG, value_class: str = TEXT, new_api: bool = True,
-                key_type: str = "bigint", value_type: str = "string") -> DataFrame:
+                key_type: str = "bigint", value_type: str = "string",
+                conf: dict[str, str] | None = None) -> DataFrame:
     """Scan files through any Hadoop input format into (key, value) rows. With
-    the default line format the key is the line's byte offset."""
+    the default line format the key is the line's byte offset. ``conf`` holds further
+    Hadoop settings of the format."""
     sc = spark.sparkContext
     if new_api:
-        rdd = sc.newAPIHadoopFile(path, input_format, key_class, value_class)
+        rdd = sc.newAPIHadoopFile(path, input_format, key_class, value_class, conf=conf)
     else:
-        rdd = sc.hadoopFile(path, input_format, key_class, value_class)
+        rdd = sc.hadoopFile(path, input_format, key_class, value_class, conf=conf)
     return spark.createDataFrame(rdd, f"key {key_type}, value {value_type}")
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """Data files below ``path`` (hidden and ``_`` files skipped), from Spark's
-    file index in one call. Only the listing comes to the driver."""
-    return sorted(spark.read.format("text").load(path).inputFiles())
-
+def _exact_pattern(url: str) -> str:
+    """The path pattern that matches only the file at ``url``. Patterns are joined with
+    commas, which do not separate inside braces."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(url)).replace(",", "{\\,}")
 
-def _escape_path(p: str) -> str:
-    # Input paths are joined with commas, so commas inside a path are escaped.
-    return p.replace("\\", "\\\\").replace(",", "\\,")
 
+def read_lines_with_offsets(spark: SparkSession, path: str | list[str], conf: dict[str, str] | None = None) -> DataFrame:
+    """(path, offset, line) for every line of the text files below ``path``, or of a
+    list of file URLs; offset is the byte position of the line start in its file.
 
-def read_lines_with_offsets(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """(path, offset, line) for every line of the text files below ``path``;
-    offset is the byte position of the line start in its file.
-
-    All files are scanned by one Hadoop line input format job whose key is
-    that offset. The minimum split size is set above any file size, so input
-    split ``i`` is exactly file ``i`` of the listing and each partition knows
-    its file without a per-file job."""
-    sc = spark.sparkContext
-    paths = list_files(spark, path) if isinstance(path, str) else list(path)
-    if not paths:
-        return spark.createDataFrame([], "path string, offset bigint, line string")
-    conf = {"mapreduce.input.fileinputformat.split.minsize": str(1 << 62)}
-    rdd = sc.newAPIHadoopFile(",".join(_escape_path(p) for p in paths), NEW_TEXT_INPUT, LONG, TEXT,
-                              conf=conf)
-    names = sc.broadcast(paths)
-    tagged = rdd.mapPartitionsWithIndex(lambda i, it: ((names.value[i], k, v) for k, v in it))
-    target = max(1, min(len(paths), sc.defaultParallelism * 2))
-    return spark.createDataFrame(tagged.coalesce(target), "path string, offset bigint, line string")
+    One Hadoop line input format job reads all files, long ones in several splits. The
+    path is that of the split a row comes from."""
+    paths = path if isinstance(path, str) else ",".join(map(_exact_pattern, path))
+    lines = read_hadoop(spark, paths, conf=conf)
+    return lines.select(F.input_file_name().alias("path"), F.col("key").alias("offset"), F.col("value").alias("line"))

@@ -1,8 +1,9 @@
 """A stream of files holding one integer per line, keyed by byte offset.
 
 The file stream finds new files; each micro-batch then scans its files with
-the Hadoop line input format, whose key is the line's byte offset, and stores
-(path, offset, value) in the batch's own folder.
+one job of the Hadoop line input format, whose key is the line's byte offset, and
+stores (path, offset, value) in the batch's own folder. The names of a micro-batch's
+new files pass through the driver, ``max_files_per_trigger`` of them at most.
 """
 
 from __future__ import annotations
@@ -27,11 +28,7 @@ def transfer_stats_stream(spark: SparkSession, source_dir: str, root: str,
         paths = [r["path"] for r in batch.select("path").distinct().collect()]
         if not paths:
             return
-        scans = [hadoop.read_lines_with_offsets(spark, p) for p in paths]
-        rows = scans[0]
-        for extra in scans[1:]:
-            rows = rows.unionByName(extra)
-        out = rows.select("path", "offset", F.trim("line").try_cast("int").alias("value"))
+        out = hadoop.read_lines_with_offsets(spark, paths).select("path", "offset", F.trim("line").try_cast("int").alias("value"))
         out.write.mode("overwrite").parquet(f"{root}/out/batch={batch_id}")
 
     core.run(files.writeStream.foreachBatch(save), f"{root}/checkpoint")

@@ -170,3 +170,24 @@ def test_generic_hadoop_scan_gives_offsets(spark, tmp_path):
     (tmp_path / "h" / "f.txt").write_text("ab\ncde\n", encoding="utf-8")
     rows = sorted(tuple(r) for r in hadoop.read_hadoop(spark, str(tmp_path / "h")).collect())
     assert rows == [(0, "ab"), (3, "cde")]
+
+
+def test_line_offsets_of_empty_and_oddly_named_and_split_files(spark, tmp_path):
+    folder = tmp_path / "lines"
+    folder.mkdir()
+    texts = {"a.txt": "", "b, c.txt": "x\nyy\n", "d [e]*.txt": "".join(f"line {i}\n" for i in range(200)), "f.txt": "é\nz"}
+    for name, text in texts.items():
+        (folder / name).write_text(text, encoding="utf-8")
+    want = set()
+    for name, text in texts.items():
+        offset = 0
+        for line in text.splitlines():
+            want.add((name, offset, line))
+            offset += len(line.encode()) + 1
+    small_splits = {"mapreduce.input.fileinputformat.split.maxsize": "300"}
+    urls = [(folder / name).as_uri() for name in texts]
+    for source in (str(folder), urls):
+        rows = hadoop.read_lines_with_offsets(spark, source, small_splits)
+        assert rows.rdd.getNumPartitions() > len(texts)
+        got = [(r["path"].rsplit("/", 1)[1], r["offset"], r["line"]) for r in rows.collect()]
+        assert len(got) == len(want) and set(got) == want
