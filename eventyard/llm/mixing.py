@@ -22,7 +22,7 @@ from eventyard.llm.words import WORD_PATTERN
 #: Documents of a source are drawn in the order of a seeded hash. Sizes are first
 #: added up over so many ranges of the hash; single documents are ordered only in
 #: the range where the target is reached.
-RANGES = 1 << 10
+RANGES = 1 << 16
 
 
 def n_words(text: str | Column = "text") -> Column:
