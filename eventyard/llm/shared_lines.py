@@ -13,7 +13,9 @@
 
 Earlier means a smaller ``doc_id`` (a null id comes last), then a smaller text hash.
 Rows equal in both are one document here and are treated alike, so repeated rows
-never delete each other. Lines are compared without white space at their ends.
+never delete each other. A line ends at a line break or after a sentence, since a
+shared passage may begin and end inside a paragraph. Lines are compared without white
+space at their ends.
 Documents with null or empty text share nothing and stay as they are.
 """
 
@@ -34,6 +36,34 @@ from eventyard.llm.stages import stored
 from eventyard.llm.words import texts_of
 
 
+def split_lines(text: bytes) -> list[bytes]:
+    """Lines and sentences of a text. One byte, a line break or a space, parts neighbours."""
+    return text.replace(b". ", b".\n").replace(b"! ", b"!\n").replace(b"? ", b"?\n").split(b"\n")
+
+
+def without_lines(text: bytes, spans: list[list[int]]) -> tuple[bytes, int, int]:
+    """The text without the lines of ``spans``, how many lines went and their words.
+
+    Lines that become neighbours are parted by a line break if there was one between them.
+    """
+    lines = split_lines(text)
+    gone = np.zeros(len(lines), bool)
+    for first, last in spans:
+        gone[first:last] = True
+    kept: list[bytes] = []
+    end, between, words = -1, b"", 0
+    for line, out in zip(lines, gone.tolist()):
+        if end >= 0 and between != b"\n":
+            between = text[end:end + 1]
+        end += len(line) + 1
+        if out:
+            words += len(line.split())
+        else:
+            kept += [between, line] if kept else [line]
+            between = b""
+    return b"".join(kept), int(gone.sum()), words
+
+
 def _anchors(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     """Lines found once in both, thinned to the longest run that rises in both."""
     once_a, once_b = Counter(a), Counter(b)
@@ -116,7 +146,7 @@ def line_hashes(documents: DataFrame, min_words: int) -> DataFrame:
         for batch in batches:
             lines, words, windows = [], [], []
             for text in texts_of(batch):
-                own = text.split(b"\n")
+                own = split_lines(text)
                 lines.append(np.array([xxhash.xxh64_intdigest(line.strip()) for line in own], np.uint64).view(np.int64))
                 words.append(np.array([len(line.split()) for line in own], np.int32))
                 windows.append(_windows(lines[-1], words[-1], min_words))
@@ -184,13 +214,8 @@ def delete_shared_blocks(documents: DataFrame, min_words: int = 50) -> DataFrame
             texts, n_lines, n_words = batch.column("text").to_pylist(), [0] * batch.num_rows, [0] * batch.num_rows
             for row, spans in enumerate(batch.column("__blocks").to_pylist()):
                 if spans:
-                    lines = texts[row].split("\n")
-                    gone = np.zeros(len(lines), bool)
-                    for first, last in spans:
-                        gone[first:last] = True
-                    texts[row] = "\n".join(line for line, out in zip(lines, gone) if not out)
-                    n_lines[row] = int(gone.sum())
-                    n_words[row] = sum(len(line.encode().split()) for line, out in zip(lines, gone) if out)
+                    text, n_lines[row], n_words[row] = without_lines(texts[row].encode(), spans)
+                    texts[row] = text.decode()
             columns = [pa.array(texts, batch.schema.field("text").type) if name == "text" else batch.column(name) for name in documents_names]
             yield pa.RecordBatch.from_arrays(
                 [*columns, batch.column("partners"), pa.array(n_lines, pa.int64()), pa.array(n_words, pa.int64())], schema.names)

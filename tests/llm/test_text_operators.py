@@ -117,6 +117,19 @@ def test_shared_blocks_go_from_the_later_document(documents):
     assert rows[1].deleted_words == 60 and rows[1].deleted_lines == 3 and rows[0].partners == []
 
 
+def test_shared_passage_inside_paragraphs(documents):
+    passage = " ".join(f"w{i}" + "." * (i % 9 == 8) for i in range(40)) + ".\n" + " ".join(f"v{i}" for i in range(20)) + "."
+    texts = [f"One starts. {passage} One ends.", f"Two starts here. {passage} Two goes on.\nTwo ends.", f"{passage}\nThree"]
+    rows = shared_lines.delete_shared_blocks(documents(texts), min_words=50).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], "Two starts here.\nTwo goes on.\nTwo ends.", "Three"]
+    assert [r.deleted_words for r in rows] == [0, 60, 60]
+
+
+@pytest.mark.parametrize("text", ["", "a", "a. b\nc", "a.  b? \n\n! c. ", "é. ß\r\n. "])
+def test_deleting_no_lines_keeps_the_text(text):
+    assert shared_lines.without_lines(text.encode(), []) == (text.encode(), 0, 0)
+
+
 def test_repeated_rows_are_one_document(text_spark):
     text = prose(random.Random(4), 80)
     table = text_spark.createDataFrame([(1, text, "a"), (1, text, "b"), (None, text, "c")], "doc_id long, text string, partners string")
