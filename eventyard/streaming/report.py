@@ -7,8 +7,8 @@ the top-ten endpoint and frequent-client lists lined up by rank.
 All-time figures are kept incrementally: each batch merges its own aggregates
 into the previous batch's totals (one small table per section) and writes the
 new totals to its own folder, so no batch rereads old log rows and a replayed
-batch rewrites only its own folders. The last window is taken from the rows
-of the batch itself.
+batch rewrites only its own folders. The rows of the last window are kept beside the
+totals in the same way, so a window that spans several batches is whole.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from eventyard.sources.store import write_small_file
 from eventyard.streaming import core
 
 SECTIONS = ["sizes", "codes", "endpoints", "ips"]
+WINDOW_COLUMNS = ["arrived_at", "content_size", "response_code", "endpoint", "ip"]
 
 
 def _totals(batch: DataFrame) -> dict[str, DataFrame]:
@@ -99,7 +100,11 @@ def access_log_report(spark: SparkSession, logs: DataFrame, root: str,
     def refresh(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         prev_id = _latest_before(spark, root, batch_id)
-        totals = {}
+        totals, recent = {}, batch.select(*WINDOW_COLUMNS)
+        if prev_id is not None:
+            recent = recent.unionByName(spark.read.parquet(f"{root}/totals/batch={prev_id}/recent"))
+        recent.where(wl.last_window_flag(recent, "arrived_at", window_seconds)).write.mode("overwrite").parquet(
+            f"{root}/totals/batch={batch_id}/recent")
         for section, current in _totals(batch).items():
             previous = None
             if prev_id is not None:
@@ -108,7 +113,7 @@ def access_log_report(spark: SparkSession, logs: DataFrame, root: str,
             totals[section].write.mode("overwrite").parquet(f"{root}/totals/batch={batch_id}/{section}")
         write_small_file(spark, f"{root}/totals/batch={batch_id}/_DONE", "done", replace=True)
         saved = {s: spark.read.parquet(f"{root}/totals/batch={batch_id}/{s}") for s in SECTIONS}
-        window = batch.where(wl.last_window_flag(batch, "arrived_at", window_seconds))
+        window = spark.read.parquet(f"{root}/totals/batch={batch_id}/recent")
         _report(saved, window).write.mode("overwrite").parquet(f"{root}/report/batch={batch_id}")
         batch.unpersist()
 

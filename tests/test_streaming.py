@@ -140,6 +140,24 @@ def test_report_totals_accumulate_across_batches(spark, tmp_path):
     assert totals.select("batch").distinct().count() == 2
 
 
+def test_report_window_spans_batches(spark, tmp_path):
+    from datetime import datetime, timedelta
+
+    from eventyard.streaming import report
+
+    prepare(spark)
+    schema = "arrived_at timestamp, content_size long, response_code int, endpoint string, ip string"
+    src, start = str(tmp_path / "src"), datetime(2026, 3, 1, 12)
+    for step in range(9):
+        rows = [(start + timedelta(seconds=5 * step), 10 * step, 200, f"/p{step}", "10.0.0.1")] * 4
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+    logs = core.file_stream(spark, src, schema, max_files_per_trigger=1)
+    out = report.access_log_report(spark, logs, str(tmp_path / "job")).where("section = 'sizes'")
+    # Nine steps of 5 seconds in all; the last 30 seconds hold six of them.
+    assert {r["item"]: (r["all_time"], r["last_window"]) for r in out.collect()} == {
+        "count": ("36", "24"), "avg": ("40", "55"), "min": ("0", "30"), "max": ("80", "80")}
+
+
 def test_quarantine_agrees_with_validation(spark, sf01):
     from eventyard.jobs import events, streams
 
