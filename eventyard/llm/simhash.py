@@ -83,7 +83,7 @@ def _meet(prints: np.ndarray, spare: np.ndarray, bits: int, masks: dict[int, lis
         return []
     radius = int(spare.max())
     if bits not in masks:
-        masks[bits] = _flips(bits, radius)
+        masks[bits] = _flips(bits, max_bits // 2)
     if bits > 4 and sum(len(masks[bits][n]) * int((spare == n).sum()) for n in range(radius + 1)) > _AT_ONCE:
         lead, found = (prints >> np.uint64(bits - 4)) & np.uint64(15), []
         for value in range(16):

@@ -101,6 +101,25 @@ def test_crowded_cells_are_divided_without_losing_links(monkeypatch):
     assert groups(np.concatenate(whole)) == groups(parts)
 
 
+def test_crowded_cell_with_common_leading_bits():
+    rng = np.random.default_rng(5)
+    near = (0xABCF << 48) + rng.choice(1 << 20, 3200, replace=False).astype(np.uint64)
+    own = np.sort(near.astype(np.uint64))
+    found = np.concatenate(simhash._meet(own, np.full(len(own), 2), 52, {}, 4))
+    root = {int(v): int(v) for v in own}
+
+    def top(v):
+        while root[v] != v:
+            v = root[v]
+        return v
+
+    for a, b in found.tolist():
+        root[max(top(a), top(b))] = min(top(a), top(b))
+    got = np.array([top(int(v)) for v in own], np.uint64)
+    for k, v in enumerate(own):
+        assert (got[np.bitwise_count(own ^ v) <= 4] == got[k]).all()
+
+
 # --- shared lines --------------------------------------------------------------
 
 def test_shared_blocks_go_from_the_later_document(documents):
