@@ -1,8 +1,8 @@
 """Quality rules from how far a text's histograms are from its language's.
 
 Two histograms describe a text: its characters by class, and its common words, one
-bin per word and one for all others. Summed over all texts of a language that pass
-the base rules they give the language's reference. A text is kept if the
+bin per word and one for all others. Their mean over all texts of a language that pass
+the base rules is the language's reference. A text is kept if the
 Jensen-Shannon distance to both references is small. Few words make a histogram
 uneven by chance, so the word distance is allowed more room the shorter the text is,
 and texts with fewer than ``MIN_WORDS`` words fail the base rules outright.
@@ -11,7 +11,9 @@ Everything here is column expressions. The text is read once; its counts are wri
 to the shared folder, and references and distances come from those.
 
 A null text has no words. A text whose language is null, or has under ``MIN_TEXTS``
-texts to make a reference from, is compared with the reference of all texts.
+texts to make a reference from, is compared with the references of all languages, and
+the nearest counts. It is taken out of its own small language's reference for that,
+unless it is the only text there. Without any language, all texts give one reference.
 """
 
 from __future__ import annotations
@@ -96,7 +98,7 @@ def base_failed() -> Column:
 
 
 def _sums(column: str, size: int) -> list[Column]:
-    return [F.sum(F.get(column, F.lit(k))) for k in range(size)]
+    return [F.sum(F.col("weight") * F.get(column, F.lit(k))) for k in range(size)]
 
 
 def shares(counts: Column, whole: Column) -> Column:
@@ -112,27 +114,45 @@ def js_distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b), F.lit(0.0)))
 
 
+def with_shares(counts: DataFrame) -> DataFrame:
+    return counts.withColumns({"class_shares": shares(F.col("classes"), F.col("word_chars").cast("double")),
+                               "word_shares": shares(F.col("common"), F.col("n_words").cast("double"))})
+
+
 def references(counts: DataFrame) -> DataFrame:
-    """One row per language with enough texts, and one for all texts with null as language."""
-    sums = [F.count("*").alias("texts"), F.sum("n_words").cast("double").alias("all_words"), F.sum("word_chars").cast("double").alias("all_chars"),
-            F.array(*_sums("classes", N_CLASSES)).alias("all_classes"), F.array(*_sums("common", len(VOCABULARY))).alias("all_common")]
-    by_language = counts.where("lang is not null").groupBy("lang").agg(*sums).where(F.col("texts") >= MIN_TEXTS)
+    """Sums of shares by ``weight``, one row per language and one for all texts with null as language."""
+    sums = [F.count("*").alias("texts"), F.sum("weight").alias("weights"), F.array(*_sums("class_shares", N_CLASSES + 1)).alias("all_classes"),
+            F.array(*_sums("word_shares", len(VOCABULARY) + 1)).alias("all_words")]
+    counts = with_shares(counts)
+    by_language = counts.where("lang is not null").groupBy("lang").agg(*sums)
     total = counts.agg(*sums).select(F.lit(None).cast("string").alias("lang"), "*")
-    return by_language.union(total).select(
-        F.col("lang").alias("reference"), shares(F.col("all_classes"), F.col("all_chars")).alias("class_reference"),
-        shares(F.col("all_common"), F.col("all_words")).alias("word_reference"))
+    return by_language.union(total).withColumnRenamed("lang", "reference")
 
 
 def compared(counts: DataFrame, found: DataFrame) -> DataFrame:
-    """``counts`` with the two distances to the text's reference and whether both are ``close``."""
-    known = found.where("reference is not null").select(F.col("reference").alias("own"))
-    own = counts.join(known, F.col("lang") == F.col("own"), "left")
+    """``counts`` with the two distances to the text's reference and whether both are ``close``.
+
+    ``counted`` tells whether the text is part of the sums in ``found``.
+    """
+    table = found.agg(F.collect_list(F.struct(*found.columns)).alias("found"))
+    own = F.filter("found", lambda r: (r["reference"] == F.col("lang")) & (r["texts"] >= MIN_TEXTS))
+    named = F.filter("found", lambda r: r["reference"].isNotNull())
     room = MAX_WORD_DISTANCE + CHANCE / F.sqrt(F.greatest("n_words", F.lit(1)))
-    return own.join(found, F.col("own").eqNullSafe(F.col("reference"))).select(
-        *counts.columns,
-        js_distance(shares(F.col("classes"), F.col("word_chars").cast("double")), F.col("class_reference")).alias("class_distance"),
-        js_distance(shares(F.col("common"), F.col("n_words").cast("double")), F.col("word_reference")).alias("word_distance"),
-    ).withColumn("close", (F.col("class_distance") <= MAX_CLASS_DISTANCE) & (F.col("word_distance") <= room))
+
+    def distances(r: Column) -> Column:
+        itself = F.col("counted") & (r["reference"] == F.col("lang")) & r["texts"].between(2, MIN_TEXTS - 1)
+        less = F.when(itself, F.col("weight")).otherwise(0.0)
+        mean = lambda sums, part: F.zip_with(sums, part, lambda x, y: F.greatest(x - less * y, F.lit(0.0)) / (r["weights"] - less))
+        by_class = js_distance(F.col("class_shares"), mean(r["all_classes"], F.col("class_shares")))
+        by_word = js_distance(F.col("word_shares"), mean(r["all_words"], F.col("word_shares")))
+        return F.struct(((by_class > MAX_CLASS_DISTANCE) | (by_word > room)).alias("far"), by_word.alias("word"), by_class.alias("class"))
+
+    return _chain(
+        with_shares(counts).crossJoin(F.broadcast(table)),
+        {"own": own, "named": named},
+        {"near": F.when(F.size("own") > 0, F.col("own")).when(F.size("named") > 0, F.col("named")).otherwise(F.col("found"))},
+        {"nearest": F.array_min(F.transform("near", distances))},
+    ).select(*counts.columns, F.col("nearest.class").alias("class_distance"), F.col("nearest.word").alias("word_distance"), (~F.col("nearest.far")).alias("close"))
 
 
 def judge(documents: DataFrame) -> DataFrame:
@@ -140,12 +160,16 @@ def judge(documents: DataFrame) -> DataFrame:
 
     The references are made twice: from all texts that pass the base rules, then from
     those among them that are close to the first references, so that junk in the
-    corpus doesn't shift what its texts are compared with.
+    corpus doesn't shift what its texts are compared with. In the first all texts weigh
+    the same, so that one long junk text can't outweigh the others; then words do.
     """
-    counts = stored(measure(documents).withColumn("base_failed", base_failed()), "text-counts")
-    sound = counts.where("not base_failed")
-    first = stored(references(sound), "histograms")
-    found = stored(references(compared(sound, first).where("close")), "histograms")
+    counts = stored(measure(documents).withColumn("base_failed", base_failed()).withColumns(
+        {"counted": ~F.col("base_failed"), "weight": F.lit(1.0)}), "text-counts")
+    first = stored(references(counts.where("counted")), "histograms")
+    close = F.coalesce(F.col("counted") & F.col("close"), F.lit(False))
+    counts = stored(compared(counts, first).withColumns(
+        {"counted": close, "weight": F.col("n_words").cast("double")}).select(counts.columns), "text-counts")
+    found = stored(references(counts.where("counted")), "histograms")
     return compared(counts, found).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.col("close")).alias("kept"), "class_distance", "word_distance")

@@ -219,6 +219,19 @@ def test_base_counts_equal_brute_force(documents):
         assert r.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words)) and not (r.base_failed and r.kept)
 
 
+def test_texts_without_a_large_language_meet_the_nearest_reference(documents):
+    rng = random.Random(12)
+
+    def text(common):  # made up: a third of the words are common ones of a language
+        return " ".join(rng.choice(common.split()) if rng.random() < 0.33 else "".join(rng.choices("abcdefghij", k=6)) for _ in range(400))
+
+    english, german, french, _ = histogram_rules.COMMON_WORDS
+    rows = [(english, "en")] * 60 + [(german, "de")] * 35 + [(french, "fr")] * 6 + [(english, None), (german, None), (french, None)]
+    texts = [text(common) for common, _ in rows] + [text("zzz yyy")]
+    judged = histogram_rules.judge(documents(texts, lang=[lang for _, lang in rows] + [None])).collect()
+    assert {r.doc_id for r in judged if not r.kept} == {len(rows)}
+
+
 # --- models --------------------------------------------------------------------
 
 def test_pair_sum_equals_all_pairs():
