@@ -9,7 +9,8 @@
 3. Each pair is aligned with a patience diff: lines that occur once in both anchor
    the alignment, the longest increasing run of anchors is kept, and equal lines next
    to an anchor or between anchors join it. Aligned blocks of at least ``min_words``
-   words are deleted from the later document.
+   words are deleted from the later document, and so are shared windows that the
+   alignment leaves out, because a passage repeats or stands in another order.
 
 Earlier means a smaller ``doc_id`` (a null id comes last), then a smaller text hash.
 Rows equal in both are one document here and are treated alike, so repeated rows
@@ -125,15 +126,38 @@ def common_blocks(a: list[int], b: list[int], words: list[int], min_words: int)
     return blocks
 
 
-def _windows(lines: np.ndarray, words: np.ndarray, min_words: int) -> np.ndarray:
-    """Hash of the shortest run of lines with ``min_words`` words from each line on.
+def _runs(lines: np.ndarray, words: np.ndarray, min_words: int) -> dict[tuple[int, int], int]:
+    """Hash of the shortest run of lines with ``min_words`` words from each line on, by first line and line after the last.
     Runs start at lines with words, so empty lines give no windows of their own."""
     upto = np.concatenate([[0], np.cumsum(words)])
     starts = np.flatnonzero(words)
     ends = np.searchsorted(upto, upto[starts] + min_words)
     whole = ends < len(upto)
-    hashes = [xxhash.xxh64_intdigest(lines[i:j].tobytes()) for i, j in zip(starts[whole].tolist(), ends[whole].tolist())]
-    return np.array(hashes, np.uint64).view(np.int64)
+    return {(i, j): xxhash.xxh64_intdigest(lines[i:j].tobytes()) for i, j in zip(starts[whole].tolist(), ends[whole].tolist())}
+
+
+def _windows(lines: np.ndarray, words: np.ndarray, min_words: int) -> np.ndarray:
+    return np.array(list(_runs(lines, words, min_words).values()), np.uint64).view(np.int64)
+
+
+def shared_stretches(a: list[int], b: list[int], words: list[int], min_words: int) -> list[tuple[int, int]]:
+    """The aligned blocks of ``a``, and every window of ``a`` outside them that stands anywhere in ``b``."""
+    blocks = common_blocks(a, b, words, min_words)
+    gone = np.zeros(len(a), bool)
+    for first, last in blocks:
+        gone[first:last] = True
+    count = dict(zip(a, words))
+    # A line that is not in ``a`` ends no shared window, whatever its words.
+    mine, other = (np.array(a, np.int64), np.array(words)), (np.array(b, np.int64), np.array([count.get(line, 1) for line in b]))
+    # Windows are the shortest from their first line on; read backwards, they also reach a passage's last lines.
+    for step in (1, -1):
+        held = set(_runs(other[0][::step], other[1][::step], min_words).values())
+        for (i, j), window in _runs(mine[0][::step], mine[1][::step], min_words).items():
+            first, last = (i, j) if step == 1 else (len(a) - j, len(a) - i)
+            if window in held and not gone[first:last].all():
+                blocks.append((first, last))
+                gone[first:last] = True
+    return blocks
 
 
 def line_hashes(documents: DataFrame, min_words: int) -> DataFrame:
@@ -183,7 +207,7 @@ def shared_blocks(documents: DataFrame, min_words: int) -> DataFrame:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks = [common_blocks(a, b, w, min_words) for a, b, w in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "words")))]
+            blocks = [shared_stretches(a, b, w, min_words) for a, b, w in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "words")))]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("doc_id", "text_hash", "partner")), pa.array(blocks, pa.list_(pa.list_(pa.int32())))], schema.names)
 

@@ -156,6 +156,14 @@ def test_repeated_rows_are_one_document(text_spark):
         ("1", True), ("1", True), ("None", False)]
 
 
+def test_repeated_and_moved_passages_go_too(documents):
+    rng = random.Random(13)
+    one, two = ("\n".join(" ".join(f"{rng.randrange(10**6)}" for _ in range(n)) for n in (30, 30, 10)) for _ in range(2))
+    texts = [f"a\n{one}\nb\n{one}\nc\n{two}\nd", f"e\n{two}\nf\n{one}\ng\n{one}\nh"]
+    rows = shared_lines.delete_shared_blocks(documents(texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], "e\nf\ng\nh"]
+
+
 def test_patience_alignment_is_a_common_subsequence():
     rng = random.Random(6)
     for _ in range(200):
