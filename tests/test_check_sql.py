@@ -12,7 +12,7 @@ from eventyard.jobs import relational as rel
 from eventyard.jobs import streams as st
 from eventyard.jobs import weblogs as wl
 
-from conftest import bag
+from rows import bag
 
 CASES = [
     (ev.validate_envelopes, ev.VALIDATE_ENVELOPES_SQL),
