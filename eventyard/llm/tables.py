@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventyard.llm import histogram_rules, languages, mixing, packing, quality, shared_lines, simhash, site_trees, toxicity, vector_graph
+from eventyard.llm import histogram_rules, languages, mixing, packing, pivot_search, quality, ranked_search, shared_lines, simhash, site_trees, toxicity, vector_graph
 from eventyard.llm.stages import held_out, labelled_sample, prepare_text, stored
 from eventyard.session import load_table
 
@@ -93,3 +93,18 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = load_table(prepare_text(spark), data_dir, "embeddings").where(vector_graph.usable()).select("vec_id", "embedding")
     index = vector_graph.build_index(vectors, k=20)
     return vector_graph.search(index, vectors.where("vec_id % 20 = 0").distinct(), k=20)
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 documents that score highest for every benchmark item."""
+    documents = load_table(prepare_text(spark), data_dir, "documents")
+    return ranked_search.search(ranked_search.build_index(documents), load_table(spark, data_dir, "benchmark"), k=10)
+
+
+def best_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 largest inner products, exactly, of every vector whose id 50 divides, over
+    components in whole 256ths."""
+    whole = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double"))
+    vectors = load_table(prepare_text(spark), data_dir, "embeddings").where(pivot_search.finite("embedding")).select("vec_id", whole.alias("vector"))
+    found = pivot_search.search(pivot_search.build_index(vectors, k=5), vectors.where("vec_id % 50 = 0"), k=5)
+    return found.withColumn("score", F.col("score").cast("long"))
