@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventyard.llm.stages import stored
-from eventyard.llm.tokens import WordEncoder
-from eventyard.llm.words import texts_of
+from eventyard.llm.tokens import WordEncoder, encoder_of
 
 DIMENSIONS, BITS, HASHED = 4, 15, 512
 
@@ -71,9 +70,9 @@ def tokenised(documents: DataFrame, vocabulary: str, end_token: int) -> DataFram
         T.StructField("curve", T.LongType()), T.StructField("ids", T.BinaryType())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, projection = WordEncoder(vocabulary), _projection()
+        encoder, projection = encoder_of(vocabulary), _projection()
         for batch in batches:
-            ids = [np.append(encoder(text), encoder.dtype.type(end_token)) for text in texts_of(batch)]
+            ids = [np.append(i, encoder.dtype.type(end_token)) for i in encoder(batch.column("text"))]
             points = np.array([curve_points(i, projection) for i in ids]).reshape(-1, DIMENSIONS)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(hilbert_keys(points, BITS)), pa.array([i.tobytes() for i in ids], pa.binary())],

@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: SQL pattern of one word, the same rule as ``bytes.split()``.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -63,6 +64,16 @@ def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     return [value or b"" for value in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
+def words_of(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct words of an Arrow array of texts, which of them each word is, in order,
+    and where each text's words begin and end in that order; null gives no words. An empty
+    text may count as one empty word."""
+    words = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
+    distinct = words.flatten().dictionary_encode()
+    offsets = words.offsets.to_numpy()
+    return distinct.dictionary.cast(pa.large_binary()).to_pylist(), distinct.indices.to_numpy(), offsets - offsets[0]
+
+
 def segment_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Sums of consecutive runs of rows; an empty run gives zero."""
     out = np.zeros((len(lengths), *values.shape[1:]), np.float64)
