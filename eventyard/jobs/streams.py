@@ -65,51 +65,36 @@ def running_top_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return _complete(spark, sl.running_top_endpoints(_log_stream(spark, data_dir)), "top-endpoints")
 
 
+def _windows(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
+    panes = sl.keep_partials(_log_stream(spark, data_dir), fresh_dir(spark, "windows"), lambda batch: wl.pane_stats(batch, by))
+    return wl.over_windows(panes, by)
+
+
 def windowed_request_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = _update_log(spark, sl.windowed_request_count(_log_stream(spark, data_dir)), ["window"],
-                        "window-requests")
-    return _window_columns(state).select("window_start", "window_end", "cnt")
+    return _windows(spark, data_dir).select("window_start", "window_end", "cnt")
 
 
 def windowed_ip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = _update_log(spark, sl.windowed_ip_counts(_log_stream(spark, data_dir)), ["window", "ip"],
-                        "window-ips")
-    return _window_columns(state).select("window_start", "window_end", "ip", "cnt")
+    return _windows(spark, data_dir, "ip").select("window_start", "window_end", "ip", "cnt")
 
 
 def windowed_log_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = _update_log(spark, sl.windowed_size_stats(_log_stream(spark, data_dir)), ["window"],
-                        "window-sizes")
-    return wl.with_average(_window_columns(state)).select(
-        "window_start", "window_end", "cnt", "total", "min_size", "max_size", "avg_size")
-
-
-def _windowed_endpoint_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = _update_log(spark, sl.windowed_endpoint_counts(_log_stream(spark, data_dir)),
-                        ["window", "endpoint"], "window-endpoints")
-    return _window_columns(state)
+    return wl.with_average(_windows(spark, data_dir))
 
 
 def windowed_top_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per window, the ten busiest endpoints, ranked over the streamed state."""
-    counts = _windowed_endpoint_state(spark, data_dir)
-    top = wl.top_per_group(counts, ["window_start"], [F.desc("cnt"), F.asc("endpoint")],
-                           wl.TOP_ENDPOINTS, "rank")
-    return top.select("window_start", F.col("rank").cast("int"), "endpoint", "cnt")
+    return wl.top_in_windows(_windows(spark, data_dir, "endpoint"))
 
 
 def windowed_frequent_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = _update_log(spark, sl.windowed_ip_counts(_log_stream(spark, data_dir)), ["window", "ip"],
-                        "window-frequent")
-    counts = _window_columns(state).where(F.col("cnt") > wl.FREQUENT_THRESHOLD)
-    top = wl.top_per_group(counts, ["window_start"], [F.desc("cnt"), F.asc("ip")], wl.FREQUENT_LIMIT)
-    return top.select("window_start", "ip", "cnt")
+    return wl.frequent_in_windows(_windows(spark, data_dir, "ip"))
 
 
 def batch_ip_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    stream = sl.batch_ip_traffic(_log_stream(spark, data_dir))
-    return _update_log(spark, stream, ["batch_time", "ip"], "batch-traffic").select(
-        "batch_time", "ip", "bytes", "cnt")
+    """Bytes and requests per client within each arrival batch."""
+    by = ["arrived_at", "ip"]
+    partials = sl.keep_partials(_log_stream(spark, data_dir), fresh_dir(spark, "batch-traffic"), lambda batch: wl.content_size_stats(batch, by))
+    return wl.merge_stats(partials, by).select(F.col("arrived_at").alias("batch_time"), "ip", F.col("total").alias("bytes"), "cnt")
 
 
 def stream_batch_ip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,8 +118,9 @@ def stream_batch_ip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     core.run(_log_stream(spark, data_dir).writeStream.foreachBatch(save), f"{root}/checkpoint")
     back = hadoop.read_sequence_file(spark, f"{root}/out/batch=*/attempt=*", "key", "cnt")
     key = F.split("key", " ", 2)
-    return back.select(F.timestamp_millis(F.get(key, 0).cast("bigint")).alias("batch_time"),
-                       F.get(key, 1).alias("ip"), "cnt")
+    saved = back.select(F.timestamp_millis(F.get(key, 0).cast("bigint")).alias("batch_time"), F.get(key, 1).alias("ip"), "cnt")
+    # An arrival batch cut in two is in two folders.
+    return saved.groupBy("batch_time", "ip").agg(F.sum("cnt").alias("cnt"))
 
 
 def error_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +178,12 @@ INGEST_COLUMNS = [
 ]
 
 
+def access_log_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log analyzer's reports after every arrival batch, as one table."""
+    return report.access_log_reports(spark, _log_stream(spark, data_dir), fresh_dir(spark, "log-report"))
+
+
 def access_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log analyzer over a stream of access-log files: after each batch a
-    report of all-time and last-window statistics; returns the last report."""
+    """The log analyzer over a stream of access-log files: the report of all-time and
+    last-window statistics after the last arrival batch."""
     return report.access_log_report(spark, _log_stream(spark, data_dir), fresh_dir(spark, "log-report"))

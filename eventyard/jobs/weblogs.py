@@ -98,39 +98,28 @@ GROUP BY response_code ORDER BY cnt DESC, response_code LIMIT 5
 """
 
 
-def _windowed(spark: SparkSession, data_dir: str) -> DataFrame:
-    logs = parsed_logs(spark, data_dir)
-    return logs.withColumn("window", wl.sliding_window("arrived_at"))
+def _windows(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
+    return wl.over_windows(wl.pane_stats(parsed_logs(spark, data_dir), by), by)
 
 
 def windowed_request_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = _windowed(spark, data_dir).groupBy("window").agg(F.count(F.lit(1)).alias("cnt"))
-    return counts.select(F.col("window.start").alias("window_start"),
-                         F.col("window.end").alias("window_end"), "cnt")
+    return _windows(spark, data_dir).select("window_start", "window_end", "cnt")
 
 
 def windowed_ip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = wl.ip_counts(_windowed(spark, data_dir), by=["window"])
-    return counts.select(F.col("window.start").alias("window_start"),
-                         F.col("window.end").alias("window_end"), "ip", "cnt")
+    return _windows(spark, data_dir, "ip").select("window_start", "window_end", "ip", "cnt")
 
 
 def windowed_log_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    stats = wl.content_size_stats(_windowed(spark, data_dir), by=["window"])
-    return stats.select(F.col("window.start").alias("window_start"),
-                        F.col("window.end").alias("window_end"),
-                        "cnt", "total", "min_size", "max_size", "avg_size")
+    return wl.with_average(_windows(spark, data_dir))
 
 
 def windowed_top_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    logs = _windowed(spark, data_dir).withColumn("window_start", F.col("window.start"))
-    top = wl.top_endpoints(logs, by=["window_start"], rank_col="rank")
-    return top.select("window_start", F.col("rank").cast("int"), "endpoint", "cnt")
+    return wl.top_in_windows(_windows(spark, data_dir, "endpoint"))
 
 
 def windowed_frequent_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    logs = _windowed(spark, data_dir).withColumn("window_start", F.col("window.start"))
-    return wl.frequent_ips(logs, by=["window_start"]).select("window_start", "ip", "cnt")
+    return wl.frequent_in_windows(_windows(spark, data_dir, "ip"))
 
 
 def batch_ip_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,6 +245,25 @@ SEQUENCE_FILE_ROUND_TRIP_SQL = _over_parsed(
 STREAM_BATCH_IP_COUNTS_SQL = _over_parsed(
     "SELECT timezone('UTC', arrived_at) AS batch_time, ip, count(*)::BIGINT AS cnt FROM parsed GROUP BY 1, 2"
 )
+# One report per arrival time, each made anew from all rows up to it.
+ACCESS_LOG_REPORT_TABLES_SQL = _over_parsed("""
+, t AS (SELECT DISTINCT arrived_at AS bt FROM parsed),
+r AS (SELECT bt, p.*, arrived_at > bt - INTERVAL 30 SECOND AS recent FROM t JOIN parsed p ON arrived_at <= bt),
+s AS (SELECT bt, count(*) AS a1, sum(content_size) // count(*) AS a2, min(content_size) AS a3, max(content_size) AS a4,
+             count(*) FILTER (recent) AS w1, sum(content_size) FILTER (recent) // count(*) FILTER (recent) AS w2,
+             min(content_size) FILTER (recent) AS w3, max(content_size) FILTER (recent) AS w4 FROM r GROUP BY 1),
+v AS (SELECT bt, 'endpoints' AS section, endpoint AS v, count(*) AS a, count(*) FILTER (recent) AS w, 0 AS least, 10 AS most FROM r GROUP BY 1, 3
+      UNION ALL SELECT bt, 'ips', ip, count(*), count(*) FILTER (recent), 10, 100 FROM r GROUP BY 1, 3),
+a AS (SELECT bt, section, v, most, row_number() OVER (PARTITION BY bt, section ORDER BY a DESC, v) AS rank FROM v WHERE a > least),
+w AS (SELECT bt, section, v, row_number() OVER (PARTITION BY bt, section ORDER BY w DESC, v) AS rank FROM v WHERE w > least)
+SELECT timezone('UTC', bt) AS batch_time, 'sizes' AS section, item, CAST(all_time AS VARCHAR) AS all_time, CAST(last_window AS VARCHAR) AS last_window
+FROM (SELECT bt, unnest(['count', 'avg', 'min', 'max']) AS item, unnest([a1, a2, a3, a4]::BIGINT[]) AS all_time, unnest([w1, w2, w3, w4]::BIGINT[]) AS last_window FROM s)
+UNION ALL
+SELECT timezone('UTC', bt), 'codes', CAST(response_code AS VARCHAR), CAST(count(*) AS VARCHAR), CAST(nullif(count(*) FILTER (recent), 0) AS VARCHAR) FROM r GROUP BY bt, response_code
+UNION ALL
+SELECT timezone('UTC', a.bt), a.section, CAST(a.rank AS VARCHAR), a.v, coalesce(w.v, '-')
+FROM a LEFT JOIN w ON a.bt = w.bt AND a.section = w.section AND a.rank = w.rank WHERE a.rank <= most
+""")
 ERROR_LINE_STREAM_SQL = "SELECT timezone('UTC', arrived_at) AS arrived_at, file_name, line FROM access_lines WHERE contains(line, 'error')"
 
 ENDPOINT_STATUS_MIX_SQL = _over_parsed(

@@ -111,18 +111,24 @@ def rejected_envelopes(raw: DataFrame, value: str = "value", strip: bool = True)
 
 
 def flatten_events(raw: DataFrame, value: str = "value", keep: Sequence[str] = (),
-                   hours: int = 8, strip: bool = True) -> DataFrame:
+                   hours: int = 8, strip: bool = True, with_rejects: bool = False) -> DataFrame:
     """One flat row per element of ``data.list`` of every valid envelope.
 
     ``keep`` names input columns carried through (such as the queue offset).
     ``create_date`` is CreateDate shifted ``hours`` ahead of UTC, and ``day``
     and ``hour`` are its partition keys. ``event_json`` keeps the event as JSON.
     An empty list gives no rows; invalid envelopes give none either.
+
+    ``with_rejects`` keeps one row without ``pos`` for each of these, so that events and
+    rejects come from one parse, and adds ``reject_reason`` and the rejected text, ``rejected``.
     """
     # No filter on the reason: a filter would be pushed below the staged
     # projections and re-run the parse chain. Invalid envelopes explode an
     # empty list instead.
     staged = _staged_envelopes(raw, value, strip)
+    explode = F.posexplode_outer if with_rejects else F.posexplode
+    reason = ["reject_reason"] if with_rejects else []
+    text = [F.when(F.col("reject_reason").isNotNull(), F.col(value)).alias("rejected")] if with_rejects else []
     local = F.col("_created") + F.expr(f"INTERVAL {int(hours)} HOURS")
     exploded = staged.select(
         *keep,
@@ -132,7 +138,9 @@ def flatten_events(raw: DataFrame, value: str = "value", keep: Sequence[str] = (
         *[F.try_variant_get("_msg", f"$.{f}", "string").alias(f) for f in SERVER_FIELDS],
         F.date_format(local, "yyyyMMdd").alias("day"),
         F.date_format(local, "HH").alias("hour"),
-        F.posexplode(F.when(F.col("reject_reason").isNull(), F.col("_items"))).alias("pos", "_event"),
+        *reason,
+        *text,
+        explode(F.when(F.col("reject_reason").isNull(), F.col("_items"))).alias("pos", "_event"),
     )
     return exploded.select(
         *keep,
@@ -145,6 +153,7 @@ def flatten_events(raw: DataFrame, value: str = "value", keep: Sequence[str] = (
         F.to_json("_event").alias("event_json"),
         "day",
         "hour",
+        *(c for c in ("reject_reason", "rejected") if with_rejects),
     )
 
 

@@ -93,6 +93,13 @@ def size_aggregates(cond: Column | None = None, prefix: str = "") -> list[Column
     ]
 
 
+def merge_stats(partials: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Put partial :func:`size_aggregates` of the same ``by`` columns together."""
+    return partials.groupBy(*by).agg(
+        F.sum("cnt").alias("cnt"), F.sum("total").alias("total"),
+        F.min("min_size").alias("min_size"), F.max("max_size").alias("max_size"))
+
+
 def with_average(stats: DataFrame, prefix: str = "") -> DataFrame:
     """Add ``avg_size``: total integer-divided by cnt, null when cnt is 0."""
     p = prefix
@@ -170,6 +177,32 @@ def sliding_window(ts: str | Column = "arrived_at", length: str = WINDOW_LENGTH,
     return F.window(ts, length, slide)
 
 
+def pane_stats(logs: DataFrame, by: Sequence[str] = (), ts: str = "arrived_at") -> DataFrame:
+    """Partial size statistics per ``step`` of the sliding windows and ``by`` columns."""
+    return logs.withColumn("step", F.window(ts, WINDOW_SLIDE)["start"]).groupBy("step", *by).agg(*size_aggregates())
+
+
+def over_windows(panes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Statistics per sliding window, put together from its steps: ``window_start,
+    window_end``, ``by`` and the size statistics. A log line is counted once, in its step,
+    and only the steps' few rows go into the six windows that hold them."""
+    stats = merge_stats(panes.withColumn("window", sliding_window("step")), ["window", *by])
+    return stats.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                        *by, "cnt", "total", "min_size", "max_size")
+
+
+def top_in_windows(counts: DataFrame, k: int = TOP_ENDPOINTS) -> DataFrame:
+    """The ``k`` most requested endpoints of each window."""
+    top = top_per_group(counts, ["window_start"], [F.desc("cnt"), F.asc("endpoint")], k, "rank")
+    return top.select("window_start", F.col("rank").cast("int"), "endpoint", "cnt")
+
+
+def frequent_in_windows(counts: DataFrame, threshold: int = FREQUENT_THRESHOLD, limit: int = FREQUENT_LIMIT) -> DataFrame:
+    """Clients with more than ``threshold`` requests in a window, at most ``limit`` each."""
+    often = counts.where(F.col("cnt") > threshold)
+    return top_per_group(often, ["window_start"], [F.desc("cnt"), F.asc("ip")], limit).select("window_start", "ip", "cnt")
+
+
 def last_window_flag(logs: DataFrame, ts: str = "arrived_at",
                      length_seconds: int = 30) -> Column:
     """True for rows with ``ts`` in (m - length, m], m the greatest ``ts``.

@@ -3,10 +3,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventyard.plans import weblogs as wl
+from eventyard.streaming import core
 
 
 def parsed_stream(lines: DataFrame) -> DataFrame:
@@ -45,42 +48,21 @@ def running_top_endpoints(logs: DataFrame, k: int = wl.TOP_ENDPOINTS) -> DataFra
     return wl.endpoint_counts(logs).orderBy(F.desc("cnt"), F.asc("endpoint")).limit(k)
 
 
-def windowed(logs: DataFrame, ts: str = "arrived_at", delay: str | None = None) -> DataFrame:
-    """Rows tagged with their sliding 30 s / 5 s windows.
-
-    Files can come in any order, so by default no row is too late and the state of
-    every window stays. With ``delay`` a watermark on ``ts`` lets Spark drop the state
-    of old windows, and with it rows that come later than that."""
-    if delay:
-        logs = logs.withWatermark(ts, delay)
-    return logs.withColumn("window", wl.sliding_window(ts))
-
-
-def windowed_request_count(logs: DataFrame) -> DataFrame:
-    return windowed(logs).groupBy("window").agg(F.count(F.lit(1)).alias("cnt"))
-
-
-def windowed_ip_counts(logs: DataFrame) -> DataFrame:
-    return wl.ip_counts(windowed(logs), by=["window"])
-
-
-def windowed_endpoint_counts(logs: DataFrame) -> DataFrame:
-    return wl.endpoint_counts(windowed(logs), by=["window"])
-
-
-def windowed_size_stats(logs: DataFrame) -> DataFrame:
-    return windowed(logs).groupBy("window").agg(*wl.size_aggregates())
-
+def keep_partials(logs: DataFrame, root: str, partial: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run a stream of logs until it is drained and return the partial statistics of all its
+    micro-batches, each written to a folder of its own.
 
-def batch_ip_traffic(logs: DataFrame) -> DataFrame:
-    """Bytes and requests per client within each arrival batch."""
-    return wl.ip_traffic(logs, by=[F.col("arrived_at").alias("batch_time")])
+    The partial rows add up when they are read, so nothing is kept as state: files may come
+    in any order, however late, and memory does not grow with the time covered."""
+    core.run(logs.writeStream.foreachBatch(core.batch_folder_sink(f"{root}/out", partial)), f"{root}/checkpoint")
+    return core.read_batches(logs.sparkSession, f"{root}/out")
 
 
 def event_time_request_counts(logs: DataFrame, delay: str = "1 minute") -> DataFrame:
     """Requests per sliding window of the request time ``ts``. Rows older than
     the watermark (latest ``ts`` minus ``delay``) are dropped as too late."""
-    return windowed(logs, "ts", delay).groupBy("window").agg(F.count(F.lit(1)).alias("cnt"))
+    window = wl.sliding_window("ts").alias("window")
+    return logs.withWatermark("ts", delay).groupBy(window).agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def error_lines(lines: DataFrame, term: str = "error") -> DataFrame:

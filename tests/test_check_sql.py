@@ -52,6 +52,15 @@ CASES = [
     (wl.windowed_log_stats, wl.WINDOWED_LOG_STATS_SQL),
     (wl.batch_ip_traffic, wl.BATCH_IP_TRAFFIC_SQL),
     (st.windowed_request_count, wl.WINDOWED_REQUEST_COUNT_SQL),
+    (st.windowed_ip_counts, wl.WINDOWED_IP_COUNTS_SQL),
+    (st.windowed_log_stats, wl.WINDOWED_LOG_STATS_SQL),
+    (st.windowed_frequent_ips, wl.WINDOWED_FREQUENT_IPS_SQL),
+    (wl.windowed_ip_counts, wl.WINDOWED_IP_COUNTS_SQL),
+    (wl.windowed_log_stats, wl.WINDOWED_LOG_STATS_SQL),
+    (wl.windowed_frequent_ips, wl.WINDOWED_FREQUENT_IPS_SQL),
+    (st.running_frequent_ips, wl.FREQUENT_IPS_SQL),
+    (st.batch_ip_traffic, wl.BATCH_IP_TRAFFIC_SQL),
+    (st.access_log_report_tables, wl.ACCESS_LOG_REPORT_TABLES_SQL),
     (st.running_size_stats, wl.CONTENT_SIZE_STATS_SQL),
     (st.running_top_endpoints, wl.TOP_ENDPOINTS_SQL),
     (rel.inner_join, rel.INNER_JOIN_SQL),

@@ -7,6 +7,8 @@ from eventyard.session import prepare
 from eventyard.streaming import core
 from eventyard.streaming import logs as sl
 
+from rows import bag
+
 SCHEMA = "arrived_at timestamp, file_name string, line string"
 
 
@@ -49,13 +51,10 @@ def test_windowed_stream_matches_batch(spark, tmp_path):
     land(spark, src, 0, 50)
     land(spark, src, 30, 50)
     lines = core.file_stream(spark, src, SCHEMA, max_files_per_trigger=1)
-    counts = sl.windowed_request_count(sl.parsed_stream(lines))
-    w = counts.writeStream.outputMode("update").foreachBatch(core.batch_folder_sink(f"{root}/out"))
-    core.run(w, f"{root}/checkpoint")
-    state = core.final_state(core.read_batches(spark, f"{root}/out"), ["window"])
+    state = wl.over_windows(sl.keep_partials(sl.parsed_stream(lines), root, wl.pane_stats))
     batch_rows, _ = wl.parse_access_logs(spark.read.schema(SCHEMA).parquet(src))
     expect = batch_rows.groupBy(wl.sliding_window("arrived_at").alias("window")).count()
-    assert sorted((r["window"]["start"], r["cnt"]) for r in state.collect()) == sorted(
+    assert sorted((r["window_start"], r["cnt"]) for r in state.collect()) == sorted(
         (r["window"]["start"], r["count"]) for r in expect.collect())
 
 
@@ -95,7 +94,11 @@ def test_ingest_resumes_without_loss_or_duplicates(spark, tmp_path):
     land(first)
     src, out = str(tmp_path / "src"), str(tmp_path / "out")
     rec = lambda: core.file_stream(spark, src, schema, max_files_per_trigger=1)
-    ingest.ingest_events(rec(), f"{out}/events", f"{out}/rejects", f"{out}/ck")
+    seen = {}
+    ingest.ingest_events(rec(), f"{out}/events", f"{out}/rejects", f"{out}/ck", on_batch=seen.__setitem__)
+    assert seen == {0: {"accepted": 6, "rejected": 1, "events": 12}}
+    # Consecutive offsets are kept as one interval.
+    assert spark.read.parquet(f"{out}/ck/offsets/batch=0").orderBy("first").select("kafka_partition", "first", "last").collect() == [(0, 0, 5), (1, 100, 100)]
     # A redelivery of record 5 and new records arrive; the job restarts from its checkpoint.
     # One partition lags a week behind; nothing of it is lost.
     lagging = [(i, 7, None, base - timedelta(days=7, seconds=i), env(i)) for i in range(3)]
@@ -136,8 +139,35 @@ def test_report_totals_accumulate_across_batches(spark, tmp_path):
     codes = {r["item"]: r["all_time"] for r in out.where(F.col("section") == "codes").collect()}
     expect = {str(r["response_code"]): str(r["cnt"]) for r in wl.response_code_counts(batch_rows).collect()}
     assert codes == expect
-    totals = spark.read.parquet(str(tmp_path / "job" / "totals"))
-    assert totals.select("batch").distinct().count() == 2
+    assert spark.read.parquet(str(tmp_path / "job" / "totals")).select("batch").distinct().count() == 2
+
+
+def test_reports_do_not_depend_on_how_the_stream_is_cut(spark, tmp_path, duck):
+    """Files that cut an arrival batch in two, one that comes late, a restart and a replay
+    give the reports of the whole table."""
+    from eventyard.jobs import weblogs
+    from eventyard.streaming import report
+
+    prepare(spark)
+    start = datetime(2026, 3, 1, 23, 59, 20)  # made-up lines on both sides of midnight
+    rows = [(start + timedelta(seconds=5 * (i // 7)), "f", f'10.0.0.{i * i % 11 % 4} - - [01/Mar/2026:00:00:07 +0000] '
+             f'"GET /e{i * i % 17} HTTP/1.1" {(200, 404, 500)[i % 97 // 48]} {i}') for i in range(160)]
+    parts = [rows[:10], rows[10:95], rows[120:], rows[95:120]]
+    src, root = str(tmp_path / "src"), str(tmp_path / "job")
+    for part in (parts[:2], parts[2:]):
+        for some in part:
+            spark.createDataFrame(some, SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        logs = sl.parsed_stream(core.file_stream(spark, src, SCHEMA, max_files_per_trigger=1))
+        made = report.access_log_reports(spark, logs, root)
+    con = duck.cursor()
+    con.execute(f"CREATE TEMP VIEW access_lines AS SELECT * FROM '{src}/*.parquet'")
+    want = bag(con.execute(weblogs.ACCESS_LOG_REPORT_TABLES_SQL).fetchall())
+    assert bag(made.collect()) == want
+    # The last micro-batch is replayed when its commit is missing.
+    for name in ("3", ".3.crc"):
+        (tmp_path / "job" / "checkpoint" / "commits" / name).unlink()
+    logs = sl.parsed_stream(core.file_stream(spark, src, SCHEMA, max_files_per_trigger=1))
+    assert bag(report.access_log_reports(spark, logs, root).collect()) == want
 
 
 def test_report_window_spans_batches(spark, tmp_path):

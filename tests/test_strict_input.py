@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from eventyard.plans import events as ev
 from eventyard.plans import profiles as pf
 from eventyard.plans import tags
+from eventyard.plans import weblogs as wl
 from eventyard.session import prepare
 from eventyard.sources import files
 from eventyard.streaming import core
@@ -59,7 +60,5 @@ def test_table_streams_read_folders_in_any_order(spark, tmp_path):
         rows = [(start + timedelta(hours=hour, seconds=5 * i), "f", f'192.0.2.{i} - - [01/Mar/2026:00:00:00 +0000] "GET /a HTTP/1.1" 200 {i + 1}') for i in range(4)]
         spark.createDataFrame(rows, "arrived_at timestamp, file_name string, line string").coalesce(1).write.mode("append").parquet(f"{tmp_path}/access_lines.parquet")
     logs = sl.parsed_stream(core.table_stream(spark, str(tmp_path), "access_lines", max_files_per_trigger=1))
-    writer = sl.windowed_request_count(logs).writeStream.outputMode("update").foreachBatch(core.batch_folder_sink(f"{tmp_path}/out"))
-    core.run(writer, f"{tmp_path}/checkpoint", skip_idle_batch=True)
-    final = core.final_state(core.read_batches(spark, f"{tmp_path}/out"), ["window"])
+    final = wl.over_windows(sl.keep_partials(logs, str(tmp_path / "job"), wl.pane_stats))
     assert final.agg(F.sum("cnt")).first()[0] == 3 * 4 * 6
