@@ -1,44 +1,29 @@
-"""User functions and per-partition transforms.
-
-``string_length`` is registered for SQL as an Arrow-batched function. The
-built-in ``length`` and ``utf16_length`` expressions do the same work without
-Python and are what the jobs use; the registered function exists for SQL users.
-"""
+"""Functions registered for SQL and per-partition transforms."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-
-def _code_points(s: pd.Series) -> pd.Series:
-    arr = pa.array(s, type=pa.string())
-    return pd.Series(pc.utf8_length(arr).to_pandas(), dtype="Int32")
 
 
-def _utf16_units(s: pd.Series) -> pd.Series:
-    # Characters outside the basic plane take two UTF-16 units.
-    arr = pa.array(s, type=pa.string())
-    astral = pc.count_substring_regex(arr, "[\\x{10000}-\\x{10FFFF}]")
-    return pd.Series(pc.add(pc.utf8_length(arr), astral).to_pandas(), dtype="Int32")
+def register_sql_function(spark: SparkSession, name: str, parameters: str, returns: str, body: str) -> str:
+    """Register ``name(parameters) -> returns`` for SQL, for this session, with an SQL
+    expression as its body. Spark puts the body in the caller's place, so it runs in
+    generated code like any other expression, without Python workers."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({parameters}) RETURNS {returns} RETURN {body}")
+    return name
 
 
 def register_string_length(spark: SparkSession, name: str = "stringLength") -> str:
-    """Register ``name(string) -> int``, the length in code points, for SQL."""
-    spark.udf.register(name, F.pandas_udf(_code_points, "int"))
-    return name
+    """Register ``name(string) -> int``, the length in code points."""
+    return register_sql_function(spark, name, "s STRING", "INT", "length(s)")
 
 
 def register_utf16_length(spark: SparkSession, name: str = "stringLengthUtf16") -> str:
-    """Register ``name(string) -> int``, the length in UTF-16 units (the legacy
-    Java count), for SQL."""
-    spark.udf.register(name, F.pandas_udf(_utf16_units, "int"))
-    return name
+    """Register ``name(string) -> int``, the length in UTF-16 units (the legacy Java count)."""
+    return register_sql_function(spark, name, "s STRING", "INT", "CAST(octet_length(encode(s, 'UTF-16BE')) DIV 2 AS INT)")
 
 
 def map_partitions(df: DataFrame, setup: Callable[[], object],

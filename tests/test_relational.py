@@ -79,3 +79,13 @@ def test_outer_join_matches_spark_left_join(spark):
     got = sorted(map(tuple, rel.outer_join(a, b, "k", "kk").select("k", "x", "kk", "y").collect()), key=repr)
     want = sorted(map(tuple, a.join(b, a.k == b.kk, "left").select("k", "x", "kk", "y").collect()), key=repr)
     assert got == want
+
+
+def test_sql_functions_run_without_python(spark):
+    from eventyard.operators import udf
+
+    udf.register_string_length(spark, "points")
+    udf.register_utf16_length(spark, "units")
+    found = spark.sql("SELECT points(s) AS p, units(s) AS u FROM VALUES ('aé😀'), (''), (NULL) AS t(s)")
+    assert [tuple(r) for r in found.collect()] == [(3, 4), (0, 0), (None, None)]
+    assert "Python" not in found._jdf.queryExecution().toString()
