@@ -19,6 +19,7 @@ from eventyard.jobs import events as event_jobs
 from eventyard.jobs import weblogs as log_jobs
 from eventyard.operators import layout, udf
 from eventyard.plans import events as ev
+from eventyard.plans import profiles as pf
 from eventyard.plans import warehouse as wh
 from eventyard.plans import weblogs as wl
 from eventyard.session import fresh_dir, load_table, prepare
@@ -168,6 +169,29 @@ def bucket_table_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.save_bucketed(cells, CELLS_TABLE, "row_key", CELL_BUCKETS, fresh_dir(spark, "bucketed"))
 
 
+def bucketed_device_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active days of each device beside its latest stored province, from two tables that
+    are bucketed by device alike: the join and both aggregates need no shuffle."""
+    prepare(spark)
+    cells = load_table(spark, data_dir, "profile_cells").where("family = 'user' AND qualifier = 'province'")
+    active, _rejected = pf.activity_fields(load_table(spark, data_dir, "activity_lines"))
+    cells = layout.save_bucketed(cells, "province_cells", "row_key", CELL_BUCKETS, fresh_dir(spark, "cells"))
+    active = layout.save_bucketed(active.select("dvid", "day"), "active_days", "dvid", CELL_BUCKETS, fresh_dir(spark, "days"))
+    days = active.groupBy("dvid").agg(F.count_distinct("day").alias("days"))
+    # Broadcasting a side would be right too, but both are large on a real store.
+    provinces = pf.newest_cells(cells).select("row_key", F.col("value").alias("province")).hint("merge")
+    return days.join(provinces, days["dvid"] == provinces["row_key"]).select("dvid", "province", "days")
+
+
+BUCKETED_DEVICE_JOIN_SQL = r"""
+WITH p AS (SELECT row_key, arg_max(struct_pack(v := value), (version, seq)).v AS province FROM profile_cells
+           WHERE family = 'user' AND qualifier = 'province' GROUP BY 1),
+a AS (SELECT DISTINCT day, split_part(line, chr(1), 1) AS dvid, line FROM activity_lines)
+SELECT dvid, province, count(DISTINCT day)::BIGINT AS days FROM a JOIN p ON dvid = row_key
+WHERE len(string_split(line, chr(1))) >= 6 GROUP BY 1, 2
+"""
+
+
 def cluster_urls_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     pages = load_table(spark, data_dir, "pages").select("page_id", "url")

@@ -19,6 +19,7 @@ from eventyard.streaming import core
 from eventyard.streaming import ingest
 from eventyard.streaming import logs as sl
 from eventyard.streaming import report
+from eventyard.streaming import visits
 
 PREVIEW_ROWS = 10
 
@@ -123,6 +124,15 @@ def stream_batch_ip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.groupBy("batch_time", "ip").agg(F.sum("cnt").alias("cnt"))
 
 
+def client_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of web clients that ended in half an hour of silence, from a stream of access logs.
+    A visit is put out once no late line can belong to it, an hour after that."""
+    root = fresh_dir(spark, "visits")
+    over = visits.closed_visits(_log_stream(spark, data_dir))
+    core.run(over.writeStream.outputMode("append").format("parquet").option("path", f"{root}/out"), f"{root}/checkpoint")
+    return spark.read.schema(visits.VISIT_SCHEMA).parquet(f"{root}/out")
+
+
 def error_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     root = fresh_dir(spark, "error-lines")

@@ -60,6 +60,7 @@ CASES = [
     (wl.windowed_frequent_ips, wl.WINDOWED_FREQUENT_IPS_SQL),
     (st.running_frequent_ips, wl.FREQUENT_IPS_SQL),
     (st.batch_ip_traffic, wl.BATCH_IP_TRAFFIC_SQL),
+    (st.client_visits, wl.CLIENT_VISITS_SQL),
     (st.access_log_report_tables, wl.ACCESS_LOG_REPORT_TABLES_SQL),
     (st.running_size_stats, wl.CONTENT_SIZE_STATS_SQL),
     (st.running_top_endpoints, wl.TOP_ENDPOINTS_SQL),
@@ -94,6 +95,7 @@ CASES = [
     (io.publish_event_hour, io.PUBLISH_EVENT_HOUR_SQL),
     (io.daily_click_job, io.DAILY_CLICK_JOB_SQL),
     (io.bucket_table_by_key, io.BUCKET_TABLE_BY_KEY_SQL),
+    (io.bucketed_device_join, io.BUCKETED_DEVICE_JOIN_SQL),
     (io.string_length_udf, io.STRING_LENGTH_UDF_SQL),
     (io.foreach_partition_sink, ev.DASHBOARD_METRICS_SQL),
     (io.partition_batched_transform, io.PARTITION_BATCHED_TRANSFORM_SQL),

@@ -191,3 +191,10 @@ def test_line_offsets_of_empty_and_oddly_named_and_split_files(spark, tmp_path):
         assert rows.rdd.getNumPartitions() > len(texts)
         got = [(r["path"].rsplit("/", 1)[1], r["offset"], r["line"]) for r in rows.collect()]
         assert len(got) == len(want) and set(got) == want
+
+
+def test_join_of_bucketed_tables_has_no_exchange(spark, sf01):
+    from eventyard.jobs import io
+
+    plan = io.bucketed_device_join(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan

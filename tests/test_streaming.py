@@ -197,3 +197,24 @@ def test_quarantine_agrees_with_validation(spark, sf01):
     expect = {r[0]: r[1] for r in events.envelope_reject_counts(spark, sf01).collect()}
     expect.pop("valid", None)
     assert by_reason == expect
+
+
+def test_visits_of_a_stream_equal_those_of_the_table(spark, tmp_path):
+    """Files out of order within the hour that the watermark allows, and a restart."""
+    from eventyard.streaming import visits
+
+    prepare(spark)
+    schema = "arrived_at timestamp, ip string, content_size long"
+    start = datetime(2026, 3, 1)
+    rows = [(start + timedelta(minutes=i * i % 1201), f"10.0.0.{i % 3}", i) for i in range(90)]
+    rows.sort()
+    rows += [(start + timedelta(days=2), "10.0.0.9", 1)]  # moves the watermark past all others
+    src, root = str(tmp_path / "src"), str(tmp_path / "job")
+    assert rows[31][0] - rows[30][0] < timedelta(hours=1)
+    for part in (rows[:30] + rows[31:32], rows[30:31] + rows[32:60], rows[60:]):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(src)
+        over = visits.closed_visits(core.file_stream(spark, src, schema, max_files_per_trigger=1))
+        core.run(over.writeStream.outputMode("append").format("parquet").option("path", f"{root}/out"), f"{root}/checkpoint")
+    want = visits.all_visits(spark.read.schema(schema).parquet(src)).where("ip != '10.0.0.9'")
+    assert want.count() > 3
+    assert bag(spark.read.parquet(f"{root}/out").collect()) == bag(want.collect())
