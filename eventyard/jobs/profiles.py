@@ -9,7 +9,7 @@ from eventyard.jobs import events as event_jobs
 from eventyard.plans import profiles as pf
 from eventyard.plans import tags as tg
 from eventyard.session import fresh_dir, load_table, prepare, quarantine
-from eventyard.sources.store import BucketedStore
+from eventyard.sources.store import KeyedTable
 
 # The day before the data's last day stands for "yesterday" in the nightly job.
 NIGHTLY_DAY = 20260314
@@ -176,20 +176,14 @@ def activity_puts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.activity_cells(_activity(spark, data_dir), with_first_day=False)
 
 
-def _cell_store(spark: SparkSession, data_dir: str) -> BucketedStore:
-    """A cell store loaded with the newest version of every existing cell."""
-    store = BucketedStore(spark, fresh_dir(spark, "cell-store"))
-    cells = _cells(spark, data_dir)
-    store.commit(pf.upsert_cells(cells.limit(0), cells))
-    return store
-
-
 def upsert_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply activity puts to the cell store, rewriting only touched buckets
-    into a new snapshot, and read the new snapshot back."""
-    store = _cell_store(spark, data_dir)
-    pf.merge_into_store(store, activity_puts(spark, data_dir))
-    return store.read().select(*pf.CELL_COLUMNS)
+    """Apply activity puts to a table of all stored cells, rewriting only the buckets of the
+    devices put, and read it back."""
+    table = KeyedTable(spark, fresh_dir(spark, "cells"), "row_key", pf.CELL_SCHEMA)
+    cells = _cells(spark, data_dir)
+    table.replace(pf.upsert_cells(cells.limit(0), cells))
+    table.merge(activity_puts(spark, data_dir), pf.upsert_cells)
+    return table.read()
 
 
 def _updates(spark: SparkSession, data_dir: str, start: int | None, end: int | None) -> DataFrame:
@@ -205,41 +199,40 @@ def _updates(spark: SparkSession, data_dir: str, start: int | None, end: int | N
     return pf.versioned_updates(addresses, activity, pf.pivot_survey(cells, per_day=True))
 
 
-def _profile_store(spark: SparkSession, data_dir: str, root: str | None, until: int | None = None) -> BucketedStore:
-    """The standing profile store at ``root``. A new one starts from the existing user
-    cells and, with ``until``, the updates of all days up to that one."""
-    cells = _cells(spark, data_dir)
-    store = BucketedStore(spark, root or fresh_dir(spark, "profiles"), key="dvid")
-    if not store.manifest():
-        store.buckets = max(store.buckets, cells.count() // CELLS_PER_BUCKET)
-        parts = [pf.versioned_cells(cells.where(F.col("family") == pf.USER_FAMILY))]
-        if until is not None:
-            parts.append(_updates(spark, data_dir, None, until))
-        store.commit(pf.newest_values(*parts))
-    return store
+def _stored_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile store's user cells as partial versioned profiles."""
+    return pf.versioned_cells(_cells(spark, data_dir).where(F.col("family") == pf.USER_FAMILY))
+
 
+def _merged(spark: SparkSession, data_dir: str, root: str | None, updates: DataFrame, *before: DataFrame) -> DataFrame:
+    """Profiles after ``updates``, kept in the table at ``root`` or else in a new one.
 
-def _merged(store: BucketedStore, updates: DataFrame) -> DataFrame:
-    """The store's profiles after ``updates``; only the buckets of updated devices are rewritten."""
-    pf.merge_into_store(store, pf.newest_values(updates), pf.newest_values, pf.PROFILE_SCHEMA)
-    return pf.plain_profile(store.read(schema=pf.PROFILE_SCHEMA))
+    A standing table has the buckets of updated devices rewritten. A new one is written once,
+    from one aggregate over the user cells, the updates ``before`` and ``updates``."""
+    size = _cells(spark, data_dir).count() // CELLS_PER_BUCKET
+    table = KeyedTable(spark, root or fresh_dir(spark, "profiles"), "dvid", pf.PROFILE_SCHEMA, buckets=max(16, size))
+    if table.is_new:
+        table.replace(pf.newest_values(_stored_values(spark, data_dir), *before, updates))
+    else:
+        table.merge(pf.newest_values(updates), pf.newest_values)
+    return pf.plain_profile(table.read())
 
 
 def merge_profiles(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """All days of updates merged into one profile per device. ``root`` names a standing
-    store that is kept between runs; without it a new one is made."""
+    table that is kept between runs."""
     return backfill_profiles(spark, data_dir, None, None, root)
 
 
 def backfill_profiles(spark: SparkSession, data_dir: str, start: int | None = BACKFILL_START,
                       end: int | None = BACKFILL_END, root: str | None = None) -> DataFrame:
     """Updates of an inclusive day range applied in one run."""
-    return _merged(_profile_store(spark, data_dir, root), _updates(spark, data_dir, start, end))
+    return _merged(spark, data_dir, root, _updates(spark, data_dir, start, end))
 
 
 def daily_profile_refresh(spark: SparkSession, data_dir: str, day: int = NIGHTLY_DAY,
                           root: str | None = None) -> DataFrame:
-    """The nightly refresh: one day's updates merged into the store."""
+    """The nightly refresh: one day's updates merged into the profiles."""
     return backfill_profiles(spark, data_dir, day, day, root)
 
 
@@ -249,8 +242,8 @@ def profile_snapshot_increment(spark: SparkSession, data_dir: str, day: int = NI
 
     The first run at ``root`` makes that snapshot; later runs find it there, read only the
     lines and cells of their own day, and a repeated run changes nothing."""
-    store = _profile_store(spark, data_dir, root, until=day - 1)
-    return _merged(store, _updates(spark, data_dir, day, day))
+    updates, before = _updates(spark, data_dir, day, day), _updates(spark, data_dir, None, day - 1)
+    return _merged(spark, data_dir, root, updates, before)
 
 
 def device_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -282,21 +282,6 @@ def activity_cells(activity: DataFrame, with_first_day: bool = True) -> DataFram
              F.col("_kv.ver").alias("version"), "seq", F.col("_kv.v").alias("value"))
 
 
-def merge_into_store(store, updates: DataFrame, combine=upsert_cells, schema: str = CELL_SCHEMA) -> None:
-    """Merge ``updates`` into a ``BucketedStore``, rewriting only the buckets they
-    touch. ``combine(stored rows, updates)`` gives the new rows of those buckets."""
-    updates = updates.persist()
-    try:
-        touched = store.touched_buckets(updates)
-        if not touched:
-            return
-        current = store.read(touched, schema=schema)
-        base = current if current is not None else updates.limit(0)
-        store.commit(combine(base, updates), touched)
-    finally:
-        updates.unpersist()
-
-
 # A versioned profile has one row per device. Each column holds the version, sequence
 # and value of its newest value, so later updates merge without the inputs behind it.
 VERSIONED = "struct<version:bigint,seq:bigint,value:string>"

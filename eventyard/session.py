@@ -100,12 +100,6 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a reliable checkpoint in the shared folder."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a CPU-heavy step over the cluster when the scan gives too few tasks.
 

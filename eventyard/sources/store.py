@@ -1,184 +1,67 @@
-"""A versioned snapshot store on plain files.
+"""A keyed table of Parquet files that takes merges.
 
-Parquet has no in-place update, and a job must never overwrite the folder it
-reads. A store is a folder of immutable snapshots plus a small pointer that
-names the live one: a job writes its result to a new snapshot folder and only
-then adds a newer pointer record. Readers see either the old or the new snapshot, and a
-failed job leaves the old one live.
+Rows are partitioned by a hash of their key, so a merge reads and rewrites only the
+buckets that its updates touch. The new rows of these buckets are first written to a folder
+of their own, because a job must not overwrite what it reads, and then take the buckets'
+place through Spark's dynamic partition overwrite. The number of buckets is a partition
+column too: the first merge sets it, and each later one finds it in the table.
 
-Snapshots are bucketed by a hash of the row key: all rows of one ``bucket``
-are in one file, sorted by bucket and key, so a filter on ``bucket`` skips
-most files through Parquet statistics and later jobs can restrict work to the
-buckets an update touches. The folder stays flat, so reading a snapshot needs
-one listing, not one per bucket.
+One merge runs at a time. If the job dies while Spark puts the new buckets in place, their
+full rows are in the folder named ``<root>-merges/<merge>``; :meth:`KeyedTable.replace` with
+these rows completes it.
 """
 
 from __future__ import annotations
 
-import json
-import time
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-POINTER = "_pointers"
-DEFAULT_BUCKETS = 64
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def write_small_file(spark: SparkSession, path: str, text: str, replace: bool = False) -> None:
-    """Write a small metadata file through the Hadoop file system (no job).
-    An existing file is an error unless ``replace`` (for files a replayed
-    step owns, such as a batch's own marker)."""
-    _, hpath, fs = _fs(spark, path)
-    out = fs.create(hpath, replace)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_small_file(spark: SparkSession, path: str) -> str:
-    jvm, hpath, fs = _fs(spark, path)
-    stream = fs.open(hpath)
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
-def write_pointer(spark: SparkSession, root: str, target: str) -> None:
-    """Record ``target`` as the live snapshot of ``root``. Pointers are only
-    ever added (one small file per commit, named by time), never overwritten,
-    so a failure can never leave a store without a pointer."""
-    stamp = int(time.time() * 1000)
-    write_small_file(spark, f"{root}/{POINTER}/{stamp:015d}-{uuid.uuid4().hex[:8]}", target)
-
-
-def read_pointer(spark: SparkSession, root: str) -> str | None:
-    """The newest recorded snapshot of ``root``, or None for a new store."""
-    _, hpath, fs = _fs(spark, f"{root}/{POINTER}")
-    if not fs.exists(hpath):
-        return None
-    names = sorted(st.getPath().getName() for st in fs.listStatus(hpath))
-    if not names:
-        return None
-    return read_small_file(spark, f"{root}/{POINTER}/{names[-1]}")
-
-
-def bucket_of(key: str, buckets: int = DEFAULT_BUCKETS):
-    """Stable bucket number of a key column."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-class SnapshotStore:
-    """Immutable snapshots below ``root`` with a pointer to the live one."""
-
-    def __init__(self, spark: SparkSession, root: str, key: str = "row_key",
-                 buckets: int = DEFAULT_BUCKETS):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.key = key
-        self.buckets = buckets
-
-    def current_path(self) -> str | None:
-        return read_pointer(self.spark, self.root)
-
-    def read(self) -> DataFrame | None:
-        path = self.current_path()
-        if path is None:
-            return None
-        return self.spark.read.parquet(path).drop("bucket")
-
-    def commit(self, df: DataFrame) -> str:
-        """Write ``df`` as a new snapshot, then switch the pointer to it."""
-        path = f"{self.root}/snapshot-{uuid.uuid4().hex[:12]}"
-        staged = df.withColumn("bucket", bucket_of(self.key, self.buckets))
-        (staged.repartition(self.buckets, "bucket").sortWithinPartitions("bucket", self.key)
-            .write.mode("errorifexists").parquet(path))
-        write_pointer(self.spark, self.root, path)
-        return path
-
-
-
-
-class BucketedStore:
-    """A cell table kept as immutable bucket folders listed by a manifest.
-
-    Every snapshot writes only the buckets it changes, into a new folder, and
-    a new manifest names, for every bucket, the folder holding its current
-    rows: untouched buckets keep pointing at the folders of earlier snapshots.
-    The pointer then switches to the new manifest. Nothing is rewritten in
-    place, a failed merge leaves the previous manifest live, and a day's merge
-    costs the buckets it touches rather than the whole store. The manifest also
-    keeps the number of buckets, which a store has for good; ``buckets`` counts for a
-    new store only. Up to ``WRITERS`` tasks write the rows of one bucket.
-    """
-
-    WRITERS = 8
-
-    def __init__(self, spark: SparkSession, root: str, key: str = "row_key",
-                 buckets: int = 16):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.key = key
-        saved = self._saved()
-        self.buckets = saved["buckets"] if saved else buckets
-
-    def _fs(self):
-        jvm, _, fs = _fs(self.spark, self.root)
-        return jvm, fs
-
-    def _saved(self) -> dict | None:
-        path = read_pointer(self.spark, self.root)
-        return None if path is None else json.loads(read_small_file(self.spark, path))
-
-    def manifest(self) -> dict[int, str]:
-        """bucket -> folder of its current rows (empty for a new store)."""
-        saved = self._saved()
-        return {int(b): p for b, p in saved["folders"].items()} if saved else {}
-
-    def read(self, buckets=None, schema=None) -> DataFrame | None:
-        """Rows of all buckets, or of the listed ones only."""
-        entries = self.manifest()
-        paths = [p for b, p in sorted(entries.items()) if buckets is None or b in buckets]
-        if not paths:
-            return None
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*paths)
-
-    def commit(self, df: DataFrame, buckets=None) -> str:
-        """Write ``df``'s rows as a new snapshot. With ``buckets`` only those
-        buckets are replaced (``df`` must hold all their rows); without, the
-        whole store is replaced."""
-        jvm, fs = self._fs()
-        folder = f"{self.root}/snapshot-{uuid.uuid4().hex[:12]}"
-        staged = df.withColumn("bucket", bucket_of(self.key, self.buckets))
-        if buckets is not None:
-            staged = staged.where(F.col("bucket").isin(list(buckets)))
-        writer = F.pmod(F.xxhash64(F.lit("writer"), F.col(self.key)), F.lit(self.WRITERS))
-        staged.repartition("bucket", writer).write.partitionBy("bucket").parquet(folder)
-        written = {}
-        for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(folder)):
-            name = st.getPath().getName()
-            if name.startswith("bucket="):
-                written[int(name[len("bucket="):])] = f"{folder}/{name}"
-        entries = {} if buckets is None else {
-            b: p for b, p in self.manifest().items() if b not in set(buckets)}
-        entries.update(written)
-        manifest_path = f"{self.root}/manifest-{uuid.uuid4().hex[:12]}.json"
-        write_small_file(self.spark, manifest_path, json.dumps(
-            {"buckets": self.buckets, "folders": {str(b): p for b, p in sorted(entries.items())}}))
-        write_pointer(self.spark, self.root, manifest_path)
-        return manifest_path
-
-    def touched_buckets(self, updates: DataFrame) -> list[int]:
-        """Buckets an update frame touches (at most ``buckets`` numbers)."""
-        rows = updates.select(bucket_of(self.key, self.buckets).alias("b")).distinct().collect()
-        return sorted(r["b"] for r in rows)
+PARTITIONS = ["buckets", "bucket"]
+#: Tasks that write the rows of one bucket, at most.
+WRITERS = 8
+
+
+class KeyedTable:
+    """Rows of ``schema`` below ``root``, found by ``key``. ``buckets`` counts for a new table."""
+
+    def __init__(self, spark: SparkSession, root: str, key: str, schema: str, buckets: int = 16):
+        self._spark, self._root, self._key, self._schema = spark, root.rstrip("/"), key, schema
+        # Adds no rows, but makes the folder of a new table.
+        spark.createDataFrame([], f"{schema}, buckets int, bucket int").write.mode("append").partitionBy(*PARTITIONS).parquet(self._root)
+        first = self._rows().select("buckets").first()
+        self.is_new = first is None
+        self.buckets = buckets if self.is_new else first["buckets"]
+
+    def _rows(self) -> DataFrame:
+        return self._spark.read.schema(f"{self._schema}, buckets int, bucket int").parquet(self._root)
+
+    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        """All rows, or those of the listed buckets only."""
+        rows = self._rows()
+        return (rows if buckets is None else rows.where(F.col("bucket").isin(list(buckets)))).drop(*PARTITIONS)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of all buckets that they belong to."""
+        writer = F.pmod(F.xxhash64(F.lit("writer"), F.col(self._key)), F.lit(WRITERS))
+        placed = rows.withColumns({"buckets": F.lit(self.buckets), "bucket": self._bucket()})
+        (placed.repartition("bucket", writer).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*PARTITIONS).parquet(self._root))
+
+    def merge(self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Merge ``updates``. ``combine(stored rows, updates)`` gives the new rows of the buckets
+        touched; it must keep every key."""
+        updates = updates.persist()
+        try:
+            touched = [r["bucket"] for r in updates.select(self._bucket().alias("bucket")).distinct().collect()]
+            if touched:
+                aside = f"{self._root}-merges/{uuid.uuid4().hex[:12]}"
+                combine(self.read(touched), updates).write.parquet(aside)
+                self.replace(self._spark.read.schema(self._schema).parquet(aside))
+        finally:
+            updates.unpersist()
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64(self._key), F.lit(self.buckets)).cast("int")

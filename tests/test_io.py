@@ -7,7 +7,7 @@ from eventyard.operators import layout
 from eventyard.plans import warehouse as wh
 from eventyard.session import prepare
 from eventyard.sources import files, hadoop
-from eventyard.sources.store import SnapshotStore
+from eventyard.sources.store import KeyedTable
 
 
 def test_csv_round_trip_multiline(spark, tmp_path):
@@ -93,16 +93,6 @@ def test_dynamic_day_overwrite(spark, tmp_path):
     assert spark.read.parquet(path).count() == 2
 
 
-def test_snapshot_store_switches_after_write(spark, tmp_path):
-    prepare(spark)
-    store = SnapshotStore(spark, str(tmp_path / "store"))
-    assert store.read() is None
-    first = store.commit(spark.createDataFrame([("k1", 1)], "row_key string, v int"))
-    second = store.commit(spark.createDataFrame([("k1", 2), ("k2", 3)], "row_key string, v int"))
-    assert first != second and os.path.exists(first.replace("file:", ""))
-    assert sorted(map(tuple, store.read().collect())) == [("k1", 2), ("k2", 3)]
-
-
 def test_host_clustering(spark):
     prepare(spark)
     urls = [("http://a.com/1",), ("http://a.com/2",), ("http://b.org/x",), ("bad url",), (None,)] * 3
@@ -133,25 +123,31 @@ def test_stream_to_text(spark, tmp_path):
     assert sorted(r[0] for r in spark.read.text(str(tmp_path / "out")).collect()) == ["a", "b"]
 
 
-def test_bucketed_store_rewrites_only_touched_buckets(spark, tmp_path):
+def files_by_bucket(path):
+    found = {}
+    for file in path.rglob("*.parquet"):
+        found.setdefault(file.parent.name, set()).add(file.name)
+    return found
+
+
+def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
     from eventyard.plans import profiles as pf
-    from eventyard.sources.store import BucketedStore
 
     prepare(spark)
     base = spark.createDataFrame([(f"d{i}", "user", "uid", 1, i, f"u{i}") for i in range(40)], pf.CELL_SCHEMA)
-    store = BucketedStore(spark, str(tmp_path / "cells"), buckets=8)
-    store.commit(base)
-    before = store.manifest()
+    table = KeyedTable(spark, str(tmp_path / "cells"), "row_key", pf.CELL_SCHEMA, buckets=8)
+    assert table.is_new and table.read().count() == 0
+    table.replace(base)
+    before = files_by_bucket(tmp_path / "cells")
     updates = spark.createDataFrame([("d3", "user", "uid", 2, 0, "new"), ("d3", "user", "os", 2, 0, "ios"),
                                      ("d99", "user", "uid", 1, 0, "x")], pf.CELL_SCHEMA)
-    touched = store.touched_buckets(updates)
-    pf.merge_into_store(store, updates)
-    after = store.manifest()
-    assert all(after[b] == before[b] for b in before if b not in touched)
-    assert all(after[b] != before.get(b) for b in touched)
-    got = sorted(map(tuple, store.read().select(*pf.CELL_COLUMNS).collect()))
-    want = sorted(map(tuple, pf.upsert_cells(base, updates).collect()))
-    assert got == want
+    again = KeyedTable(spark, str(tmp_path / "cells"), "row_key", pf.CELL_SCHEMA, buckets=99)
+    assert not again.is_new and again.buckets == 8
+    again.merge(updates, pf.upsert_cells)
+    again.merge(updates.limit(0), pf.upsert_cells)
+    after = files_by_bucket(tmp_path / "cells")
+    assert 1 <= sum(after[b] != before.get(b) for b in after) <= 2 and before.keys() <= after.keys()
+    assert sorted(map(tuple, table.read().collect())) == sorted(map(tuple, pf.upsert_cells(base, updates).collect()))
 
 
 def test_delimited_round_trip_keeps_nulls_in_place(spark, tmp_path):

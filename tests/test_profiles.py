@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from eventyard.jobs import profiles as jobs
 from eventyard.plans import profiles as pf
 from eventyard.session import prepare
-from eventyard.sources.store import BucketedStore
 
 # Made-up device addresses for the tests (real place names, invented streets).
 ADDRESSES = [
@@ -166,9 +165,9 @@ def test_daily_increment_in_a_standing_store(spark, tmp_path):
     assert (first["d7"]["cha"], first["d7"]["add_dt"], first["d7"]["last_dt"]) == ("store", "2026-03-01", "2026-03-02")
     assert first["d8"]["uid"] == "u8" and first["d1"]["cityname"] == "杭州"
 
-    before = BucketedStore(spark, root, key="dvid").manifest()
+    before = {f.parent.name: f.name for f in (tmp_path / "store").rglob("*.parquet")}
     again = {r["dvid"]: r for r in jobs.profile_snapshot_increment(spark, data, 20260302, root).collect()}
-    after = BucketedStore(spark, root, key="dvid").manifest()
+    after = {f.parent.name: f.name for f in (tmp_path / "store").rglob("*.parquet")}
     assert again == first
     assert sum(before[b] != after[b] for b in before) == 1
 
