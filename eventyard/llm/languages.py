@@ -91,7 +91,8 @@ def fit(sample: DataFrame, label: str = "lang", switch_penalty: float = 6.0) ->
     """Learn from a bounded sample of texts with a known language.
 
     Letter groups are counted on the executors, by language; the result is one row of
-    counts per language.
+    counts per language. Without any text of a known language the model knows none, and
+    every prediction is ``und``.
     """
     schema = "lang string, grams binary, scripts binary"
 
@@ -121,7 +122,7 @@ def fit(sample: DataFrame, label: str = "lang", switch_penalty: float = 6.0) ->
         counts[row["lang"]] = counts.get(row["lang"], 0) + both
     languages = sorted(counts)
     if not languages:
-        raise ValueError("no text with a known language to learn from")
+        return LanguageModel([], np.zeros((GRAMS, 0), np.float32), np.zeros((len(SCRIPTS), 0), bool), switch_penalty)
     table = np.array([counts[language] for language in languages])
     seen, scripts = table[:, :GRAMS] + 0.5, table[:, GRAMS:]
     log_share = np.log(seen / seen.sum(1, keepdims=True))
@@ -139,11 +140,11 @@ def best_paths(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.nd
     starts = (np.cumsum(lengths) - lengths)[order]
     steps = int(lengths.max(initial=0))
     running = np.searchsorted(-lengths[order], -np.arange(steps), side="left")
-    path = np.zeros(len(scores), np.int8)
+    path = np.zeros(len(scores), np.int16)
     if not steps:
         return path
-    came_from = np.zeros(scores.shape, np.int8)
-    stay = np.arange(scores.shape[1], dtype=np.int8)
+    came_from = np.zeros(scores.shape, np.int16)
+    stay = np.arange(scores.shape[1], dtype=np.int16)
     total = scores[starts[:running[0]]]
     final = total.copy()
     for step in range(1, steps):
@@ -182,6 +183,8 @@ def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
     All other columns are passed on; columns already called so are replaced.
     """
     documents = documents.drop("lang_pred", "score")
+    if not model.languages:
+        return documents.select("*", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
     schema = T.StructType([*documents.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -43,8 +43,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, limit:
 
     The ids are picked from the narrow label table; having a known bound, they
     are broadcast, so the texts of all other documents are never moved. A label
-    that repeats for one id counts once, by its smallest value. Columns of the
-    result: those of ``documents`` and ``label``.
+    that repeats for one id counts once, by its smallest value, and so does a document, by
+    its text of smallest hash. Columns of the result: those of ``documents`` and ``label``.
     """
     chosen = (
         labels.where(F.col(label).isNotNull() & training_row())
@@ -52,7 +52,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, limit:
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
         .withColumnRenamed("doc_id", "__id")
     )
-    return (
-        documents.drop(label).join(F.broadcast(chosen), F.col("doc_id") == F.col("__id"))
-        .drop("__id").withColumnRenamed("__label", label)
-    )
+    documents = documents.drop(label)
+    found = documents.join(F.broadcast(chosen), F.col("doc_id") == F.col("__id")).withColumnRenamed("__label", label)
+    one = F.min_by(F.struct(*documents.columns, label), F.struct(F.xxhash64("text"), "text"))
+    return found.groupBy("__id").agg(one.alias("one")).select("one.*")
