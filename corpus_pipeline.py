@@ -17,25 +17,34 @@ from eventyard.llm.tables import TRAINING_ROWS, vocabulary_path
 from eventyard.session import load_table
 
 
-def _with_length(documents: DataFrame) -> DataFrame:
-    """Bring ``n_chars``, where there is one, in line with a changed text."""
-    return documents.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in documents.columns else documents
+def _bundled(docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` and ``source``, with all columns but the text once more in ``own``.
+
+    Operators add columns of their own, which a document's columns may be called like too."""
+    named = [c for c in ("doc_id", "text", "source") if c in docs.columns]
+    return docs.select(*named, F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("own"))
+
+
+def _restored(result: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` with the text of ``result``; ``n_chars``, where there is one, is its length."""
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return result.select(*((new[c] if c in new else F.col("own")[c]).alias(c) for c in docs.columns))
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that are more likely good than bad."""
+    """Keep documents that are more likely good than bad. Null and empty texts are scored like
+    others, equal rows alike; without labels every document stays."""
     prepare_text(spark)
     labels = load_table(spark, sf_dir, "labels")
     model = quality.fit(labelled_sample(docs.select("doc_id", "text"), labels, "quality", TRAINING_ROWS))
-    scored = quality.judge(docs, model, threshold=0.5)
-    return scored.where("predicted = 1").select(docs.columns)
+    return _restored(quality.judge(_bundled(docs), model, threshold=0.5).where("predicted = 1"), docs)
 
 
 def delete_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document holds. Every document
     stays; one that repeats earlier ones in full is left with an empty text."""
     prepare_text(spark)
-    return _with_length(shared_lines.delete_shared_blocks(docs).select(docs.columns))
+    return _restored(shared_lines.delete_shared_blocks(_bundled(docs)), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +64,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source to its target: weights 1, 2, 3 in turn, three repeats at most."""
     prepare_text(spark)
-    sized = docs.withColumns({"size": mixing.n_words(), "draw": F.xxhash64("doc_id", "text")})
-    return _with_length(mixing.repeat_taken(mixing.mix_documents(sized, max_epochs=3)).select(docs.columns))
+    sized = _bundled(docs).withColumns({"size": mixing.n_words(), "draw": F.xxhash64("doc_id", "text")})
+    return _restored(mixing.repeat_taken(mixing.mix_documents(sized, max_epochs=3)), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
