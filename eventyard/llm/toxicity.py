@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventyard.llm.words import WordTable, bare_word, texts_of
+from eventyard.llm.words import WordTable, bare_word, words_of
 
 BUCKETS = 1 << 20
 #: A word counts in full and by its first four, five and six letters.
@@ -44,15 +44,18 @@ def word_features(words: list[bytes]) -> np.ndarray:
 
 
 def _features(batches: Iterator[pa.RecordBatch], keep: np.ndarray | None = None):
-    """Per batch: the batch, and for every text its distinct buckets. With ``keep``, a
-    column number per bucket, only kept features remain, as (column, times) pairs."""
-    table = WordTable(word_features if keep is None else lambda words: np.append(keep, -1)[word_features(words)])
+    """Per batch: the batch, and the buckets of its texts as text, bucket and times, in order
+    of the texts. With ``keep``, a column number per bucket, only kept features remain."""
+    columns = None if keep is None else np.append(keep, -1)
+    table = WordTable(word_features if keep is None else lambda words: columns[word_features(words)])
     for batch in batches:
-        rows = []
-        for text in texts_of(batch):
-            found = table(text.split()).ravel()
-            rows.append(np.unique(found[found >= 0], return_counts=True))
-        yield batch, rows
+        distinct, which, offsets = words_of(batch.column("text"))
+        found = table(distinct)
+        text = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
+        use = (found >= 0).any(1)[which]
+        found, text = found[which[use]], text[use]
+        key, times = np.unique((text[:, None] * BUCKETS + found)[found >= 0], return_counts=True)
+        yield batch, key // BUCKETS, key % BUCKETS, times
 
 
 @dataclass
@@ -105,20 +108,20 @@ def graded(toxic: np.ndarray, typical: np.ndarray, grades: int) -> np.ndarray:
     return out
 
 
-def fit(sample: DataFrame, label: str = "toxic", grades: int = 3, max_features: int = 4096) -> OrdinalModel:
+def fit(sample: DataFrame, label: str = "toxic", grades: int = 3) -> OrdinalModel:
     """Fit on a bounded labelled sample.
 
     ``label`` is 0 for harmless texts. If it has values above 1 they are taken as the
     grades, otherwise ``grades`` degrees are made. Features are counted on the
     executors; kept are those found in at least 1 % of the toxic texts and over seven
-    times as often there as elsewhere, at most ``max_features``.
+    times as often there as elsewhere.
     """
     def buckets(batches):
-        for batch, rows in _features(batches):
+        for batch, text, bucket, times in _features(batches):
+            cut = np.searchsorted(text, np.arange(1, batch.num_rows))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([b.astype(np.int32).tobytes() for b, _ in rows], pa.binary()),
-                 pa.array([np.minimum(t, 255).astype(np.uint8).tobytes() for _, t in rows], pa.binary()),
-                 batch.column(label).cast(pa.int64())], ["buckets", "times", "label"])
+                [pa.array([b.tobytes() for b in np.split(c.astype(np.int32), cut)][:batch.num_rows], pa.binary()) for c in (bucket, times)]
+                + [batch.column(label).cast(pa.int64())], ["buckets", "times", "label"])
 
     found = sample.select("text", label).mapInArrow(buckets, "buckets binary, times binary, label long").collect()
     marks = np.array([r["label"] for r in found], np.int64)
@@ -127,13 +130,12 @@ def fit(sample: DataFrame, label: str = "toxic", grades: int = 3, max_features:
     own = [np.frombuffer(r["buckets"], np.int32) for r in found]
     row = np.repeat(np.arange(len(own)), [len(b) for b in own])
     bucket = np.concatenate(own)
-    times = np.concatenate([np.frombuffer(r["times"], np.uint8) for r in found]).astype(float)
+    times = np.concatenate([np.frombuffer(r["times"], np.int32) for r in found]).astype(float)
     toxic = marks > 0
     bad, good = np.bincount(bucket[toxic[row]], minlength=BUCKETS), np.bincount(bucket[~toxic[row]], minlength=BUCKETS)
     odds = np.log((bad + 0.1) / (toxic.sum() + 0.2)) - np.log((good + 0.1) / ((~toxic).sum() + 0.2))
     weight = odds * np.sqrt(bad) * (bad >= max(3, 0.01 * toxic.sum())) * (odds > 2)
-    kept = np.argsort(-weight, kind="stable")[:max_features]
-    kept = kept[weight[kept] > 0]
+    kept = np.flatnonzero(weight > 0)
     columns = np.full(BUCKETS, -1)
     columns[kept] = np.arange(len(kept))
     use = columns[bucket] >= 0
@@ -153,9 +155,8 @@ def severity(documents: DataFrame, model: OrdinalModel) -> DataFrame:
                            T.StructField("grade", T.IntegerType()), T.StructField("toxic", T.BooleanType())])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, rows in _features(batches, model.columns):
-            margin = np.array([model.weights[c] @ (1 + np.log(np.minimum(t, 255))) for c, t in rows])
-            above = model.above(margin.reshape(-1))
+        for batch, text, column, times in _features(batches, model.columns):
+            above = model.above(np.bincount(text, model.weights[column] * (1 + np.log(times)), batch.num_rows))
             grade = (above > 0.5).sum(1)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(above.sum(1)), pa.array(grade, pa.int32()), pa.array(grade > 0)],
