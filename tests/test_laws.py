@@ -48,9 +48,9 @@ def test_hosts_share_a_partition(spark, sf01):
 
 def test_log_report_agrees_with_the_comparisons(spark, sf01):
     report = st.access_log_report(spark, sf01)
-    endpoints = {r["rank"]: (r["all_time"], r["last_window"])
+    endpoints = {int(r["item"]): (r["all_time"], r["last_window"])
                  for r in report.where(F.col("section") == "endpoints").collect()}
-    ranks = {r["rank"]: (r["all_time"], r["last_window"]) for r in wl.compare_rankings(spark, sf01).collect()}
+    ranks = {int(r["item"]): (r["all_time"], r["last_window"]) for r in wl.compare_rankings(spark, sf01).collect()}
     assert endpoints == ranks
     sizes = {r["item"]: r["all_time"] for r in report.where(F.col("section") == "sizes").collect()}
     assert sizes["count"] == str(wl.content_size_stats(spark, sf01).first()["cnt"])
