@@ -204,6 +204,11 @@ def _stored_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.versioned_cells(_cells(spark, data_dir).where(F.col("family") == pf.USER_FAMILY))
 
 
+def versioned_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All that profiles are merged from: the store's user cells and the updates of all days."""
+    return _stored_values(spark, data_dir), _updates(spark, data_dir, None, None)
+
+
 def _merged(spark: SparkSession, data_dir: str, root: str | None, updates: DataFrame, *before: DataFrame) -> DataFrame:
     """Profiles after ``updates``, kept in the table at ``root`` or else in a new one.
 
@@ -465,6 +470,8 @@ SELECT row_key AS dvid, {picks} FROM newest GROUP BY row_key
 
 
 MERGE_PROFILES_SQL = _profile_sql()
+# The values a profile is merged from, as the common table ``puts``.
+PROFILE_VALUES_SQL = MERGE_PROFILES_SQL.partition(",\nnewest AS (")[0]
 BACKFILL_PROFILES_SQL = _profile_sql(BACKFILL_START, BACKFILL_END)
 DAILY_PROFILE_REFRESH_SQL = _profile_sql(NIGHTLY_DAY, NIGHTLY_DAY)
 

@@ -224,6 +224,47 @@ def device_sessions(lines: DataFrame, gap_seconds: int = 1800, suffix: str = "ta
     ).drop("session")
 
 
+def line_device(line: str, charset: str = "GBK", min_fields: int = 8) -> Column:
+    """The device of a landed line's bytes; null if the line has fewer than ``min_fields`` fields."""
+    f = split_fields(F.decode(F.col(line), charset), "\t")
+    return F.when(F.size(f) >= min_fields, F.get(f, 7))
+
+
+FUNNEL_STEPS = ["app_start", "car_tab_click", "search"]
+
+
+def timed_events(lines: DataFrame, min_fields: int = 8) -> DataFrame:
+    """``dvid, type, at`` (local time in seconds) of decoded landed lines. Lines with fewer than
+    ``min_fields`` fields or without a readable time are skipped."""
+    f = F.col("fields")
+    at = F.unix_timestamp(F.try_to_timestamp(F.get(f, 0), F.lit(LOCAL_TEXT)))
+    return keep_where(
+        lines.select(F.get(f, 7).alias("dvid"), F.get(f, 2).alias("type"), F.when(F.size(f) >= min_fields, at).alias("at")),
+        F.col("at").isNotNull())
+
+
+def event_funnel(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS, limit_days: int = 7) -> DataFrame:
+    """How many devices go through ``steps`` in order, by the day of their first step:
+    ``day, step, type, devices, rate``.
+
+    ``events`` holds ``dvid, type, at``; it is read once per step, so it should be a stored table.
+    A device reaches the first step at its earliest event of that type, and each further one at
+    the earliest event of its type that is not before the previous step and within
+    ``limit_days`` of the first. Each step is a minimum per device, so a busy device sends
+    one row per task."""
+    reached = events.where(F.col("type") == steps[0]).groupBy("dvid").agg(F.min("at").alias("at1"))
+    for n, step in enumerate(steps[1:], 2):
+        in_time = F.col("at").between(F.col(f"at{n - 1}"), F.col("at1") + limit_days * 86_400)
+        then = events.where(F.col("type") == step).join(reached, "dvid").where(in_time).groupBy("dvid").agg(F.min("at").alias(f"at{n}"))
+        reached = reached.join(then, "dvid", "left")
+    numbers = range(1, len(steps) + 1)
+    days = reached.groupBy(F.date_format(F.timestamp_seconds("at1"), "yyyyMMdd").alias("day")).agg(
+        *(F.count(f"at{n}").alias(f"n{n}") for n in numbers))
+    rows = F.explode(F.array(*(
+        F.struct(F.lit(n).alias("step"), F.lit(step).alias("type"), F.col(f"n{n}").alias("devices")) for n, step in zip(numbers, steps))))
+    return days.select("day", "n1", rows.alias("s")).select("day", "s.*", (F.col("s.devices") / F.col("n1")).alias("rate"))
+
+
 def click_count_text(counts: DataFrame, sep: str = "\x01") -> DataFrame:
     """The export form of click counts: ``dvid, type, cnt, day`` joined by ``sep``."""
     return counts.select(

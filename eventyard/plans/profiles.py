@@ -352,6 +352,46 @@ def merge_profiles(existing_cells: DataFrame, addresses: DataFrame, activity: Da
         versioned_cells(existing), versioned_updates(addresses, activity, surveys_per_day)))
 
 
+def profile_history(*partial: DataFrame) -> DataFrame:
+    """When each profile value held: ``dvid, attribute, value, valid_from, valid_to``.
+
+    Takes the same partial versioned profiles as :func:`newest_values`; the last period of an
+    attribute, with null ``valid_to``, holds the value found there. Equal values in a row are
+    one period. ``add_dt`` has no history, since its versions run backwards.
+    Values are first reduced to one per device, attribute and version, so only as many rows
+    are put in order as there are different versions."""
+    names = [name for name in PROFILE_COLUMNS if name != "add_dt"]
+    rows = partial[0]
+    for more in partial[1:]:
+        rows = rows.unionByName(more)
+    cells = F.explode(F.filter(
+        F.array(*(F.struct(F.lit(name).alias("attribute"), F.col(name).alias("cell")) for name in names)), lambda x: x["cell"].isNotNull()))
+    values = rows.select("dvid", cells.alias("c")).groupBy("dvid", "c.attribute", F.col("c.cell.version").alias("valid_from")).agg(
+        F.max(F.struct("c.cell.seq", "c.cell.value"))["value"].alias("value"))
+    in_order = Window.partitionBy("dvid", "attribute").orderBy("valid_from")
+    changes = values.withColumn("_before", F.lag("value").over(in_order)).where(~F.col("value").eqNullSafe(F.col("_before")))
+    return changes.select("dvid", "attribute", "value", "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"))
+
+
+def device_timeline(clicks: DataFrame, surveys: DataFrame) -> DataFrame:
+    """Clicks ``dvid, type, at, n`` (epoch ms, count) and surveys ``dvid, at, seq, plan`` in one
+    table, told apart by ``kind``. Stored partitioned by kind and clustered by device, it lets
+    later jobs put a device's rows of both kinds side by side without moving them."""
+    return clicks.withColumn("kind", F.lit("click")).unionByName(surveys.withColumn("kind", F.lit("survey")), allowMissingColumns=True)
+
+
+def plans_at_clicks(timeline: DataFrame) -> DataFrame:
+    """The clicks of a :func:`device_timeline` with ``buy_car_plan``, the answer of the device's
+    newest survey that is not later than the click.
+
+    Each click takes the last survey before it in the device's order, which costs a sort, never
+    clicks times surveys."""
+    survey = F.when(F.col("kind") == "survey", F.struct("plan"))
+    until_now = Window.partitionBy("dvid").orderBy("at", F.col("kind") == "click", "seq").rowsBetween(Window.unboundedPreceding, 0)
+    known = timeline.withColumn("known", F.last(survey, ignorenulls=True).over(until_now))
+    return known.where("kind = 'click'").select("dvid", "type", "at", "n", F.col("known.plan").alias("buy_car_plan"))
+
+
 # ---------------------------------------------------------------- retention
 
 def device_retention(activity: DataFrame) -> DataFrame:

@@ -79,6 +79,28 @@ def explode_tags(answers: DataFrame, error_code: int | None = 0) -> DataFrame:
     )
 
 
+def tag_affinity(tags: DataFrame) -> DataFrame:
+    """Pairs of codes that users have together: ``code_a, code_b, users_a, users_b, users_both, lift``.
+
+    A lift above 1 means more often than chance would give. Users are first reduced to
+    their set of codes and counted by it, so pairs are made once per different set, not per user."""
+    known = tags.where(F.col("user_id").isNotNull() & F.col("code").isNotNull())
+    users = known.groupBy("user_id").agg(F.array_sort(F.collect_set("code")).alias("codes"))
+    sets = users.groupBy("codes").agg(F.count("*").alias("n"))
+    # A code paired with itself gives the number of its users.
+    later = F.transform("codes", lambda a, i: F.transform(
+        F.slice("codes", i + 1, F.size("codes")), lambda b: F.struct(a.alias("code_a"), b.alias("code_b"))))
+    counts = sets.select(F.explode(F.flatten(later)).alias("pair"), "n").groupBy("pair.code_a", "pair.code_b").agg(F.sum("n").alias("n"))
+    single = counts.where("code_a = code_b")
+    total = sets.agg(F.sum("n").alias("users"))
+    pairs = (counts.where("code_a < code_b").withColumnRenamed("n", "users_both")
+             .join(single.select("code_a", F.col("n").alias("users_a")), "code_a")
+             .join(single.select("code_b", F.col("n").alias("users_b")), "code_b")
+             .crossJoin(F.broadcast(total)))  # one row
+    lift = F.col("users_both").cast("double") * F.col("users") / (F.col("users_a").cast("double") * F.col("users_b"))
+    return pairs.select("code_a", "code_b", "users_a", "users_b", "users_both", lift.alias("lift"))
+
+
 def lookup_labels(tags: DataFrame, labels: DataFrame, max_broadcast_rows: int = 100_000) -> DataFrame:
     """Left-join tags with the label dictionary on ``code``.
 

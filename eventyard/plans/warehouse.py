@@ -128,7 +128,7 @@ def publish_hours(lines: DataFrame, table_path: str, rejects_path: str | None =
     staged = lines.select("batch_ms", "line", keys["day"].alias("day"), keys["hour"].alias("hour"))
     good = staged.where(F.col("day").isNotNull())
     spark = lines.sparkSession
-    if _exists(spark, table_path):
+    if path_exists(spark, table_path):
         before = spark.read.schema(PUBLISHED_SCHEMA).parquet(table_path)
         kept = (before.join(good.select("day", "hour").distinct(), ["day", "hour"], "left_semi")
                 .withColumn("landed", landed).join(lines.select(landed).distinct(), "landed", "left_anti"))
@@ -141,7 +141,7 @@ def publish_hours(lines: DataFrame, table_path: str, rejects_path: str | None =
             .option("partitionOverwriteMode", "dynamic").partitionBy("landed").parquet(rejects_path))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 

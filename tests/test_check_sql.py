@@ -6,6 +6,7 @@ extracts); the SQL works from the same raw tables on its own."""
 import pytest
 
 from eventyard.jobs import events as ev
+from eventyard.jobs import insights
 from eventyard.jobs import io
 from eventyard.jobs import profiles as pf
 from eventyard.jobs import relational as rel
@@ -15,6 +16,11 @@ from eventyard.jobs import weblogs as wl
 from rows import bag
 
 CASES = [
+    (insights.event_funnel, insights.EVENT_FUNNEL_SQL),
+    (insights.tag_affinity, insights.TAG_AFFINITY_SQL),
+    (insights.linked_devices, insights.LINKED_DEVICES_SQL),
+    (insights.clicks_by_buying_plan, insights.CLICKS_BY_BUYING_PLAN_SQL),
+    (insights.profile_history, insights.PROFILE_HISTORY_SQL),
     (ev.validate_envelopes, ev.VALIDATE_ENVELOPES_SQL),
     (ev.flatten_events, ev.FLATTEN_EVENTS_SQL),
     (st.ingest_app_messages, ev.INGEST_APP_MESSAGES_SQL),
