@@ -18,6 +18,7 @@ from eventyard.sources import hadoop
 from eventyard.streaming import core
 from eventyard.streaming import ingest
 from eventyard.streaming import logs as sl
+from eventyard.streaming import recoveries
 from eventyard.streaming import report
 from eventyard.streaming import visits
 
@@ -133,6 +134,12 @@ def client_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(visits.VISIT_SCHEMA).parquet(f"{root}/out")
 
 
+def failed_request_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every server error in the log, when the same client next got through to the same
+    endpoint within an hour, if it did."""
+    return recoveries.all_recoveries(spark, _log_stream(spark, data_dir))
+
+
 def error_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     root = fresh_dir(spark, "error-lines")

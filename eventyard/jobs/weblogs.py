@@ -200,6 +200,15 @@ PARSE_ACCESS_LOGS_SQL = _over_parsed(
     " timezone('UTC', ts) AS ts, timezone('UTC', arrived_at) AS arrived_at, file_name FROM parsed"
 )
 
+FAILED_REQUEST_RECOVERIES_SQL = _over_parsed(""",
+n AS (SELECT *, row_number() OVER () AS id FROM parsed),
+f AS (SELECT * FROM n WHERE response_code BETWEEN 500 AND 599),
+r AS (SELECT f.id, min(s.ts) AS recovered_at FROM f JOIN n s ON s.ip = f.ip AND s.endpoint = f.endpoint
+      WHERE s.response_code BETWEEN 200 AND 299 AND s.ts > f.ts AND s.ts <= f.ts + INTERVAL 1 HOUR
+        AND s.arrived_at BETWEEN f.arrived_at - INTERVAL 2 HOUR AND f.arrived_at + INTERVAL 2 HOUR GROUP BY 1)
+SELECT ip, endpoint, response_code, timezone('UTC', ts) AS failed_at, timezone('UTC', recovered_at) AS recovered_at
+FROM f LEFT JOIN r USING (id)""")
+
 _LAST_WINDOW = ", lw AS (SELECT * FROM parsed WHERE arrived_at > (SELECT max(arrived_at) FROM parsed) - INTERVAL 30 SECOND)"
 COMPARE_SIZES_SQL = _over_parsed(_LAST_WINDOW + """,
 a AS (SELECT count(*)::BIGINT AS cnt, (sum(content_size) // nullif(count(*), 0))::BIGINT AS avg_size,

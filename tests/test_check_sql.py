@@ -67,6 +67,7 @@ CASES = [
     (st.running_frequent_ips, wl.FREQUENT_IPS_SQL),
     (st.batch_ip_traffic, wl.BATCH_IP_TRAFFIC_SQL),
     (st.client_visits, wl.CLIENT_VISITS_SQL),
+    (st.failed_request_recoveries, wl.FAILED_REQUEST_RECOVERIES_SQL),
     (st.access_log_report_tables, wl.ACCESS_LOG_REPORT_TABLES_SQL),
     (st.running_size_stats, wl.CONTENT_SIZE_STATS_SQL),
     (st.running_top_endpoints, wl.TOP_ENDPOINTS_SQL),

@@ -218,3 +218,33 @@ def test_visits_of_a_stream_equal_those_of_the_table(spark, tmp_path):
     want = visits.all_visits(spark.read.schema(schema).parquet(src)).where("ip != '10.0.0.9'")
     assert want.count() > 3
     assert bag(spark.read.parquet(f"{root}/out").collect()) == bag(want.collect())
+
+
+def test_recoveries_do_not_depend_on_how_the_log_is_cut(spark, tmp_path):
+    """Requests made up for the test, whole and cut into files with a restart after each."""
+    from eventyard.streaming import recoveries
+
+    prepare(spark)
+
+    def at(minutes):
+        return datetime(2026, 3, 1) + timedelta(minutes=minutes)
+
+    rows = [  # client, endpoint, status, request and arrival in minutes
+        ("a", "/x", 500, 0, 0), ("a", "/x", 500, 0, 0), ("a", "/x", 200, 0, 1), ("a", "/y", 200, 1, 1), ("a", "/x", 404, 1, 1),
+        ("a", "/x", 204, 60, 60), ("a", "/x", 503, 59, 61), ("b", "/x", 500, 10, 10), ("b", "/x", 200, 71, 71),
+        ("c", "/x", 200, 30, 100), ("c", "/x", 500, 20, 221), ("d", "/x", 200, 205, 205), ("d", "/x", 500, 200, 230), ("e", "/x", 599, 300, 300)]
+    logs = spark.createDataFrame([(*r[:3], at(r[3]), at(r[4])) for r in rows], recoveries.REQUEST_SCHEMA)
+    want = [("a", "/x", 500, at(0), at(60)), ("a", "/x", 500, at(0), at(60)), ("a", "/x", 503, at(59), at(60)), ("b", "/x", 500, at(10), None),
+            ("c", "/x", 500, at(20), None), ("d", "/x", 500, at(200), at(205)), ("e", "/x", 599, at(300), None)]
+    whole, cut, root = str(tmp_path / "whole"), str(tmp_path / "cut"), str(tmp_path / "run")
+    logs.coalesce(1).write.parquet(whole)
+    got = recoveries.all_recoveries(spark, core.file_stream(spark, whole, logs.schema))
+    assert bag(got.collect()) == bag(want)
+    # The same folder and checkpoint carry on after each stop; the last run ends the log.
+    for lo, hi in ((0, 100), (100, 225)):
+        logs.where(F.col("arrived_at").between(at(lo), at(hi) - timedelta(seconds=1))).coalesce(1).write.mode("append").parquet(cut)
+        stream = recoveries.with_end_marks(spark, core.file_stream(spark, cut, logs.schema), root)
+        recoveries.follow(stream, root)
+    logs.where(F.col("arrived_at") >= at(225)).coalesce(1).write.mode("append").parquet(cut)
+    got = recoveries.all_recoveries(spark, core.file_stream(spark, cut, logs.schema), root)
+    assert bag(got.collect()) == bag(want)
