@@ -48,6 +48,11 @@ NOT_TEXT_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice notices alert popup modal "
     "nav navbar navigation menu breadcrumb breadcrumbs sidebar aside footer comment comments reply replies disqus share sharing "
     "social related newsletter subscribe signup login search pagination pager toolbar widget contentinfo complementary".split())
+#: Words that say where or how a box stands, not what it is about.
+LAYOUT_NAMES = frozenset(
+    "area article articles bar block body bottom box button buttons center col column container content global group header inner item items "
+    "js layer left line links list main outer page panel post posts primary right row secondary section site slot small sticky text top unit "
+    "wrap wrapper".split())
 #: An opening element ends these open ones first.
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 
@@ -109,9 +114,15 @@ def text_blocks(html: str) -> tuple[list[tuple[tuple[str, ...], str]], list[tupl
     return texts, elements
 
 
+def _named_as_template(name: str) -> bool:
+    """True for ``menu`` and ``site-menu-box``, but not for ``social-policy``, which names a subject."""
+    parts = [part for part in re.split(r"[-_:]+", name) if part]
+    return any(part in NOT_TEXT_NAMES for part in parts) and all(part in NOT_TEXT_NAMES or part in LAYOUT_NAMES for part in parts)
+
+
 def _never_text(name: str) -> bool:
     tag, *names = name.split(".")
-    return tag in NOT_TEXT or any(part in NOT_TEXT_NAMES for n in names for part in re.split(r"[-_:]", n))
+    return tag in NOT_TEXT or any(map(_named_as_template, names))
 
 
 def main_text(html: str, template: frozenset[str]) -> str:
@@ -120,7 +131,8 @@ def main_text(html: str, template: frozenset[str]) -> str:
     kept = []
     for path, text in texts:
         inside = next((k for k, name in enumerate(path) if name.partition(".")[0] in ("article", "main")), -1)
-        headed = any(name.partition(".")[0] == "header" for name in path[:max(inside, 0) or len(path)])
+        # An article's own header holds its headline.
+        headed = any(name.partition(".")[0] == "header" for name in (path if inside < 0 else path[:inside]))
         if not any(map(_never_text, path)) and not headed:
             kept.append((inside >= 0, path, text, len(text)))
     if any(inside for inside, *_ in kept):

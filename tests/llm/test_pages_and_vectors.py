@@ -18,6 +18,13 @@ def test_article_without_its_surroundings(text_spark):
     assert [r.text for r in got] == ["A title\nOne <two>\nthree four five\nsix\nseven", "", "", "plain & short", "a\nb", ""]
 
 
+def test_names_of_subjects_and_headlines_are_no_template():
+    body = ("<article><header><h1>Head</h1></header><p class='social-policy'>one</p><section id='related-work'><p>two</p></section>"
+            "<div class='site-menu_box'>menu</div><div class='ad'>ad</div></article>")
+    assert site_trees.main_text(body, frozenset()) == "Head\none\ntwo"
+    assert site_trees.main_text(f"<header>Site</header>{body}", frozenset()) == "Head\none\ntwo"
+
+
 def test_repeated_boxes_of_a_site_are_removed(text_spark):
     words = [f"word{k}" for k in range(400)]
     rows = [page(k, f"<div class=page><div class=top>Our site<div class=x>since {1990 + k % 2}</div></div>"
