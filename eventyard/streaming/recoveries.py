@@ -1,39 +1,44 @@
 """For every failed web request, when the same client next got through to the same endpoint.
 
-State is kept per client, endpoint and hour of the request time, so even a client that sends a
-large share of all requests never gathers more than two hours of one endpoint in a group: a success
-goes to its own hour and to the one before, whose failures it may end. Lines may arrive late. A
-failure is put out once no success that counts for it can arrive any more, and a success leaves
-the state once no failure can; so memory follows the last hours, not the length of the log.
+Each micro-batch of the stream writes the recoveries that are now known and the requests that may
+still match, each in a folder of its own made from that of the micro-batch before. So a restart
+carries on, and a replayed micro-batch replaces its own files only. Lines may arrive late: a failure
+is put out once no success that counts for it can arrive any more, and a success is given up once no
+failure can. So what is kept follows the last hours, not the length of the log.
+
+Requests are matched per client, endpoint and hour of the request time, in order of the partition
+and one group after the other. So even a client that sends a large share of all requests never
+gathers more than two hours of one endpoint: a success goes to its own hour and to the one before,
+whose failures it may end.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections import Counter
 from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor
 
 from eventyard.session import fresh_dir
 from eventyard.streaming import core
 
 REQUEST_SCHEMA = "ip string, endpoint string, response_code int, ts timestamp, arrived_at timestamp"
 RECOVERY_SCHEMA = "ip string, endpoint string, response_code int, failed_at timestamp, recovered_at timestamp"
+#: Requests that may still match, with their times in microseconds.
+WAITING_SCHEMA = "ip string, endpoint string, response_code int, at bigint, arrived bigint"
 HOUR_MS = 3_600_000
-#: Timers are rounded up to this many milliseconds, so that a group needs few of them.
-TIMER_STEP_MS = 600_000
-#: Arrival time of the mark that ends a log; pandas ends in 2262.
-END_OF_LOG = "2200-01-01"
 
 
 def first_recovery(failed_at: int, arrived: int, successes: list[tuple[int, int]], within: int, apart: int) -> int | None:
     """The earliest of ``successes`` (request time, arrival; sorted) after ``failed_at`` by at most
     ``within`` that arrived at most ``apart`` before or after the failure."""
-    for at, came in successes[bisect_right(successes, (failed_at, float("inf"))):]:
+    for i in range(bisect_right(successes, (failed_at, float("inf"))), len(successes)):
+        at, came = successes[i]
         if at > failed_at + within:
             break
         if abs(came - arrived) <= apart:
@@ -41,93 +46,69 @@ def first_recovery(failed_at: int, arrived: int, successes: list[tuple[int, int]
     return None
 
 
-class RecoveryTracker(StatefulProcessor):
-    """Holds the failures and successes of a group that may still match, in milliseconds."""
-
-    def __init__(self, within_ms: int, apart_ms: int):
-        self._within, self._apart = within_ms, apart_ms
-
-    def init(self, handle) -> None:
-        self._handle = handle
-        # Equal failures are one entry with their number.
-        self._failures = handle.getListState("failures", "at bigint, arrived bigint, code int, n bigint")
-        self._successes = handle.getListState("successes", "at bigint, arrived bigint")
-
-    def _due(self, arrived: int) -> int:
-        """When nothing that arrived so far from ``arrived`` can match any more."""
-        return (arrived + self._apart) // TIMER_STEP_MS * TIMER_STEP_MS + TIMER_STEP_MS
-
-    @staticmethod
-    def _keep(state, rows: list[tuple]) -> None:
-        if rows:
-            state.put(rows)
-        else:
-            state.clear()
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        failures = Counter({(at, arrived, code): n for at, arrived, code, n in self._failures.get()})
-        successes = {(at, arrived) for at, arrived in self._successes.get()}
-        due = set()
-        for some in rows:
-            for at, arrived, code in zip(some["at"].tolist(), some["arrived"].tolist(), some["response_code"].tolist()):
-                due.add(self._due(arrived))
-                if code >= 500:
-                    failures[at, arrived, code] += 1
+def _match(parts: Iterator[pd.DataFrame], within: int, apart: int) -> Iterator[pd.DataFrame]:
+    """Recoveries of requests that come group by group, in each the successes first and by time."""
+    columns = ["ip", "endpoint", "hour", "response_code", "at", "arrived"]
+    group, successes = None, []
+    for part in parts:
+        found = []
+        for key, requests in groupby(zip(*(part[c].tolist() for c in columns)), key=itemgetter(0, 1, 2)):
+            if key != group:
+                group, successes = key, []
+            for ip, endpoint, _, code, at, arrived in requests:
+                if code < 500:
+                    successes.append((at, arrived))
                 else:
-                    successes.add((at, arrived))
-        self._keep(self._failures, [(*failure, n) for failure, n in failures.items()])
-        self._keep(self._successes, list(successes))
-        for time in due:
-            self._handle.registerTimer(time)
-        return iter([])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        now = expiredTimerInfo.getExpiryTimeInMs()
-        failures, successes = [tuple(f) for f in self._failures.get()], sorted(tuple(s) for s in self._successes.get())
-        over = [f for f in failures if self._due(f[1]) <= now]
-        found = [(code, at, first_recovery(at, arrived, successes, self._within, self._apart), n) for at, arrived, code, n in over]
-        self._keep(self._failures, [f for f in failures if self._due(f[1]) > now])
-        # A success may still end failures that are waiting and arrived as much later.
-        self._keep(self._successes, [s for s in successes if self._due(s[1] + self._apart) > now])
-        if successes:
-            self._handle.registerTimer(self._due(successes[-1][1] + self._apart))
-        if found:
-            codes, failed, recovered, n = zip(*found)
-            out = pd.DataFrame({"ip": key[0], "endpoint": key[1], "response_code": codes, "failed_at": pd.to_datetime(failed, unit="ms"),
-                                "recovered_at": pd.to_datetime(pd.Series(recovered, dtype="Int64"), unit="ms")})
-            yield out.loc[out.index.repeat(n)]
-
-    def close(self) -> None:
-        pass
-
-
-def failed_request_recoveries(logs: DataFrame, within_ms: int = HOUR_MS, apart_ms: int = 2 * HOUR_MS, delay: str = "1 hour") -> DataFrame:
-    """A stream of failures (status 500 to 599) with the time of the first success (200 to 299) of the
-    same client and endpoint after it, null if there is none within ``within_ms``.
-
-    Only successes that arrived within ``apart_ms`` of the failure count. ``logs`` may come out
-    of order by ``delay`` of arrival time."""
-    code = F.col("response_code")
-    hour = F.floor(F.unix_millis("ts") / within_ms)
-    hours = F.when(code >= 500, F.array(hour)).otherwise(F.array(hour - 1, hour))
-    requests = logs.withWatermark("arrived_at", delay).where(code.between(500, 599) | code.between(200, 299)).select(
-        "ip", "endpoint", F.explode(hours).alias("hour"), F.unix_millis("ts").alias("at"), F.unix_millis("arrived_at").alias("arrived"),
-        "arrived_at", "response_code")
-    return requests.groupBy("ip", "endpoint", "hour").transformWithStateInPandas(
-        RecoveryTracker(within_ms, apart_ms), RECOVERY_SCHEMA, "append", "eventtime")
+                    found.append((ip, endpoint, code, at, first_recovery(at, arrived, successes, within, apart)))
+        out = pd.DataFrame(found, columns=["ip", "endpoint", "response_code", "failed", "recovered"])
+        yield out.astype({"recovered": "Int64"})
+
+
+def failed_request_recoveries(requests: DataFrame, known: Column, within_ms: int = HOUR_MS, apart_ms: int = 2 * HOUR_MS) -> DataFrame:
+    """The failures (status 500 to 599) among ``requests`` that are ``known``, with the time of the first
+    success (200 to 299) of the same client and endpoint after it, null if there is none within ``within_ms``.
+
+    Only successes that arrived within ``apart_ms`` of the failure count."""
+    failed = F.col("response_code") >= 500
+    hour = F.floor(F.col("at") / (within_ms * 1000))
+    hours = F.when(failed, F.array(hour)).otherwise(F.array(hour - 1, hour))
+    group = ["ip", "endpoint", "hour"]
+    in_order = requests.where(~failed | known).withColumn("hour", F.explode(hours)).repartition(*group).sortWithinPartitions(
+        *group, failed, "at", "arrived")
+    found = in_order.mapInPandas(partial(_match, within=within_ms * 1000, apart=apart_ms * 1000),
+                                 "ip string, endpoint string, response_code int, failed bigint, recovered bigint")
+    return found.select("ip", "endpoint", "response_code", F.timestamp_micros("failed").alias("failed_at"),
+                        F.timestamp_micros("recovered").alias("recovered_at"))
 
 
 def with_end_marks(spark: SparkSession, logs: DataFrame, root: str) -> DataFrame:
     """A stream of parsed logs that can be declared ended by a row in a folder below ``root``."""
-    marks = spark.createDataFrame([], REQUEST_SCHEMA)
-    marks.write.mode("append").parquet(f"{root}/marks")
-    return logs.select(marks.columns).unionByName(core.file_stream(spark, f"{root}/marks", marks.schema))
+    return core.with_end_marks(spark, logs, REQUEST_SCHEMA, root)
+
 
+def follow(logs: DataFrame, root: str, within_ms: int = HOUR_MS, apart_ms: int = 2 * HOUR_MS, delay_ms: int = HOUR_MS) -> None:
+    """Take in what the stream holds now; a later call with the same ``root`` carries on.
+
+    ``logs`` may come out of order by ``delay_ms`` of arrival time."""
+    spark, code = logs.sparkSession, F.col("response_code")
+
+    def keep(frame: DataFrame, name: str, batch_id: int) -> DataFrame:
+        frame.write.mode("overwrite").parquet(f"{root}/{name}/batch={batch_id}")
+        return spark.read.schema(frame.schema).parquet(f"{root}/{name}/batch={batch_id}")
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        requests = keep(batch.where(code.between(500, 599) | code.between(200, 299)).select(
+            "ip", "endpoint", "response_code", F.unix_micros("ts").alias("at"), F.unix_micros("arrived_at").alias("arrived")), "new", batch_id)
+        if batch_id:
+            requests = requests.unionByName(spark.read.schema(WAITING_SCHEMA).parquet(f"{root}/waiting/batch={batch_id - 1}"))
+        # Nothing that arrived before this time comes any more.
+        complete = F.lit((requests.agg(F.max("arrived")).first()[0] or 0) - delay_ms * 1000)
+        known = F.col("arrived") + apart_ms * 1000 < complete
+        keep(failed_request_recoveries(requests, known, within_ms, apart_ms), "out", batch_id)
+        # A success may still end failures that are waiting and arrived as much later.
+        keep(requests.where(F.when(code >= 500, ~known).otherwise(F.col("arrived") + 2 * apart_ms * 1000 >= complete)), "waiting", batch_id)
 
-def follow(logs: DataFrame, root: str) -> None:
-    """Take in what the stream holds now; a later call with the same ``root`` carries on."""
-    writer = failed_request_recoveries(logs).writeStream.outputMode("append").format("parquet").option("path", f"{root}/out")
-    core.run(writer, f"{root}/checkpoint")
+    core.run(logs.writeStream.foreachBatch(match), f"{root}/checkpoint")
 
 
 def all_recoveries(spark: SparkSession, logs: DataFrame, root: str | None = None) -> DataFrame:
@@ -138,8 +119,7 @@ def all_recoveries(spark: SparkSession, logs: DataFrame, root: str | None = None
     root = root or fresh_dir(spark, "recoveries")
     stream = with_end_marks(spark, logs, root)
     follow(stream, root)
-    end = f"TIMESTAMP '{END_OF_LOG}'"
-    spark.range(1).selectExpr("'' AS ip", "'' AS endpoint", "200 AS response_code", f"{end} AS ts", f"{end} AS arrived_at").write.mode(
-        "append").parquet(f"{root}/marks")
+    end = core.END_OF_STREAM
+    core.mark_end(spark.range(1).selectExpr("'' AS ip", "'' AS endpoint", "200 AS response_code", f"{end} AS ts", f"{end} AS arrived_at"), root)
     follow(stream, root)
-    return spark.read.schema(RECOVERY_SCHEMA).parquet(f"{root}/out")
+    return spark.read.schema(RECOVERY_SCHEMA).parquet(f"{root}/out/batch=*")

@@ -248,3 +248,19 @@ def test_recoveries_do_not_depend_on_how_the_log_is_cut(spark, tmp_path):
     logs.where(F.col("arrived_at") >= at(225)).coalesce(1).write.mode("append").parquet(cut)
     got = recoveries.all_recoveries(spark, core.file_stream(spark, cut, logs.schema), root)
     assert bag(got.collect()) == bag(want)
+
+
+def test_a_failure_that_comes_very_late_is_not_lost(spark, tmp_path):
+    """Requests made up for the test; the second file is a day behind the first."""
+    from eventyard.streaming import recoveries
+
+    prepare(spark)
+    start = datetime(2026, 3, 1)
+    src = str(tmp_path / "src")
+    for day, code in ((1, 200), (0, 500)):
+        at = start + timedelta(days=day)
+        spark.createDataFrame([("a", "/x", code, at, at)], recoveries.REQUEST_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        recoveries.follow(recoveries.with_end_marks(spark, core.file_stream(spark, src, recoveries.REQUEST_SCHEMA), str(tmp_path / "run")),
+                          str(tmp_path / "run"))
+    got = recoveries.all_recoveries(spark, core.file_stream(spark, src, recoveries.REQUEST_SCHEMA), str(tmp_path / "run"))
+    assert bag(got.collect()) == bag([("a", "/x", 500, start, None)])
