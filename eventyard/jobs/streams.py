@@ -126,12 +126,9 @@ def stream_batch_ip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def client_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visits of web clients that ended in half an hour of silence, from a stream of access logs.
-    A visit is put out once no late line can belong to it, an hour after that."""
-    root = fresh_dir(spark, "visits")
-    over = visits.closed_visits(_log_stream(spark, data_dir))
-    core.run(over.writeStream.outputMode("append").format("parquet").option("path", f"{root}/out"), f"{root}/checkpoint")
-    return spark.read.schema(visits.VISIT_SCHEMA).parquet(f"{root}/out")
+    """Visits of web clients, from a stream of access logs: those that ended in half an hour of
+    silence, and those still open when the log ends."""
+    return visits.visits_of_log(spark, _log_stream(spark, data_dir), fresh_dir(spark, "visits"))
 
 
 def failed_request_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:

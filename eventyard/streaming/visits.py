@@ -1,77 +1,50 @@
-"""Visits of web clients, closed after a silence: keyed state with timers.
+"""Visits of web clients, closed after a silence: session windows kept as stream state.
 
 A visit of a client goes on until its next request comes more than the gap later. The state
-of a client holds its open visits only. Requests may come late and out of order by as much as
-the watermark allows; they extend, join or open visits. Once the watermark has passed a
-visit's end by the gap, its timer puts it out and removes it from the state, so memory follows
-the clients of the last hours, not all that ever came.
+holds the open visits only. Requests may come late and out of order by as much as the watermark
+allows; they extend, join or open visits. Once the watermark has passed a visit's end by the gap,
+it is put out and leaves the state, so memory follows the clients of the last hours, not all that
+ever came.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor
-
-VISIT_SCHEMA = "ip string, visit_start timestamp, visit_end timestamp, requests bigint, bytes bigint"
-
-
-def join_visits(visits: list[tuple[int, int, int, int]], gap: int) -> list[tuple[int, int, int, int]]:
-    """Visits (start, end, requests, bytes) with those at most ``gap`` apart made one."""
-    joined: list[tuple[int, int, int, int]] = []
-    for start, end, requests, size in sorted(visits):
-        if joined and start - joined[-1][1] <= gap:
-            first, last, n, total = joined.pop()
-            start, end, requests, size = first, max(last, end), n + requests, total + size
-        joined.append((start, end, requests, size))
-    return joined
-
 
-class VisitTracker(StatefulProcessor):
-    """Keeps a client's open visits in milliseconds and puts out those that are over."""
+from eventyard.streaming import core
 
-    def __init__(self, gap_seconds: int):
-        self._gap = gap_seconds * 1000
-
-    def init(self, handle) -> None:
-        self._handle = handle
-        self._open = handle.getListState("open", "start bigint, end bigint, requests bigint, bytes bigint")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        visits = list(self._open.get())
-        for some in rows:  # each part is joined before the next is read
-            times = some["at"].tolist()
-            visits = join_visits(visits + [(at, at, 1, size) for at, size in zip(times, some["content_size"].tolist())], self._gap)
-        self._open.put([tuple(map(int, v)) for v in visits])
-        for _, end, _, _ in visits:
-            self._handle.registerTimer(int(end) + self._gap)
-        return iter([])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        # A visit that went on has a later timer.
-        due = expiredTimerInfo.getExpiryTimeInMs() - self._gap
-        visits = list(self._open.get())
-        over, going_on = [v for v in visits if v[1] <= due], [v for v in visits if v[1] > due]
-        if going_on:
-            self._open.put(going_on)
-        else:
-            self._open.clear()
-        if over:
-            start, end, requests, size = zip(*over)
-            yield pd.DataFrame({"ip": key[0], "visit_start": pd.to_datetime(start, unit="ms"), "visit_end": pd.to_datetime(end, unit="ms"),
-                                "requests": requests, "bytes": size})
-
-    def close(self) -> None:
-        pass
+REQUEST_SCHEMA = "ip string, arrived_at timestamp, content_size bigint"
+VISIT_SCHEMA = "ip string, visit_start timestamp, visit_end timestamp, requests bigint, bytes bigint"
+GAP_SECONDS = 1800
 
 
-def closed_visits(logs: DataFrame, gap_seconds: int = 1800, delay: str = "1 hour") -> DataFrame:
+def closed_visits(logs: DataFrame, gap_seconds: int = GAP_SECONDS, delay: str = "1 hour") -> DataFrame:
     """A stream of visits that are over, from a stream of parsed logs, by arrival time."""
-    requests = logs.withWatermark("arrived_at", delay).select("ip", "arrived_at", F.unix_millis("arrived_at").alias("at"), "content_size")
-    return requests.groupBy("ip").transformWithStateInPandas(VisitTracker(gap_seconds), VISIT_SCHEMA, "append", "eventtime")
+    # A request exactly the gap after the last one continues the visit, also if it comes as late as may be.
+    requests = logs.withWatermark("arrived_at", f"{delay} 1 millisecond").withColumn("at", F.col("arrived_at"))
+    visits = requests.groupBy("ip", F.session_window("arrived_at", f"{gap_seconds} seconds")).agg(
+        F.min("at").alias("visit_start"), F.max("at").alias("visit_end"), F.count(F.lit(1)).alias("requests"), F.sum("content_size").alias("bytes"))
+    return visits.drop("session_window")
+
+
+def follow(logs: DataFrame, root: str, gap_seconds: int = GAP_SECONDS) -> None:
+    """Take in what the stream holds now; a later call with the same ``root`` carries on."""
+    writer = closed_visits(logs, gap_seconds).writeStream.outputMode("append").format("parquet").option("path", f"{root}/out")
+    core.run(writer, f"{root}/checkpoint")
+
+
+def visits_of_log(spark: SparkSession, logs: DataFrame, root: str, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Run a stream of parsed logs until it is drained, declare it ended, and return all visits.
+
+    ``closed`` tells those that ended in silence from those that were still open at the end."""
+    stream = core.with_end_marks(spark, logs, REQUEST_SCHEMA, root)
+    follow(stream, root, gap_seconds)
+    core.mark_end(spark.range(1).selectExpr("'' AS ip", f"{core.END_OF_STREAM} AS arrived_at", "0L AS content_size"), root)
+    follow(stream, root, gap_seconds)
+    visits = spark.read.schema(VISIT_SCHEMA).parquet(f"{root}/out")
+    latest = visits.select(F.max("visit_end")).scalar()
+    return visits.withColumn("closed", F.col("visit_end") < latest - F.expr(f"INTERVAL {int(gap_seconds)} SECONDS"))
 
 
 def all_visits(logs: DataFrame, gap_seconds: int = 1800) -> DataFrame:

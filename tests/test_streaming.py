@@ -264,3 +264,18 @@ def test_a_failure_that_comes_very_late_is_not_lost(spark, tmp_path):
                           str(tmp_path / "run"))
     got = recoveries.all_recoveries(spark, core.file_stream(spark, src, recoveries.REQUEST_SCHEMA), str(tmp_path / "run"))
     assert bag(got.collect()) == bag([("a", "/x", 500, start, None)])
+
+
+def test_visits_still_open_at_the_end_are_told_apart(spark, tmp_path):
+    """Requests made up for the test; exactly half an hour of silence does not end a visit."""
+    from eventyard.streaming import visits
+
+    prepare(spark)
+    start = datetime(2026, 3, 1)
+    rows = [("a", 0, 1), ("a", 30, 2), ("a", 61, 4), ("b", 59, 8), ("c", 90, 16)]
+    logs = spark.createDataFrame([(ip, start + timedelta(minutes=m), size) for ip, m, size in rows], visits.REQUEST_SCHEMA)
+    src = str(tmp_path / "src")
+    logs.coalesce(1).write.parquet(src)
+    got = visits.visits_of_log(spark, core.file_stream(spark, src, logs.schema), str(tmp_path / "run"))
+    assert bag((r.ip, r.requests, r.bytes, r.closed) for r in got.collect()) == bag(
+        [("a", 2, 3, True), ("a", 1, 4, False), ("b", 1, 8, True), ("c", 1, 16, False)])
