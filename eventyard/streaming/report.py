@@ -11,7 +11,8 @@ made again from all panes.
 
 Running counts only grow. So a value can only be among the first ``k`` at some time if it was
 there before, or is among the first ``k`` of those that changed at that time. These few are
-followed through each day in order, from the leaders at the end of the days before.
+followed through each hour in order, from the leaders at the end of the hours before; these are
+found in the same way from the leaders of each day.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventyard.plans import weblogs as wl
@@ -55,33 +56,52 @@ def _follow(changes: pd.DataFrame, leaders: dict[str, int], step: str, limit: in
         yield at, leaders
 
 
+def _leaders(lists: pd.DataFrame) -> dict[str, int]:
+    """The leaders in the one row of ``values`` and ``cnts`` of a group."""
+    return dict(zip(lists["values"].iloc[0], lists["cnts"].iloc[0]))
+
+
 def running_lists(running: DataFrame) -> DataFrame:
     """``arrived_at, section, rank, value``: the all-time lists at every arrival time of
     ``running`` (``PANE`` and the count so far of each value that changed then)."""
-    day = F.to_date("arrived_at").alias("day")
-    # Lists go on through times and days without a change: each has an empty row.
+    day, hour = F.to_date("arrived_at").alias("day"), F.date_trunc("hour", "arrived_at").alias("hour")
+    # Lists go on through times, hours and days without a change: each has an empty row.
     empty = [F.explode(F.lit(list(LISTS))).alias("section"), F.lit("").alias("value"), F.lit(0).cast("bigint").alias("cnt")]
     changed = _ranked(running, ["arrived_at"]).select(*PANE, "cnt").union(
-        running.select("arrived_at").distinct().select("arrived_at", *empty)).withColumn("day", day)
-    ends = _ranked(changed.groupBy("section", "day", "value").agg(F.max("cnt").alias("cnt")), ["day"]).select(
-        "section", "day", "value", "cnt").union(running.select(day).distinct().select("day", *empty).select("section", "day", "value", "cnt"))
+        running.select("arrived_at").distinct().select("arrived_at", *empty)).withColumn("hour", hour)
+
+    def ends(*step: Column) -> DataFrame:
+        """The first values of each day or hour by their counts at its end."""
+        names = running.select(*step).columns
+        last = running.groupBy("section", *step, "value").agg(F.max("cnt").alias("cnt"))
+        return _ranked(last, names).select("section", *names, "value", "cnt").union(
+            running.select(*step).distinct().select("*", *empty).select("section", *names, "value", "cnt"))
+
+    def before(changes: pd.DataFrame, leaders: dict[str, int], step: str) -> pd.DataFrame:
+        section, out = changes["section"].iloc[0], []
+        for at, after in _follow(changes, leaders, step, LISTS[section][0]):
+            out.append((section, at, list(leaders), list(leaders.values())))
+            leaders = after
+        return pd.DataFrame(out, columns=["section", step, "values", "cnts"])
 
     def mornings(days: pd.DataFrame) -> pd.DataFrame:
-        section, out, leaders = days["section"].iloc[0], [], {}
-        for day, after in _follow(days, {}, "day", LISTS[section][0]):
-            out += [(section, day, value, cnt) for value, cnt in leaders.items()]
-            leaders = after
-        return pd.DataFrame(out, columns=["section", "day", "value", "cnt"])
+        return before(days, {}, "day")
 
-    def through_day(changes: pd.DataFrame, leaders: pd.DataFrame) -> pd.DataFrame:
-        section = changes["section"].iloc[0]
-        steps = _follow(changes, dict(zip(leaders["value"], leaders["cnt"])), "arrived_at", LISTS[section][0])
-        return pd.DataFrame([(at, section, rank, value) for at, best in steps for rank, value in enumerate(best, 1)],
-                            columns=["arrived_at", "section", "rank", "value"])
+    def through_day(hours: pd.DataFrame, leaders: pd.DataFrame) -> pd.DataFrame:
+        return before(hours, _leaders(leaders), "hour")
 
-    before = ends.groupBy("section").applyInPandas(mornings, "section string, day date, value string, cnt bigint")
-    return changed.groupBy("section", "day").cogroup(before.groupBy("section", "day")).applyInPandas(
-        through_day, "arrived_at timestamp, section string, rank int, value string")
+    def through_hour(changes: pd.DataFrame, leaders: pd.DataFrame) -> pd.DataFrame:
+        section = changes["section"].iloc[0]
+        steps = _follow(changes, _leaders(leaders), "arrived_at", LISTS[section][0])
+        return pd.DataFrame([(at, section, list(best)) for at, best in steps], columns=["arrived_at", "section", "values"])
+
+    lists = "values array<string>, cnts array<bigint>"
+    at_days = ends(day).groupBy("section").applyInPandas(mornings, f"section string, day date, {lists}")
+    at_hours = ends(day, hour).groupBy("section", "day").cogroup(at_days.groupBy("section", "day")).applyInPandas(
+        through_day, f"section string, hour timestamp, {lists}")
+    at_times = changed.groupBy("section", "hour").cogroup(at_hours.groupBy("section", "hour")).applyInPandas(
+        through_hour, "arrived_at timestamp, section string, values array<string>")
+    return at_times.select("arrived_at", "section", F.posexplode("values").alias("rank", "value")).withColumn("rank", F.col("rank") + 1)
 
 
 def _items(figures: DataFrame, lists: DataFrame, name: str) -> DataFrame:

@@ -1,3 +1,4 @@
+import re
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -279,3 +280,21 @@ def test_visits_still_open_at_the_end_are_told_apart(spark, tmp_path):
     got = visits.visits_of_log(spark, core.file_stream(spark, src, logs.schema), str(tmp_path / "run"))
     assert bag((r.ip, r.requests, r.bytes, r.closed) for r in got.collect()) == bag(
         [("a", 2, 3, True), ("a", 1, 4, False), ("b", 1, 8, True), ("c", 1, 16, False)])
+
+
+def test_running_lists_gather_no_more_than_an_hour(spark):
+    """Counts made up for the test, on both sides of midnight."""
+    from eventyard.streaming import report
+
+    prepare(spark)
+    start = datetime(2026, 3, 1, 22, 30)
+    rows = [(0, "/a", 1), (10, "/b", 2), (60, "/a", 3), (200, "/c", 3)]
+    running = spark.createDataFrame([(start + timedelta(minutes=m), "endpoints", v, n) for m, v, n in rows],
+                                    "arrived_at timestamp, section string, value string, cnt bigint")
+    lists = report.running_lists(running)
+    got = {}
+    for r in lists.orderBy("arrived_at", "rank").collect():
+        got.setdefault((r.arrived_at - start).seconds // 60, []).append(r.value)
+    assert got == {0: ["/a"], 10: ["/b", "/a"], 60: ["/a", "/b"], 200: ["/a", "/c", "/b"]}
+    plan = lists._jdf.queryExecution().sparkPlan().toString()
+    assert re.search(r"FlatMapCoGroupsInPandas \[section#\d+, hour#\d+", plan)
