@@ -81,6 +81,18 @@ def test_outer_join_matches_spark_left_join(spark):
     assert got == want
 
 
+def test_large_join_is_dealt_over_more_tasks_than_cores(spark):
+    prepare(spark)
+    rows = spark.range(400_000).select("id", F.unhex(F.sha2(F.col("id").cast("string"), 512)).alias("v"))
+    least = "spark.sql.adaptive.coalescePartitions.minPartitionNum"
+    spark.conf.set(least, "1")  # as if one core had to take all 25 MB
+    try:
+        joined = rel.outer_join(rows, rows.select(F.col("id").alias("k"), F.col("v").alias("w")).hint("merge"), "id", "k")
+        assert joined.where("k IS NOT NULL").rdd.getNumPartitions() > 2
+    finally:
+        spark.conf.unset(least)
+
+
 def test_sql_functions_run_without_python(spark):
     from eventyard.operators import udf
 
